@@ -1,9 +1,16 @@
-"""The three-way reconciliation as one lazily built plan.
+"""The three-way reconciliation as one plan with a few materialised joints.
 
 :class:`Reconciliation` wires the operators together once: validation,
-presence, normalisation, labels, rollups and summaries. Each attribute is a
-DataFrame; nothing runs until an action. Queries that need several outputs of
-the same run (publishing four reports) materialise the shared inputs first.
+presence, normalisation, labels, rollups and summaries. Three inputs are
+shared by many branches and are materialised once, in the shared checkpoint
+folder, so that branches read them instead of recomputing them and a lost
+executor does not replay the whole lineage:
+
+* the failed statement dates, collected to the driver - there is at most one
+  per calendar day, so the list is bounded by the calendar, not the data - and
+  applied as a filter that reaches the Parquet scan;
+* the reference presence table, read by every label join;
+* the three feed rollups, read by the summaries and the keep-first view.
 """
 
 from __future__ import annotations
@@ -17,8 +24,9 @@ from pyspark.sql import functions as F
 from ledgerloom.config import ALP, CAPILLARY, FEEDS, SAP, SPECS
 from ledgerloom.operators.labels import classify
 from ledgerloom.operators.layout import detail_report
-from ledgerloom.operators.normalize import drop_dates, failed_dates, failed_dates_of, normalize
+from ledgerloom.operators.normalize import failed_dates, failed_dates_of, normalize
 from ledgerloom.operators.presence import reference_presence
+from ledgerloom.session import checkpoint
 from ledgerloom.operators.rollup import (
     feed_rollup,
     keep_first_flags,
@@ -42,7 +50,7 @@ class Reconciliation:
     # --- row-level labels over every statement date (no date is failed here) ---
     @cached_property
     def presence_all(self) -> DataFrame:
-        return reference_presence(self.feeds)
+        return checkpoint(reference_presence(self.feeds))
 
     def labelled_raw(self, name: str) -> DataFrame:
         """Input rows of one feed with three-way labels, all statement dates."""
@@ -50,16 +58,17 @@ class Reconciliation:
 
     # --- validated reconciliation: failed statement dates left out ---
     @cached_property
-    def failed(self) -> DataFrame:
-        return failed_dates(self.feeds)
+    def failed_list(self) -> list:
+        """Failed statement dates, sorted; at most one entry per calendar day."""
+        return sorted(r[0] for r in failed_dates(self.feeds).collect())
 
     @cached_property
     def valid(self) -> dict[str, DataFrame]:
-        return {n: drop_dates(df, self.failed) for n, df in self.feeds.items()}
+        return {n: without_dates(df, self.failed_list) for n, df in self.feeds.items()}
 
     @cached_property
     def presence(self) -> DataFrame:
-        return reference_presence(self.valid)
+        return checkpoint(reference_presence(self.valid))
 
     def normalized(self, name: str) -> DataFrame:
         return normalize(self.valid[name], SPECS[name], self.source_map)
@@ -67,8 +76,8 @@ class Reconciliation:
     def normalized_own(self, name: str) -> DataFrame:
         """Normalised rows, leaving out only dates this feed itself fails."""
         spec = SPECS[name]
-        own = drop_dates(self.feeds[name], failed_dates_of(self.feeds[name], spec))
-        return normalize(own, spec, self.source_map)
+        own_failed = sorted(r[0] for r in failed_dates_of(self.feeds[name], spec).collect())
+        return normalize(without_dates(self.feeds[name], own_failed), spec, self.source_map)
 
     def labelled(self, name: str) -> DataFrame:
         """Normalised rows of valid dates with three-way labels."""
@@ -77,6 +86,11 @@ class Reconciliation:
     def rollup(self, name: str) -> DataFrame:
         return feed_rollup(self.normalized(name), SPECS[name], self.presence)
 
+    @cached_property
+    def rollups(self) -> dict[str, DataFrame]:
+        """The three rollups, materialised once for the summaries."""
+        return {n: checkpoint(self.rollup(n)) for n in FEEDS}
+
     def detail(self, name: str) -> DataFrame:
         return detail_report(self.labelled(name), SPECS[name])
 
@@ -85,10 +99,12 @@ class Reconciliation:
             keep_first_flags(self.rollup(CAPILLARY), CAPILLARY))
 
     def summary(self) -> DataFrame:
-        return reconciliation_summary(self.rollup(SAP), self.rollup(ALP), self.rollup(CAPILLARY))
+        r = self.rollups
+        return reconciliation_summary(r[SAP], r[ALP], r[CAPILLARY])
 
     def summary_summed(self) -> DataFrame:
-        return summed_summary(self.rollup(SAP), self.rollup(ALP), self.rollup(CAPILLARY))
+        r = self.rollups
+        return summed_summary(r[SAP], r[ALP], r[CAPILLARY])
 
     def active_dates(self) -> DataFrame:
         """Non-failed statement dates with rows in any feed."""
@@ -123,10 +139,17 @@ class Reconciliation:
             (feed_total - summary_total).cast("double").alias("gap"),
         )
 
-    def restricted_to(self, dates: DataFrame) -> "Reconciliation":
-        """The same reconciliation over the statement dates listed in ``dates`` only."""
-        keep = {n: df.join(dates, "statement_date", "left_semi") for n, df in self.feeds.items()}
+    def restricted_to(self, dates: list) -> "Reconciliation":
+        """The same reconciliation over the listed statement dates only."""
+        keep = {n: df.filter(F.col("statement_date").isin(list(dates))) for n, df in self.feeds.items()}
         return Reconciliation(keep, self.source_map)
 
 
+def without_dates(df: DataFrame, dates: list) -> DataFrame:
+    """Rows whose statement_date is not listed; the filter reaches the Parquet scan."""
+    if not dates:
+        return df
+    return df.filter(~F.col("statement_date").isin(list(dates)))
+
+
 RECONCILED_FEEDS = (SAP, ALP, CAPILLARY)

@@ -88,8 +88,23 @@ class Reconciliation:
 
     @cached_property
     def rollups(self) -> dict[str, DataFrame]:
-        """The three rollups, materialised once for the summaries."""
-        return {n: checkpoint(self.rollup(n)) for n in FEEDS}
+        """The three rollups, materialised together (one write) for the summaries."""
+        tagged = []
+        for n in FEEDS:
+            r = self.rollup(n)
+            cols = [F.lit(n).alias("__feed"), "statement_date",
+                    (F.col("DOC_NO") if "DOC_NO" in r.columns else F.lit(None).cast("string")).alias("DOC_NO"),
+                    *[c for c in ROLLUP_COMMON],
+                    F.col(f"{n}_AMOUNT").alias("__amount"), F.col(f"{n}_COUNT").alias("__count")]
+            tagged.append(r.select(*cols))
+        stored = checkpoint(tagged[0].unionByName(tagged[1]).unionByName(tagged[2]))
+        out = {}
+        for n in FEEDS:
+            keys = list(SPECS[n].rollup_keys)
+            out[n] = stored.filter(F.col("__feed") == n).select(
+                "statement_date", *keys,
+                F.col("__amount").alias(f"{n}_AMOUNT"), F.col("__count").alias(f"{n}_COUNT"))
+        return out
 
     def detail(self, name: str) -> DataFrame:
         return detail_report(self.labelled(name), SPECS[name])
@@ -108,7 +123,7 @@ class Reconciliation:
 
     def active_dates(self) -> DataFrame:
         """Non-failed statement dates with rows in any feed."""
-        parts = [self.valid[n].select("statement_date") for n in FEEDS]
+        parts = [self.valid[n].select("statement_date").distinct() for n in FEEDS]
         return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
 
     def conservation_gap(self) -> DataFrame:
@@ -153,3 +168,4 @@ def without_dates(df: DataFrame, dates: list) -> DataFrame:
 
 
 RECONCILED_FEEDS = (SAP, ALP, CAPILLARY)
+ROLLUP_COMMON = ("REFERENCE", "DATE", "3_WAY_REMARKS", "ACTION", "CARRY_FORWARD", "MATCHING_STATUS", "SOURCE")

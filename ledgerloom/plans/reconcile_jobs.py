@@ -19,13 +19,14 @@ from ledgerloom.operators.normalize import all_rejects, q, required_column_repor
 from ledgerloom.operators.presence import missing_from_peers, presence_matrix
 from ledgerloom.operators.rollup import order_summary
 from ledgerloom.plans.reconcile import Reconciliation
-from ledgerloom.session import checked_broadcast
 from ledgerloom.sources.tables import load_feeds, load_source_map, load_table
 
 
 def reconciliation_for(spark: SparkSession, folder: str) -> Reconciliation:
     """The reconciliation over the feeds and source dictionary landed in ``folder``."""
-    return Reconciliation(load_feeds(spark, folder), checked_broadcast(load_source_map(spark, folder)))
+    # The source dictionary is a small Parquet table: the planner broadcasts it
+    # from its file size, and joins it by shuffle should it ever grow.
+    return Reconciliation(load_feeds(spark, folder), load_source_map(spark, folder))
 
 
 # ---------------------------------------------------------------- normalisation

@@ -9,6 +9,7 @@ sets one only when the session has none (local runs and tests).
 from __future__ import annotations
 
 
+import os
 import tempfile
 import uuid
 
@@ -51,9 +52,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def work_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (not the per-application subfolder)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
-    return "/".join([ensure_checkpoint_dir(spark).rstrip("/"), "ledgerloom", *parts])
+    ensure_checkpoint_dir(spark)
+    return "/".join([work_root(spark), "ledgerloom", *parts])
 
 
 def new_run_path(spark: SparkSession, job: str) -> str:
@@ -62,9 +70,17 @@ def new_run_path(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; survives executor loss and cuts lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts lineage like a reliable checkpoint and survives executor loss,
+    but computes the plan once (an unpersisted ``DataFrame.checkpoint`` runs it
+    twice) and gives the planner real file sizes for later join choices.
+    Each call writes to a fresh folder, so concurrent jobs never collide.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -103,3 +119,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python inside tasks (MIME and spreadsheet decoding,
+    local ranking) call this first. When the package is already installed on
+    the executors the extra copy is harmless; otherwise a zip of it is added
+    with ``addPyFile``, Spark's own mechanism for shipping code.
+    """
+    import importlib.util
+    import pathlib
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = pathlib.Path(importlib.util.find_spec("ledgerloom").origin).parent
+    fd, zpath = tempfile.mkstemp(prefix="ledgerloom-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg_dir.rglob("*.py"):
+            zf.write(f, f.relative_to(pkg_dir.parent).as_posix())
+    spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(app)

@@ -9,7 +9,7 @@ pairwise status against the other programme feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.config import (
@@ -21,8 +21,7 @@ from ledgerloom.config import (
     FeedSpec,
 )
 from ledgerloom.functions import is_blank
-from ledgerloom.operators.skew import hot_keys, split_hot_join
-from ledgerloom.session import hot_key_rows, max_hot_keys
+from ledgerloom.operators.skew import split_hot_join
 
 REMARK = "3_WAY_REMARKS"
 ACTION = "ACTION"
@@ -66,17 +65,17 @@ def classify(
     presence: DataFrame,
     reference_col: str | None = None,
     status_col: str = "MATCHING_STATUS",
-    split_hot: bool = True,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``3_WAY_REMARKS`` and ``ACTION`` to every row of one feed.
 
     ``presence`` comes from :func:`ledgerloom.operators.presence.reference_presence`
     over the same statement dates. Rows keep their order-free identity: the
     join is a left join on (statement_date, reference) against a table that is
-    unique on that key, so rows are neither dropped nor multiplied. When
-    ``split_hot`` is set, the heaviest references of this feed join map-side.
+    unique on that key, so rows are neither dropped nor multiplied. ``hot``
+    lists (statement_date, REFERENCE) keys heavy enough to join map-side
+    (see :mod:`ledgerloom.operators.skew`).
     """
-    spark: SparkSession = rows.sparkSession
     ref = reference_col or spec.reference
     p = presence.select(
         "statement_date",
@@ -85,9 +84,8 @@ def classify(
         *[F.col(f"{peer}_rows").alias(f"__{peer}_rows") for peer in spec.peers],
     )
     keyed = rows.withColumn(_REF, F.col(ref))
-    hot = None
-    if split_hot:
-        hot = hot_keys(p, ["statement_date", _REF], "__self_rows", hot_key_rows(spark), max_hot_keys(spark))
+    if hot is not None:
+        hot = hot.select("statement_date", F.col("REFERENCE").alias(_REF))
     joined = split_hot_join(keyed, p.drop("__self_rows"), ["statement_date", _REF], "left", hot)
     present = {peer: F.coalesce(F.col(f"__{peer}_rows") > 0, F.lit(False)) for peer in spec.peers}
     label = three_way_label(spec, F.col(_REF), F.col(status_col), present)

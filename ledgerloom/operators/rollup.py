@@ -9,16 +9,14 @@ can keep many groups per reference and takes the hot-key split join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import ALP, CAPILLARY, SAP, SPECS, FeedSpec
 from ledgerloom.functions import blank_to_empty, first_non_blank
-from ledgerloom.operators.labels import ACTION, REMARK, classify
+from ledgerloom.operators.labels import ACTION, REMARK, classify, three_way_label
 from ledgerloom.operators.normalize import q
-from ledgerloom.operators.skew import hot_keys, split_hot_join
-from ledgerloom.session import hot_key_rows, max_hot_keys
+from ledgerloom.operators.skew import split_hot_join
 
 SUMMARY_KEYS = ["statement_date", "REFERENCE", "MATCHING_STATUS"]
 KEEP_FIRST_ORDER = ["DATE", "CARRY_FORWARD", "SOURCE"]
@@ -28,7 +26,7 @@ def _group_cols(spec: FeedSpec) -> list[str]:
     return [c for c in spec.rollup_keys if c not in (REMARK, ACTION)]
 
 
-def feed_rollup(normalized: DataFrame, spec: FeedSpec, presence: DataFrame) -> DataFrame:
+def feed_rollup(normalized: DataFrame, spec: FeedSpec, presence: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """One row per statement_date and distinct rollup key, labels included.
 
     ``<FEED>_AMOUNT`` sums DC_AMOUNT; ``<FEED>_COUNT`` counts rows with a
@@ -45,12 +43,51 @@ def feed_rollup(normalized: DataFrame, spec: FeedSpec, presence: DataFrame) -> D
         F.sum("DC_AMOUNT").alias(f"{spec.name}_AMOUNT"),
         F.count("FEED_FILE_NAME").alias(f"{spec.name}_COUNT"),
     )
-    labelled = classify(grouped, spec, presence, reference_col="REFERENCE", split_hot=(spec.name == SAP))
+    labelled = classify(grouped, spec, presence, reference_col="REFERENCE", hot=hot)
     return labelled.select(
         "statement_date", *spec.rollup_keys, f"{spec.name}_AMOUNT", f"{spec.name}_COUNT"
     )
 
 
+def feed_rollups(normalized: dict[str, DataFrame], presence: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The rollups of all three feeds from one union, one aggregation and one label join.
+
+    Returns feed, statement_date, REFERENCE, DOC_NO ('' outside the ledger),
+    DATE, 3_WAY_REMARKS, ACTION, CARRY_FORWARD, MATCHING_STATUS, SOURCE,
+    AMOUNT and COUNT. Equivalent to :func:`feed_rollup` per feed, with a
+    single shuffle for the aggregation instead of three.
+    """
+    keys = ["REFERENCE", "DATE", "CARRY_FORWARD", "MATCHING_STATUS", "SOURCE"]
+    parts = []
+    for name in (SAP, ALP, CAPILLARY):
+        df = normalized[name]
+        parts.append(df.select(
+            F.lit(name).alias("feed"), "statement_date",
+            *[blank_to_empty(q(c)).alias(c) for c in keys],
+            (blank_to_empty(q("DOC_NO")) if name == SAP else F.lit("")).alias("DOC_NO"),
+            F.col("DC_AMOUNT"), q("FEED_FILE_NAME"),
+        ))
+    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    grouped = u.groupBy("feed", "statement_date", "DOC_NO", *keys).agg(
+        F.sum("DC_AMOUNT").alias("AMOUNT"), F.count("FEED_FILE_NAME").alias("COUNT"))
+    p = presence.select("statement_date", F.col("REFERENCE").alias("__ref"),
+                        *[F.col(f"{n}_rows").alias(f"__{n}") for n in (SAP, ALP, CAPILLARY)])
+    if hot is not None:
+        hot = hot.select("statement_date", F.col("REFERENCE").alias("__ref"))
+    joined = split_hot_join(grouped.withColumn("__ref", F.col("REFERENCE")), p, ["statement_date", "__ref"],
+                            "left", hot)
+    present = {n: F.coalesce(F.col(f"__{n}") > 0, F.lit(False)) for n in (SAP, ALP, CAPILLARY)}
+    label = F.when(F.col("feed") == SAP, three_way_label(SPECS[SAP], F.col("REFERENCE"), F.col("MATCHING_STATUS"), present))
+    for name in (ALP, CAPILLARY):
+        label = label.when(F.col("feed") == name,
+                           three_way_label(SPECS[name], F.col("REFERENCE"), F.col("MATCHING_STATUS"), present))
+    return joined.select(
+        "feed", "statement_date", "REFERENCE", "DOC_NO", "DATE",
+        label.getField("remark").alias(REMARK), label.getField("action").alias(ACTION),
+        "CARRY_FORWARD", "MATCHING_STATUS", "SOURCE", "AMOUNT", "COUNT",
+    )
+
+
 def keep_first_flags(rollup: DataFrame, feed: str) -> DataFrame:
     """Every group of an ALP or CAPILLARY rollup, with ``kept`` on the first of its key.
 
@@ -114,16 +151,18 @@ def _finish_summary(df: DataFrame, doc_date: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def reconciliation_summary(sap: DataFrame, alp: DataFrame, cap: DataFrame) -> DataFrame:
+def reconciliation_summary(sap: DataFrame, alp: DataFrame, cap: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Side-by-side summary keeping the first ALP and CAPILLARY group of each key.
 
     Every ledger group pairs with its key's kept ALP and CAPILLARY groups. The
     full outer join is written as a left join from the ledger groups plus the
     ALP/CAPILLARY keys that no ledger group has, so the side that can be
     heavy (ledger groups of one reference) never meets a full outer join,
-    which adaptive execution cannot split.
+    which adaptive execution cannot split. ``hot`` lists the
+    (statement_date, REFERENCE, MATCHING_STATUS) keys with many ledger
+    groups; their rows join a broadcast copy of at most that many
+    ALP/CAPILLARY rows.
     """
-    spark: SparkSession = sap.sparkSession
     a = kept_groups(alp, ALP)
     c = kept_groups(cap, CAPILLARY)
     ac = a.join(c, SUMMARY_KEYS, "full")
@@ -133,8 +172,6 @@ def reconciliation_summary(sap: DataFrame, alp: DataFrame, cap: DataFrame) -> Da
         "SAP_AMOUNT", "SAP_COUNT",
         F.col(REMARK).alias("SAP_REMARK"), F.col(ACTION).alias("SAP_ACTION"),
     )
-    weights = s.groupBy(*SUMMARY_KEYS).count()
-    hot = hot_keys(weights, SUMMARY_KEYS, "count", hot_key_rows(spark), max_hot_keys(spark))
     with_ledger = split_hot_join(s, ac, SUMMARY_KEYS, "left", hot)
     without_ledger = ac.join(s.select(*SUMMARY_KEYS).distinct(), SUMMARY_KEYS, "left_anti")
     u = with_ledger.unionByName(without_ledger, allowMissingColumns=True)

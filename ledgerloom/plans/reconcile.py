@@ -18,17 +18,19 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import ALP, CAPILLARY, FEEDS, SAP, SPECS
 from ledgerloom.operators.labels import classify
 from ledgerloom.operators.layout import detail_report
 from ledgerloom.operators.normalize import failed_dates, failed_dates_of, normalize
-from ledgerloom.operators.presence import reference_presence
-from ledgerloom.session import checkpoint
+from ledgerloom.operators.presence import reference_keys, reference_presence
+from ledgerloom.operators.skew import collect_hot_keys, hot_keys, keys_frame
+from ledgerloom.session import checkpoint, hot_key_rows, max_hot_keys
 from ledgerloom.operators.rollup import (
     feed_rollup,
+    feed_rollups,
     keep_first_flags,
     reconciliation_summary,
     summed_summary,
@@ -47,20 +49,49 @@ class Reconciliation:
     source_map: DataFrame
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.source_map.sparkSession
+
+    @cached_property
+    def _facts(self) -> list:
+        """One validation pass: failed statement dates and heavy references.
+
+        Both results are bounded - at most one failed date per calendar day,
+        at most ``spark.ledgerloom.maxHotKeys`` heavy (date, reference, feed)
+        keys with ``spark.ledgerloom.hotKeyRows`` rows or more - so they are
+        collected to the driver in a single small job.
+        """
+        failed = failed_dates(self.feeds).select(
+            F.lit("failed").alias("kind"), "statement_date",
+            F.lit(None).cast("string").alias("REFERENCE"), F.lit(None).cast("string").alias("feed"))
+        weights = reference_keys(self.feeds).groupBy("statement_date", "REFERENCE", "feed").agg(
+            F.count(F.lit(1)).alias("__n"))
+        heavy = hot_keys(weights, ["statement_date", "REFERENCE", "feed"], "__n",
+                         hot_key_rows(self.spark), max_hot_keys(self.spark))
+        return failed.unionByName(heavy.select(F.lit("hot").alias("kind"), "statement_date", "REFERENCE", "feed")
+                                  ).collect()
+
+    def hot(self, name: str) -> DataFrame | None:
+        """(statement_date, REFERENCE) keys carrying many rows of one feed, or None."""
+        values = [(r["statement_date"], r["REFERENCE"]) for r in self._facts
+                  if r["kind"] == "hot" and r["feed"] == name]
+        return keys_frame(self.spark, ["statement_date", "REFERENCE"], ["date", "string"], values)
+
     # --- row-level labels over every statement date (no date is failed here) ---
     @cached_property
     def presence_all(self) -> DataFrame:
-        return checkpoint(reference_presence(self.feeds))
+        return reference_presence(self.feeds)
 
     def labelled_raw(self, name: str) -> DataFrame:
         """Input rows of one feed with three-way labels, all statement dates."""
-        return classify(self.feeds[name], SPECS[name], self.presence_all)
+        return classify(self.feeds[name], SPECS[name], self.presence_all, hot=self.hot(name))
 
     # --- validated reconciliation: failed statement dates left out ---
     @cached_property
     def failed_list(self) -> list:
         """Failed statement dates, sorted; at most one entry per calendar day."""
-        return sorted(r[0] for r in failed_dates(self.feeds).collect())
+        return sorted(r["statement_date"] for r in self._facts if r["kind"] == "failed")
 
     @cached_property
     def valid(self) -> dict[str, DataFrame]:
@@ -68,7 +99,9 @@ class Reconciliation:
 
     @cached_property
     def presence(self) -> DataFrame:
-        return checkpoint(reference_presence(self.valid))
+        # Left lazy: inside one plan the identical aggregation is computed
+        # once and its exchange reused by every label join.
+        return reference_presence(self.valid)
 
     def normalized(self, name: str) -> DataFrame:
         return normalize(self.valid[name], SPECS[name], self.source_map)
@@ -81,29 +114,24 @@ class Reconciliation:
 
     def labelled(self, name: str) -> DataFrame:
         """Normalised rows of valid dates with three-way labels."""
-        return classify(self.normalized(name), SPECS[name], self.presence, reference_col="REFERENCE")
+        return classify(self.normalized(name), SPECS[name], self.presence, reference_col="REFERENCE",
+                        hot=self.hot(name))
 
     def rollup(self, name: str) -> DataFrame:
-        return feed_rollup(self.normalized(name), SPECS[name], self.presence)
+        # Only ledger groups keep the document number, so only they can stay
+        # numerous per reference after aggregation.
+        hot = self.hot(name) if name == SAP else None
+        return feed_rollup(self.normalized(name), SPECS[name], self.presence, hot=hot)
 
     @cached_property
     def rollups(self) -> dict[str, DataFrame]:
-        """The three rollups, materialised together (one write) for the summaries."""
-        tagged = []
-        for n in FEEDS:
-            r = self.rollup(n)
-            cols = [F.lit(n).alias("__feed"), "statement_date",
-                    (F.col("DOC_NO") if "DOC_NO" in r.columns else F.lit(None).cast("string")).alias("DOC_NO"),
-                    *[c for c in ROLLUP_COMMON],
-                    F.col(f"{n}_AMOUNT").alias("__amount"), F.col(f"{n}_COUNT").alias("__count")]
-            tagged.append(r.select(*cols))
-        stored = checkpoint(tagged[0].unionByName(tagged[1]).unionByName(tagged[2]))
+        """The three rollups, computed together and materialised once for the summaries."""
+        stored = checkpoint(feed_rollups({n: self.normalized(n) for n in FEEDS}, self.presence, hot=self.hot(SAP)))
         out = {}
         for n in FEEDS:
-            keys = list(SPECS[n].rollup_keys)
-            out[n] = stored.filter(F.col("__feed") == n).select(
-                "statement_date", *keys,
-                F.col("__amount").alias(f"{n}_AMOUNT"), F.col("__count").alias(f"{n}_COUNT"))
+            out[n] = stored.filter(F.col("feed") == n).select(
+                "statement_date", *SPECS[n].rollup_keys,
+                F.col("AMOUNT").alias(f"{n}_AMOUNT"), F.col("COUNT").alias(f"{n}_COUNT"))
         return out
 
     def detail(self, name: str) -> DataFrame:
@@ -115,7 +143,10 @@ class Reconciliation:
 
     def summary(self) -> DataFrame:
         r = self.rollups
-        return reconciliation_summary(r[SAP], r[ALP], r[CAPILLARY])
+        keys = ["statement_date", "REFERENCE", "MATCHING_STATUS"]
+        heavy = collect_hot_keys(r[SAP], keys, hot_key_rows(self.spark), max_hot_keys(self.spark))
+        hot = keys_frame(self.spark, keys, ["date", "string", "string"], heavy)
+        return reconciliation_summary(r[SAP], r[ALP], r[CAPILLARY], hot=hot)
 
     def summary_summed(self) -> DataFrame:
         r = self.rollups
@@ -168,4 +199,3 @@ def without_dates(df: DataFrame, dates: list) -> DataFrame:
 
 
 RECONCILED_FEEDS = (SAP, ALP, CAPILLARY)
-ROLLUP_COMMON = ("REFERENCE", "DATE", "3_WAY_REMARKS", "ACTION", "CARRY_FORWARD", "MATCHING_STATUS", "SOURCE")

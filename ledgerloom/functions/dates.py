@@ -22,50 +22,41 @@ _DMY2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 TWO_DIGIT_YEAR_PIVOT = 69
 
 
-def _group(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i)
-
-
-def _ymd_date(y: Column, m: Column, d: Column) -> Column:
-    # try_to_date rejects impossible calendar values such as 2024-02-30.
-    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
+def _shape(c: Column, form: str) -> Column:
+    pattern = {DATE_YMD: _YMD, DATE_YMD_HMS: _YMD_HMS, DATE_DMY2: _DMY2}.get(form)
+    if pattern is None:
+        raise ValueError(f"unknown date form {form!r}")
+    return c.rlike(pattern)
 
 
 def parse_feed_date(c: Column | str, form: str) -> Column:
-    """Calendar date of a well-formed text; null when blank or malformed."""
+    """Calendar date of a well-formed text; null when blank or malformed.
+
+    The shape is checked with a pattern (four-digit year, one- or two-digit
+    other fields), then the text is parsed with the matching Spark pattern,
+    which rejects impossible values such as 2024-02-30 or 25:61:00. For
+    two-digit years Spark reads 69-99 as 2069-2099; those dates are moved back
+    a century, which never changes their validity (neither range holds a
+    century year).
+    """
     c = _col(c)
+    ok = ~is_blank(c) & _shape(c, form)
     if form == DATE_YMD:
-        ok = c.rlike(_YMD)
-        date = _ymd_date(_group(c, _YMD, 1), _group(c, _YMD, 2), _group(c, _YMD, 3))
+        date = F.try_to_date(c, "yyyy-M-d")
     elif form == DATE_YMD_HMS:
-        ok = c.rlike(_YMD_HMS)
-        h = _group(c, _YMD_HMS, 4).cast("int")
-        mi = _group(c, _YMD_HMS, 5).cast("int")
-        s = _group(c, _YMD_HMS, 6).cast("int")
-        ok = ok & (h <= 23) & (mi <= 59) & (s <= 59)
-        date = _ymd_date(_group(c, _YMD_HMS, 1), _group(c, _YMD_HMS, 2), _group(c, _YMD_HMS, 3))
-    elif form == DATE_DMY2:
-        ok = c.rlike(_DMY2)
-        yy = _group(c, _DMY2, 3).cast("int")
-        year = F.when(yy < TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900).cast("string")
-        date = _ymd_date(year, _group(c, _DMY2, 2), _group(c, _DMY2, 1))
+        date = F.try_to_date(c, "yyyy-M-d H:m:s")
     else:
-        raise ValueError(f"unknown date form {form!r}")
-    return F.when(~is_blank(c) & ok, date)
+        parsed = F.try_to_date(c, "d/M/yy")
+        date = F.when(F.year(parsed) >= 2000 + TWO_DIGIT_YEAR_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed)
+    return F.when(ok, date)
 
 
 def parse_feed_timestamp(c: Column | str, form: str) -> Column:
     """TIMESTAMP_NTZ of a well-formed text (midnight for date-only forms)."""
     c = _col(c)
-    date = parse_feed_date(c, form)
     if form != DATE_YMD_HMS:
-        return date.cast("timestamp_ntz")
-    secs = (
-        _group(c, _YMD_HMS, 4).cast("int") * 3600
-        + _group(c, _YMD_HMS, 5).cast("int") * 60
-        + _group(c, _YMD_HMS, 6).cast("int")
-    )
-    return date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
+        return parse_feed_date(c, form).cast("timestamp_ntz")
+    return F.when(parse_feed_date(c, form).isNotNull(), F.to_timestamp_ntz(c, F.lit("yyyy-M-d H:m:s")))
 
 
 def date_malformed(c: Column | str, form: str) -> Column:

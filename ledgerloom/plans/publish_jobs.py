@@ -70,14 +70,14 @@ def quarantined_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def publish_reports_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the four reports of every non-failed statement date; one row per date and report."""
     root = root or new_run_path(spark, "publish_reports")
-    return publish(spark, reconciliation_for(spark, folder), root).select(
+    return publish(spark, reconciliation_for(spark, folder, materialize=True), root).select(
         "statement_date", "folder", "report", "n_rows")
 
 
 def reconcile_statement_dates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Whole reconciliation over every date: validate, publish per date, return the summary."""
     root = root or new_run_path(spark, "reconcile_statement_dates")
-    recon = reconciliation_for(spark, folder)
+    recon = reconciliation_for(spark, folder, materialize=True)
     publish(spark, recon, root)
     return order_summary(recon.summary())
 
@@ -87,7 +87,7 @@ def reconcile_one_statement_date(spark: SparkSession, folder: str, statement_dat
     """Reconcile and publish one statement date; its summary rows (none when it failed)."""
     root = root or work_path(spark, "reconcile_one_statement_date")
     day = dt.date.fromisoformat(str(statement_date))
-    full = reconciliation_for(spark, folder)
+    full = reconciliation_for(spark, folder, materialize=True)
     recon = full.restricted_to([day])
     check_required(recon.feeds)
     if recon.failed_list:
@@ -117,7 +117,7 @@ def reconcile_incremental(spark: SparkSession, folder: str, root: str | None = N
     published date and report over all runs so far.
     """
     root = root or new_run_path(spark, "reconcile_incremental")
-    full = reconciliation_for(spark, folder)
+    full = reconciliation_for(spark, folder, materialize=True)
     candidates = sorted(r[0] for r in full.active_dates().collect())
     done = set(published_dates(spark, root))
     pending = [d for d in candidates if d not in done]

@@ -15,7 +15,7 @@ executor does not replay the whole lineage:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,8 @@ from ledgerloom.operators.labels import classify
 from ledgerloom.operators.layout import detail_report
 from ledgerloom.operators.normalize import failed_dates, failed_dates_of, normalize
 from ledgerloom.operators.presence import reference_keys, reference_presence
-from ledgerloom.operators.skew import collect_hot_keys, hot_keys, keys_frame
+from ledgerloom.functions import blank_to_empty
+from ledgerloom.operators.skew import hot_keys, keys_frame
 from ledgerloom.session import checkpoint, hot_key_rows, max_hot_keys
 from ledgerloom.operators.rollup import (
     feed_rollup,
@@ -43,11 +44,12 @@ class Reconciliation:
 
     ``feeds`` maps 'SAP', 'ALP' and 'CAPILLARY' to the landed feed tables;
     ``source_map`` is the source dictionary (source_id, source_name).
+    ``materialize`` writes the shared rollups once (see :attr:`rollups`).
     """
 
     feeds: dict[str, DataFrame]
     source_map: DataFrame
-    _cache: dict = field(default_factory=dict, repr=False)
+    materialize: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -62,15 +64,29 @@ class Reconciliation:
         keys with ``spark.ledgerloom.hotKeyRows`` rows or more - so they are
         collected to the driver in a single small job.
         """
+        none = F.lit(None).cast("string")
         failed = failed_dates(self.feeds).select(
-            F.lit("failed").alias("kind"), "statement_date",
-            F.lit(None).cast("string").alias("REFERENCE"), F.lit(None).cast("string").alias("feed"))
+            F.lit("failed").alias("kind"), "statement_date", none.alias("REFERENCE"), none.alias("feed"),
+            none.alias("MATCHING_STATUS"))
+        min_rows, max_keys = hot_key_rows(self.spark), max_hot_keys(self.spark)
         weights = reference_keys(self.feeds).groupBy("statement_date", "REFERENCE", "feed").agg(
             F.count(F.lit(1)).alias("__n"))
-        heavy = hot_keys(weights, ["statement_date", "REFERENCE", "feed"], "__n",
-                         hot_key_rows(self.spark), max_hot_keys(self.spark))
-        return failed.unionByName(heavy.select(F.lit("hot").alias("kind"), "statement_date", "REFERENCE", "feed")
-                                  ).collect()
+        heavy = hot_keys(weights, ["statement_date", "REFERENCE", "feed"], "__n", min_rows, max_keys)
+        # Ledger rows per summary key bound the ledger groups per key from above,
+        # so these keys cover every key with many ledger groups.
+        ledger = self.feeds[SAP].select(
+            "statement_date", blank_to_empty(F.col(SPECS[SAP].reference)).alias("REFERENCE"),
+            blank_to_empty(F.col("MATCHING_STATUS")).alias("MATCHING_STATUS"))
+        summary_weights = ledger.groupBy("statement_date", "REFERENCE", "MATCHING_STATUS").agg(
+            F.count(F.lit(1)).alias("__n"))
+        heavy_summary = hot_keys(summary_weights, ["statement_date", "REFERENCE", "MATCHING_STATUS"], "__n",
+                                 min_rows, max_keys)
+        return failed.unionByName(
+            heavy.select(F.lit("hot").alias("kind"), "statement_date", "REFERENCE", "feed", none.alias("MATCHING_STATUS"))
+        ).unionByName(
+            heavy_summary.select(F.lit("hot_summary").alias("kind"), "statement_date", "REFERENCE", none.alias("feed"),
+                                 "MATCHING_STATUS")
+        ).collect()
 
     def hot(self, name: str) -> DataFrame | None:
         """(statement_date, REFERENCE) keys carrying many rows of one feed, or None."""
@@ -104,7 +120,13 @@ class Reconciliation:
         return reference_presence(self.valid)
 
     def normalized(self, name: str) -> DataFrame:
-        return normalize(self.valid[name], SPECS[name], self.source_map)
+        if name not in self._normalized:
+            self._normalized[name] = normalize(self.valid[name], SPECS[name], self.source_map)
+        return self._normalized[name]
+
+    @cached_property
+    def _normalized(self) -> dict[str, DataFrame]:
+        return {}
 
     def normalized_own(self, name: str) -> DataFrame:
         """Normalised rows, leaving out only dates this feed itself fails."""
@@ -125,8 +147,16 @@ class Reconciliation:
 
     @cached_property
     def rollups(self) -> dict[str, DataFrame]:
-        """The three rollups, computed together and materialised once for the summaries."""
-        stored = checkpoint(feed_rollups({n: self.normalized(n) for n in FEEDS}, self.presence, hot=self.hot(SAP)))
+        """The three rollups, computed together by one aggregation.
+
+        With ``materialize`` set (the default) they are written once to the
+        shared checkpoint folder and every later branch reads that table.
+        Left lazy, each branch would recompute its feed's part, because the
+        optimiser pushes the per-feed filter below the shared aggregation.
+        """
+        stored = feed_rollups({n: self.normalized(n) for n in FEEDS}, self.presence, hot=self.hot(SAP))
+        if self.materialize:
+            stored = checkpoint(stored)
         out = {}
         for n in FEEDS:
             out[n] = stored.filter(F.col("feed") == n).select(
@@ -144,7 +174,7 @@ class Reconciliation:
     def summary(self) -> DataFrame:
         r = self.rollups
         keys = ["statement_date", "REFERENCE", "MATCHING_STATUS"]
-        heavy = collect_hot_keys(r[SAP], keys, hot_key_rows(self.spark), max_hot_keys(self.spark))
+        heavy = [tuple(row[k] for k in keys) for row in self._facts if row["kind"] == "hot_summary"]
         hot = keys_frame(self.spark, keys, ["date", "string", "string"], heavy)
         return reconciliation_summary(r[SAP], r[ALP], r[CAPILLARY], hot=hot)
 
@@ -188,7 +218,7 @@ class Reconciliation:
     def restricted_to(self, dates: list) -> "Reconciliation":
         """The same reconciliation over the listed statement dates only."""
         keep = {n: df.filter(F.col("statement_date").isin(list(dates))) for n, df in self.feeds.items()}
-        return Reconciliation(keep, self.source_map)
+        return Reconciliation(keep, self.source_map, materialize=self.materialize)
 
 
 def without_dates(df: DataFrame, dates: list) -> DataFrame:

@@ -22,11 +22,11 @@ from ledgerloom.plans.reconcile import Reconciliation
 from ledgerloom.sources.tables import load_feeds, load_source_map, load_table
 
 
-def reconciliation_for(spark: SparkSession, folder: str) -> Reconciliation:
+def reconciliation_for(spark: SparkSession, folder: str, materialize: bool = True) -> Reconciliation:
     """The reconciliation over the feeds and source dictionary landed in ``folder``."""
     # The source dictionary is a small Parquet table: the planner broadcasts it
     # from its file size, and joins it by shuffle should it ever grow.
-    return Reconciliation(load_feeds(spark, folder), load_source_map(spark, folder))
+    return Reconciliation(load_feeds(spark, folder), load_source_map(spark, folder), materialize=materialize)
 
 
 # ---------------------------------------------------------------- normalisation

@@ -100,7 +100,7 @@ def process_batch(spark: SparkSession, root: str, schemas: dict, source_map: Dat
 
 def republish(spark: SparkSession, root: str, schemas: dict, source_map: DataFrame, dates: list) -> None:
     """Reconcile the listed dates from the bronze store and publish or withdraw each whole."""
-    recon = Reconciliation(stored_feeds(spark, root, schemas, dates), source_map)
+    recon = Reconciliation(stored_feeds(spark, root, schemas, dates), source_map, materialize=True)
     check_required(recon.feeds)
     failed = recon.failed_list
     if failed:

@@ -55,12 +55,23 @@ def publish(spark: SparkSession, recon: Reconciliation, root: str) -> DataFrame:
     """
     check_required(recon.feeds)
     quarantine(spark, all_rejects(recon.feeds), root)
-    published = publish_reports(spark, root, report_frames(recon))
-    counts_path = f"{root}/label_counts/{new_run_id()}"
-    quality.label_counts({n: recon.labelled(n) for n in FEEDS}).write.mode("errorifexists").parquet(counts_path)
+    folders: dict[str, str] = {}
+    published = publish_reports(spark, root, report_frames(recon), written_to=folders)
+    record_label_counts(spark, root, folders)
     return published
 
 
+def record_label_counts(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
+    """Remark and action frequencies per feed and date, read from the detail reports just written."""
+    frames = {
+        name: spark.read.parquet(folders[REPORT_NAMES[name]]).select(
+            F.col("STATEMENT_DATE").alias("statement_date"), "3_WAY_REMARKS", "ACTION")
+        for name in FEEDS
+    }
+    counts_path = f"{root}/label_counts/{new_run_id()}"
+    quality.label_counts(frames).write.mode("errorifexists").parquet(counts_path)
+
+
 def quarantined_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Reject rows of the feeds, written to a quarantine table and read back from it."""
     recon = reconciliation_for(spark, folder)
@@ -106,7 +117,7 @@ def published_dates(spark: SparkSession, root: str) -> list:
 
 
 def reconcile_incremental(spark: SparkSession, folder: str, root: str | None = None,
-                          dates_per_commit: int = 92, max_commits: int | None = None) -> DataFrame:
+                          dates_per_commit: int = 184, max_commits: int | None = None) -> DataFrame:
     """Publish reports only for dates not yet published, committing a block of dates at a time.
 
     The published dates are the state: they are read from the manifest under

@@ -29,13 +29,15 @@ def _sorted_by_date(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def publish_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame], fmt: str = "parquet") -> DataFrame:
+def publish_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame], fmt: str = "parquet",
+                    written_to: dict | None = None) -> DataFrame:
     """Write each report, one folder per statement date, and record them in the manifest.
 
     ``reports`` maps report names to DataFrames that carry STATEMENT_DATE.
     Returns one row per (statement_date, report) published by this run, with
     its folder and row count. Dates absent from a report still get a manifest
     row for it with 0 rows, so all four reports of a date appear together.
+    When ``written_to`` is given, it receives each report's run folder.
     """
     run_id = new_run_id()
     base = f"{root.rstrip('/')}/runs/{run_id}"
@@ -79,6 +81,8 @@ def publish_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame
         F.lit(None).cast("int").alias("n_columns"),
     )
     append_manifest_df(root, manifest)
+    if written_to is not None:
+        written_to.update({name: path for name, path, _ in written})
     return (
         current_units(spark, root).filter(F.col("run_id") == run_id)
         .select("statement_date", "folder", "report", "n_rows")

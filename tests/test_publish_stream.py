@@ -137,3 +137,19 @@ def test_one_statement_date_reads_only_that_date(spark, sf0001, scratch):
     df = publish_jobs.reconcile_one_statement_date(spark, sf0001, statement_date="2024-02-01",
                                                    root=os.path.join(scratch, "one"))
     assert {r["STATEMENT_DATE"] for r in df.collect()} <= {dt.date(2024, 2, 1)}
+
+
+def test_missing_required_column_fails_before_writing(spark, sf0001, scratch):
+    landed = os.path.join(scratch, "landed")
+    for t in ("ledger_feed", "txn_feed", "loyalty_feed", "source_map"):
+        df = spark.read.parquet(os.path.join(sf0001, f"{t}.parquet"))
+        if t == "ledger_feed":
+            df = df.drop("FEED_FILE_NAME")
+        df.write.parquet(os.path.join(landed, f"{t}.parquet"))
+    report = {(r["feed"], r["column_name"]): r["present"]
+              for r in reconcile_jobs.required_columns(spark, landed).collect()}
+    assert report[("SAP", "FEED_FILE_NAME")] is False and report[("ALP", "FEED_FILE_NAME")] is True
+    root = os.path.join(scratch, "never")
+    with pytest.raises(ValueError):
+        publish_jobs.reconcile_statement_dates(spark, landed, root=root)
+    assert not os.path.exists(root)

@@ -64,8 +64,3 @@ def detail_report(labelled: DataFrame, spec: FeedSpec) -> DataFrame:
         cols.append(two_way_remark(spec, q(spec.level1_status)).alias(TWO_WAY))
     filled = labelled.select(*cols)
     return conform(filled, spec.detail_layout, trailing=("statement_date",))
-
-
-def sort_for_report(df: DataFrame) -> DataFrame:
-    """Published row order: MATCHING_STATUS, then REFERENCE."""
-    return df.orderBy("MATCHING_STATUS", "REFERENCE")

@@ -100,12 +100,6 @@ def drop_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
     return df.join(dates, "statement_date", "left_anti")
 
 
-def valid_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three feeds without the statement dates failed by any of them."""
-    failed = failed_dates(feeds)
-    return {n: drop_dates(df, failed) for n, df in feeds.items()}
-
-
 def normalize(df: DataFrame, spec: FeedSpec, source_map: DataFrame) -> DataFrame:
     """Canonical columns; every other input column passes through in input order.
 

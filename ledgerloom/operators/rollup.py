@@ -225,7 +225,3 @@ def summed_summary(sap: DataFrame, alp: DataFrame, cap: DataFrame) -> DataFrame:
 def order_summary(df: DataFrame) -> DataFrame:
     """Published order: MATCHING_STATUS, then REFERENCE, then the remaining keys."""
     return df.orderBy("MATCHING_STATUS", "REFERENCE", "STATEMENT_DATE", "DOC_NO", "CARRY_FORWARD")
-
-
-def spec_of(name: str) -> FeedSpec:
-    return SPECS[name]

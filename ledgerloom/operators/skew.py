@@ -30,16 +30,6 @@ def hot_keys(weights: DataFrame, keys: Sequence[str], weight_col: str, min_rows:
     )
 
 
-def collect_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int) -> list[tuple]:
-    """The heaviest keys of ``df`` (rows per key >= ``min_rows``), at most ``max_keys`` of them.
-
-    One aggregation with partial aggregation, then a top-k: the driver
-    receives at most ``max_keys`` small rows.
-    """
-    weights = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return [tuple(r[k] for k in keys) for r in hot_keys(weights, keys, "__n", min_rows, max_keys).collect()]
-
-
 def keys_frame(spark, keys: Sequence[str], types: Sequence[str], values: list[tuple]) -> DataFrame | None:
     """A small local DataFrame of key values for :func:`split_hot_join`, or None when empty."""
     if not values:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import ALL_MATCHES_MARKER, BANNER_MARKER, DEFAULT_SEARCHES
-from ledgerloom.operators.ingest import LONG_COLUMNS, PAIR, Ingestion, ingest, matching_messages, wide_rows
+from ledgerloom.operators.ingest import LONG_COLUMNS, PAIR, Ingestion, ingest, wide_rows
 from ledgerloom.operators.mail import (
     accepted_attachments,
     archive_name,
@@ -259,9 +259,3 @@ def ingest_status_report(spark: SparkSession, folder: str, pairs: list[tuple[str
     messages = _messages(spark, folder)
     searches = _searches(spark, pairs) if pairs else default_searches(spark, messages)
     return ingest(messages, searches).status()
-
-
-def matched_messages(spark: SparkSession, folder: str, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Messages matching each (mailbox, search text) pair."""
-    h = message_headers(_messages(spark, folder))
-    return matching_messages(h, _searches(spark, pairs)).select(*PAIR, "seq", "subject")

@@ -227,5 +227,3 @@ def without_dates(df: DataFrame, dates: list) -> DataFrame:
         return df
     return df.filter(~F.col("statement_date").isin(list(dates)))
 
-
-RECONCILED_FEEDS = (SAP, ALP, CAPILLARY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.config import SPECS, FeedSpec
+from ledgerloom.config import SPECS
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +19,3 @@ def load_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def load_source_map(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "source_map")
-
-
-def feed_spec(name: str) -> FeedSpec:
-    return SPECS[name]

@@ -16,7 +16,7 @@ executor does not replay the whole lineage:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from ledgerloom.config import ALP, CAPILLARY, FEEDS, SAP, SPECS
 from ledgerloom.operators.labels import classify
 from ledgerloom.operators.layout import detail_report
 from ledgerloom.operators.normalize import failed_dates, failed_dates_of, normalize
-from ledgerloom.operators.presence import reference_keys, reference_presence
+from ledgerloom.operators.presence import reference_presence
 from ledgerloom.functions import blank_to_empty
 from ledgerloom.operators.skew import hot_keys, keys_frame
 from ledgerloom.session import checkpoint, hot_key_rows, max_hot_keys
@@ -55,25 +55,38 @@ class Reconciliation:
     def spark(self) -> SparkSession:
         return self.source_map.sparkSession
 
+    @cached_property
+    def presence_all(self) -> DataFrame:
+        """Reference presence per statement date over every date, with per-feed row counts.
+
+        Presence is judged per date, so restricted to the valid dates this is
+        exactly the presence of the validated feeds; one table serves both.
+        Materialised (by default) because every label join, the rollups and
+        the heavy-key search read it.
+        """
+        p = reference_presence(self.feeds)
+        return checkpoint(p) if self.materialize else p
+
     @cached_property
     def _facts(self) -> list:
-        """One validation pass: failed statement dates and heavy references.
+        """One small job: failed statement dates and heavy references.
 
         Both results are bounded - at most one failed date per calendar day,
-        at most ``spark.ledgerloom.maxHotKeys`` heavy (date, reference, feed)
-        keys with ``spark.ledgerloom.hotKeyRows`` rows or more - so they are
-        collected to the driver in a single small job.
+        at most ``spark.ledgerloom.maxHotKeys`` heavy keys per kind with
+        ``spark.ledgerloom.hotKeyRows`` rows or more - so they are collected
+        to the driver. Heavy (date, reference) keys per feed come from the
+        presence row counts; heavy summary keys from ledger rows per
+        (date, reference, status), which bound the ledger groups per key.
         """
         none = F.lit(None).cast("string")
-        failed = failed_dates(self.feeds).select(
-            F.lit("failed").alias("kind"), "statement_date", none.alias("REFERENCE"), none.alias("feed"),
-            none.alias("MATCHING_STATUS"))
         min_rows, max_keys = hot_key_rows(self.spark), max_hot_keys(self.spark)
-        weights = reference_keys(self.feeds).groupBy("statement_date", "REFERENCE", "feed").agg(
-            F.count(F.lit(1)).alias("__n"))
-        heavy = hot_keys(weights, ["statement_date", "REFERENCE", "feed"], "__n", min_rows, max_keys)
-        # Ledger rows per summary key bound the ledger groups per key from above,
-        # so these keys cover every key with many ledger groups.
+        parts = [failed_dates(self.feeds).select(
+            F.lit("failed").alias("kind"), "statement_date", none.alias("REFERENCE"), none.alias("feed"),
+            none.alias("MATCHING_STATUS"))]
+        for name in FEEDS:
+            heavy = hot_keys(self.presence_all, ["statement_date", "REFERENCE"], f"{name}_rows", min_rows, max_keys)
+            parts.append(heavy.select(F.lit("hot").alias("kind"), "statement_date", "REFERENCE",
+                                      F.lit(name).alias("feed"), none.alias("MATCHING_STATUS")))
         ledger = self.feeds[SAP].select(
             "statement_date", blank_to_empty(F.col(SPECS[SAP].reference)).alias("REFERENCE"),
             blank_to_empty(F.col("MATCHING_STATUS")).alias("MATCHING_STATUS"))
@@ -81,12 +94,9 @@ class Reconciliation:
             F.count(F.lit(1)).alias("__n"))
         heavy_summary = hot_keys(summary_weights, ["statement_date", "REFERENCE", "MATCHING_STATUS"], "__n",
                                  min_rows, max_keys)
-        return failed.unionByName(
-            heavy.select(F.lit("hot").alias("kind"), "statement_date", "REFERENCE", "feed", none.alias("MATCHING_STATUS"))
-        ).unionByName(
-            heavy_summary.select(F.lit("hot_summary").alias("kind"), "statement_date", "REFERENCE", none.alias("feed"),
-                                 "MATCHING_STATUS")
-        ).collect()
+        parts.append(heavy_summary.select(F.lit("hot_summary").alias("kind"), "statement_date", "REFERENCE",
+                                          none.alias("feed"), "MATCHING_STATUS"))
+        return reduce(DataFrame.unionByName, parts).collect()
 
     def hot(self, name: str) -> DataFrame | None:
         """(statement_date, REFERENCE) keys carrying many rows of one feed, or None."""
@@ -95,10 +105,6 @@ class Reconciliation:
         return keys_frame(self.spark, ["statement_date", "REFERENCE"], ["date", "string"], values)
 
     # --- row-level labels over every statement date (no date is failed here) ---
-    @cached_property
-    def presence_all(self) -> DataFrame:
-        return reference_presence(self.feeds)
-
     def labelled_raw(self, name: str) -> DataFrame:
         """Input rows of one feed with three-way labels, all statement dates."""
         return classify(self.feeds[name], SPECS[name], self.presence_all, hot=self.hot(name))
@@ -115,9 +121,8 @@ class Reconciliation:
 
     @cached_property
     def presence(self) -> DataFrame:
-        # Left lazy: inside one plan the identical aggregation is computed
-        # once and its exchange reused by every label join.
-        return reference_presence(self.valid)
+        """Presence over the valid dates: the shared presence table without failed dates."""
+        return without_dates(self.presence_all, self.failed_list)
 
     def normalized(self, name: str) -> DataFrame:
         if name not in self._normalized:

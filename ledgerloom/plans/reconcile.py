@@ -176,7 +176,13 @@ class Reconciliation:
         return keep_first_flags(self.rollup(ALP), ALP).unionByName(
             keep_first_flags(self.rollup(CAPILLARY), CAPILLARY))
 
-    def summary(self) -> DataFrame:
+    def summary(self, collapse: str = "first") -> DataFrame:
+        """Side-by-side summary; ``collapse`` 'first' keeps the first ALP/CAPILLARY group
+        of each key, 'sum' totals every group (money-conserving)."""
+        if collapse == "sum":
+            return self.summary_summed()
+        if collapse != "first":
+            raise ValueError("collapse must be 'first' or 'sum'")
         r = self.rollups
         keys = ["statement_date", "REFERENCE", "MATCHING_STATUS"]
         heavy = [tuple(row[k] for k in keys) for row in self._facts if row["kind"] == "hot_summary"]

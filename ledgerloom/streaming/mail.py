@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.ingest import LONG_COLUMNS, header_union, with_file_order
 from ledgerloom.operators.mail import accepted_attachments, decode_attachments, explode_parts, message_headers
-from ledgerloom.session import new_run_path
+from ledgerloom.session import checked_broadcast, new_run_path
 from ledgerloom.sinks.publish import append_manifest, new_run_id, read_manifest
 
 CELLS_UNIT = "mail_cells"
@@ -78,7 +78,8 @@ def combined_rows(spark: SparkSession, root: str) -> DataFrame:
     keyed = cells.withColumn("__all", F.lit(1))
     names = header_union(with_file_order(keyed), ["__all"]).select("source_name", F.col("column_name").alias("__n"))
     data = cells.filter(F.col("row_no") > 0)
-    renamed = data.join(F.broadcast(names), data["column_name"] == names["source_name"], "left")
+    names = checked_broadcast(names)
+    renamed = data.join(names, data["column_name"] == names["source_name"], "left")
     return renamed.select("seq", "part_no", "member", "row_no",
                           F.coalesce(F.col("__n"), data["column_name"]).alias("column_name"), "value")
 

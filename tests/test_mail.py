@@ -211,3 +211,23 @@ def test_date_header_and_part_count(spark, folder):
     assert row["date_header"] == "Thu, 1 Feb 2024 10:00:00 +0530" and row["n_parts"] == 3
     parts = mail_jobs.mime_parts(spark, folder).orderBy("part_no").collect()
     assert [p["part_no"] for p in parts] == [0, 1, 2] and parts[0]["n_bytes"] is None
+
+
+def test_combined_csv_keeps_spaces_and_writes_nulls_empty(spark, folder):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerloom.sinks.publish import read_manifest
+
+    data = csv_bytes(["name", "amount"], [["  padded  ", "NA"], ["plain", "5"]])
+    write_mail_table(spark, folder, [(60, "INBOX", message(f"{RECON} 1", [("p.csv", data, "attachment")]))])
+    root = os.path.join(folder, "out")
+    mail_jobs.run_ingestion(spark, mail_jobs._messages(spark, folder), "INBOX", RECON, root)
+    path = read_manifest(spark, root).filter(F.col("unit") == "combined_csv").collect()[0]["path"]
+    lines = []
+    for part in sorted(glob.glob(os.path.join(path.replace("file:", ""), "part-*.csv"))):
+        lines.extend(open(part).read().splitlines())
+    assert lines[0] == "name,amount"
+    assert set(lines[1:]) - {"name,amount"} == {"  padded  ,", "plain,5"}

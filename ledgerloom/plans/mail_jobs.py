@@ -187,7 +187,7 @@ def run_ingestion(
     row, and - only when the search succeeded - the combined CSV (header line,
     nulls as empty fields, text never trimmed).
     """
-    ing = ingest(messages, _searches(spark, [(mailbox, search_text)]))
+    ing = ingest(messages, _searches(spark, [(mailbox, search_text)]), n_searches=1)
     run_id = new_run_id()
     base = f"{root}/runs/{run_id}"
     entries = []
@@ -230,7 +230,7 @@ def ingest_all_matches(spark: SparkSession, folder: str, search_text: str = DEFA
 def header_union(spark: SparkSession, folder: str, search_text: str = DEFAULT_ALL_SEARCH,
                  mailbox: str = DEFAULT_MAILBOX) -> DataFrame:
     """Columns of the combined statement table in first-seen order."""
-    ing = ingest(_messages(spark, folder), _searches(spark, [(mailbox, search_text)]))
+    ing = ingest(_messages(spark, folder), _searches(spark, [(mailbox, search_text)]), n_searches=1)
     return ing.header().select("column_pos", "column_name")
 
 
@@ -250,7 +250,7 @@ def ingest_many_searches(spark: SparkSession, folder: str, pairs: list[tuple[str
     """Run many (mailbox, search text) searches as one job; rows tagged with their search."""
     messages = _messages(spark, folder)
     searches = _searches(spark, pairs) if pairs else default_searches(spark, messages)
-    ing = ingest(messages, searches)
+    ing = ingest(messages, searches, n_searches=len(pairs) if pairs else None)
     return ing.rows().select(*PAIR, *LONG_COLUMNS)
 
 
@@ -258,4 +258,4 @@ def ingest_status_report(spark: SparkSession, folder: str, pairs: list[tuple[str
     """Outcome of each search: success, no mail, no tabular data or bad archive."""
     messages = _messages(spark, folder)
     searches = _searches(spark, pairs) if pairs else default_searches(spark, messages)
-    return ingest(messages, searches).status()
+    return ingest(messages, searches, n_searches=len(pairs) if pairs else None).status()

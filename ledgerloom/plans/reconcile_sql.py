@@ -408,3 +408,28 @@ s AS (SELECT date_text, ts_value,
 SELECT date_text, serial,
        TIMESTAMP '1899-12-30 00:00:00' + to_milliseconds(CAST(round(serial * 86400000) AS BIGINT)) AS ts
 FROM s"""
+
+TXN_DETAIL_REPORT = f"""WITH {_LABELLED}
+SELECT coalesce(p_xblnr, '') AS REFERENCE, DOC_NO, p_transactionid AS P_TRANSACTIONID,
+       coalesce(date_str, '') AS "DATE", amount_value AS DC_AMOUNT, "3_WAY_REMARKS", ACTION,
+       CASE WHEN CAPILLARY_LEVEL_1_STATUS = 'MATCHED' THEN 'P_TRANSACTIONID Matched with CAPILLARY_TRANSACTION_REPORT'
+            WHEN CAPILLARY_LEVEL_1_STATUS = 'UNMATCHED' THEN 'P_TRANSACTIONID Not Matched with CAPILLARY_TRANSACTION_REPORT'
+            ELSE '' END AS "2_WAY_REMARKS",
+       coalesce(CARRY_FORWARD, '') AS CARRY_FORWARD, coalesce(MATCHING_STATUS, '') AS MATCHING_STATUS,
+       FILENAME, POST_DATE, DOC_TYPE, PK_TYPE, Code AS CODE, PK_STATUS, StatusCode AS STATUSCODE, PK_MODE,
+       PaymentCode AS PAYMENTCODE, coalesce(source_name, '') AS SOURCE, FEED_FILE_NAME, CAPILLARY_LEVEL_1_STATUS,
+       NARRATION, statement_date AS STATEMENT_DATE
+FROM alp_l WHERE statement_date NOT IN (SELECT statement_date FROM failed)
+ORDER BY MATCHING_STATUS, REFERENCE"""
+
+LOYALTY_DETAIL_REPORT = f"""WITH {_LABELLED}
+SELECT coalesce(p_xblnr, '') AS REFERENCE, DOC_NO, CAST(NULL AS VARCHAR) AS BILL_NUMBER,
+       coalesce(date_str, '') AS "DATE", amount_value AS DC_AMOUNT, "3_WAY_REMARKS", ACTION,
+       CASE WHEN ALP_LEVEL_1_STATUS = 'MATCHED' THEN 'P_TRANSACTIONID Matched with ALP_TRANSACTION_DETAILS'
+            WHEN ALP_LEVEL_1_STATUS = 'UNMATCHED' THEN 'P_TRANSACTIONID Not Matched with ALP_TRANSACTION_DETAILS'
+            ELSE '' END AS "2_WAY_REMARKS",
+       coalesce(CARRY_FORWARD, '') AS CARRY_FORWARD, coalesce(MATCHING_STATUS, '') AS MATCHING_STATUS,
+       FILENAME, POST_DATE, DOC_TYPE, BILL_NUMBER AS P_TRANSACTIONID, coalesce(source_name, '') AS SOURCE,
+       FEED_FILE_NAME, ALP_LEVEL_1_STATUS, STORE_CODE, MEMBER_ID, POINTS, statement_date AS STATEMENT_DATE
+FROM cap_l WHERE statement_date NOT IN (SELECT statement_date FROM failed)
+ORDER BY MATCHING_STATUS, REFERENCE"""

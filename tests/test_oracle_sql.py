@@ -38,6 +38,8 @@ CASES = {
     "reconciliation_summary_summed": (reconcile_jobs.summary_summed, reconcile_sql.RECONCILIATION_SUMMARY_SUMMED),
     "summary_conservation_gap": (reconcile_jobs.conservation_gap, reconcile_sql.SUMMARY_CONSERVATION_GAP),
     "ledger_detail_report": (reconcile_jobs.ledger_detail, reconcile_sql.LEDGER_DETAIL_REPORT),
+    "txn_detail_report": (reconcile_jobs.transaction_detail, reconcile_sql.TXN_DETAIL_REPORT),
+    "loyalty_detail_report": (reconcile_jobs.loyalty_detail, reconcile_sql.LOYALTY_DETAIL_REPORT),
     "excel_serial_to_timestamp": (reconcile_jobs.serial_round_trip, reconcile_sql.EXCEL_SERIAL_TO_TIMESTAMP),
     "audit_table_scan": (audit_jobs.table_scan, audit_sql.AUDIT_TABLE_SCAN),
     "audit_sample_with_count": (audit_jobs.sample_with_count, audit_sql.AUDIT_SAMPLE_WITH_COUNT),
@@ -53,6 +55,8 @@ CASES = {
 ORDERED = {
     "reconciliation_summary": ["MATCHING_STATUS", "REFERENCE"],
     "ledger_detail_report": ["MATCHING_STATUS", "REFERENCE"],
+    "txn_detail_report": ["MATCHING_STATUS", "REFERENCE"],
+    "loyalty_detail_report": ["MATCHING_STATUS", "REFERENCE"],
 }
 
 

@@ -231,3 +231,21 @@ def test_combined_csv_keeps_spaces_and_writes_nulls_empty(spark, folder):
         lines.extend(open(part).read().splitlines())
     assert lines[0] == "name,amount"
     assert set(lines[1:]) - {"name,amount"} == {"  padded  ,", "plain,5"}
+
+
+def test_many_searches_isolate_a_failed_search(spark, folder):
+    bad = zip_bytes([("t.csv", csv_bytes(["x"], [[str(i)] for i in range(500)]))])
+    msgs = [
+        (70, "INBOX", message(f"{RECON} 1", [("bad.zip", bad[: len(bad) - 40], "attachment")])),
+        (71, "INBOX", message(f"{DAILY} 1", [("d.csv", _csv("d"), "attachment")])),
+        (72, "INBOX/Settlements", message(f"{DAILY} 2", [("e.csv", _csv("e"), "attachment")])),
+    ]
+    write_mail_table(spark, folder, msgs)
+    pairs = [("INBOX", RECON), ("INBOX", DAILY), ("INBOX/Settlements", DAILY), ("INBOX/Settlements", RECON)]
+    rows = mail_jobs.ingest_many_searches(spark, folder, pairs).collect()
+    assert {(r["mailbox"], r["search_text"], r["seq"]) for r in rows} == {("INBOX", DAILY, 71),
+                                                                         ("INBOX/Settlements", DAILY, 72)}
+    status = {(r["mailbox"], r["search_text"]): r["code"]
+              for r in mail_jobs.ingest_status_report(spark, folder, pairs).collect()}
+    assert status == {("INBOX", RECON): "bad_archive", ("INBOX", DAILY): "success",
+                      ("INBOX/Settlements", DAILY): "success", ("INBOX/Settlements", RECON): "no_mail"}

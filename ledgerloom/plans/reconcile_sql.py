@@ -433,3 +433,26 @@ SELECT coalesce(p_xblnr, '') AS REFERENCE, DOC_NO, CAST(NULL AS VARCHAR) AS BILL
        FEED_FILE_NAME, ALP_LEVEL_1_STATUS, STORE_CODE, MEMBER_ID, POINTS, statement_date AS STATEMENT_DATE
 FROM cap_l WHERE statement_date NOT IN (SELECT statement_date FROM failed)
 ORDER BY MATCHING_STATUS, REFERENCE"""
+
+_PUBLISHED_COUNTS = f"""{_SUMMARY},
+active AS (
+  SELECT statement_date FROM ledger_feed UNION SELECT statement_date FROM txn_feed
+  UNION SELECT statement_date FROM loyalty_feed
+  EXCEPT SELECT statement_date FROM failed),
+report_names AS (SELECT * FROM (VALUES ('Summary'), ('SAP_GL'), ('ALP_TRANSACTION_DETAILS'),
+                                       ('CAPILLARY_TRANSACTION_REPORT')) v(report)),
+counts AS (
+  SELECT STATEMENT_DATE AS d, 'Summary' AS report, count(*) AS n FROM summary GROUP BY 1
+  UNION ALL SELECT statement_date, 'SAP_GL', count(*) FROM ledger_feed GROUP BY 1
+  UNION ALL SELECT statement_date, 'ALP_TRANSACTION_DETAILS', count(*) FROM txn_feed GROUP BY 1
+  UNION ALL SELECT statement_date, 'CAPILLARY_TRANSACTION_REPORT', count(*) FROM loyalty_feed GROUP BY 1),
+published AS (
+  SELECT a.statement_date, r.report, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+  FROM active a JOIN report_names r ON TRUE
+  LEFT JOIN counts c ON c.d = a.statement_date AND c.report = r.report)"""
+
+RECONCILE_INCREMENTAL = f"""WITH {_PUBLISHED_COUNTS}
+SELECT statement_date, report, n_rows FROM published"""
+
+PUBLISH_REPORTS = f"""WITH {_PUBLISHED_COUNTS}
+SELECT statement_date, strftime(statement_date, '%d%m%Y') AS folder, report, n_rows FROM published"""

@@ -73,3 +73,19 @@ def test_matches_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     job, sql = CASES[name]
     assert_same(job(spark, odd), odd, sql, ORDERED.get(name))
+
+
+@pytest.mark.parametrize("name", ["publish_reports", "reconcile_incremental", "reconcile_statement_dates"])
+def test_publishing_matches_sql(spark, sf0001, scratch, name):
+    """Published dates, reports and row counts; run on the smallest tables (one folder per date)."""
+    import os
+
+    from ledgerloom.plans import publish_jobs
+
+    jobs = {
+        "publish_reports": (publish_jobs.publish_reports_job, reconcile_sql.PUBLISH_REPORTS),
+        "reconcile_incremental": (publish_jobs.reconcile_incremental, reconcile_sql.RECONCILE_INCREMENTAL),
+        "reconcile_statement_dates": (publish_jobs.reconcile_statement_dates, reconcile_sql.RECONCILIATION_SUMMARY),
+    }
+    job, sql = jobs[name]
+    assert_same(job(spark, sf0001, root=os.path.join(scratch, name)), sf0001, sql)

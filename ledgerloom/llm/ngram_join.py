@@ -31,18 +31,20 @@ WORDS = 5
 SIMILAR = 75
 #: The most frequent n-grams that come last in the order. More or fewer change the speed, not the result.
 FREQUENT = 1 << 16
+#: A prefix is longer than it must be by this part (one in 20) of the set, and must share as many n-grams more.
+SPARE = 20
 FRAGMENTS = 4
 BLOCK = 64
 
 
 def frequent_ngrams(texts: DataFrame) -> np.ndarray:
-    """Hashes of n-grams found in many documents of some part of the table, the most frequent ones, sorted."""
+    """Hashes of the most frequent n-grams among those that some part of the table repeats, sorted."""
 
     def count(batches):
         for batch in batches:
             for _, data, offsets in runs(batch.column(0)):
                 grams, n = np.unique(shingle_sets(data, offsets, WORDS)[0], return_counts=True)
-                often = n >= 3 + len(offsets) // 100
+                often = n >= 3
                 yield pa.record_batch([pa.array(grams[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
 
     top = (texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -63,7 +65,7 @@ def sets_with_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 late = (frequent[np.minimum(near, len(frequent) - 1)] == grams) if len(frequent) else np.zeros(len(grams), bool)
                 order = np.argsort(owner * U(2) + late, kind="stable")
                 place = np.arange(len(grams)) - at[:-1][owner]
-                needed = size - (SIMILAR * size + 99) // 100 + 1
+                needed = size - (SIMILAR * size + 99) // 100 + 1 + size // SPARE
                 chosen = place < needed[owner]
                 sums = np.r_[U(0), np.cumsum(mix(grams + U(1)))]
                 ids = mix(sums[at[1:]] - sums[at[:-1]] + size.astype(U)).view(np.int64)
@@ -77,10 +79,18 @@ def sets_with_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def block_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks of sets (set_id, block), and the pairs of blocks (a, b) in which some sets share a prefix n-gram."""
-    prefixes = sets.select("set_id", F.explode("prefix").alias("gram"))
-    shared = (prefixes.groupBy("gram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low < high").select("gram", "n"))
-    shared = checkpoint(prefixes.join(shared, "gram").distinct())
+    least = (F.floor(F.col("n_shingles") / SPARE) + 1).alias("least")
+    prefixes = sets.select("set_id", least, F.explode("prefix").alias("gram"))
+    shared = prefixes
+    # A similar partner shares at least ``least`` n-grams of the prefix. Sets without so many shared ones go,
+    # and then those that shared them only with sets gone.
+    for _ in range(2):
+        met = (shared.groupBy("gram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+               .where("low < high").select("gram", "n"))
+        shared = checkpoint(shared.select("set_id", "least", "gram").join(met, "gram").distinct())
+        enough = shared.groupBy("set_id").agg(F.count("*").alias("found"), F.first("least").alias("l")).where("found >= l")
+        shared = shared.join(enough.select("set_id"), "set_id", "left_semi")
+    shared = checkpoint(shared)
     # The most widely shared n-gram of its prefix tells a set's family.
     family = checkpoint(shared.groupBy("set_id").agg(F.max(F.struct("n", "gram")).alias("top"))
                         .select("set_id", F.col("top.gram").alias("family")))

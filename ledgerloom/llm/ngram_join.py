@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.components import components
 from ledgerloom.llm.fingerprints import U, lists, mix, runs, shingle_sets
 from ledgerloom.llm.tables import table
-from ledgerloom.session import checkpoint, ship_package
+from ledgerloom.session import checked_broadcast, checkpoint, ship_package
 
 WORDS = 5
 #: Similarity from which documents are linked, in percent.
@@ -34,7 +34,7 @@ FREQUENT = 1 << 16
 #: A prefix is longer than it must be by this part (one in 20) of the set, and must share as many n-grams more.
 SPARE = 20
 FRAGMENTS = 4
-BLOCK = 64
+BLOCK = 256
 
 
 def frequent_ngrams(texts: DataFrame) -> np.ndarray:
@@ -79,18 +79,18 @@ def sets_with_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def block_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks of sets (set_id, block), and the pairs of blocks (a, b) in which some sets share a prefix n-gram."""
-    least = (F.floor(F.col("n_shingles") / SPARE) + 1).alias("least")
-    prefixes = sets.select("set_id", least, F.explode("prefix").alias("gram"))
-    shared = prefixes
+    prefixes = sets.select("set_id", F.explode("prefix").alias("gram"))
+    met = prefixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = checkpoint(prefixes.join(met, "gram").distinct())
+    least = sets.groupBy("set_id").agg((F.floor(F.first("n_shingles") / SPARE) + 1).alias("least"))
     # A similar partner shares at least ``least`` n-grams of the prefix. Sets without so many shared ones go,
     # and then those that shared them only with sets gone.
     for _ in range(2):
-        met = (shared.groupBy("gram").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-               .where("low < high").select("gram", "n"))
-        shared = checkpoint(shared.select("set_id", "least", "gram").join(met, "gram").distinct())
-        enough = shared.groupBy("set_id").agg(F.count("*").alias("found"), F.first("least").alias("l")).where("found >= l")
-        shared = shared.join(enough.select("set_id"), "set_id", "left_semi")
-    shared = checkpoint(shared)
+        met = shared.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+        again = shared.select("set_id", "gram").join(met, "gram")
+        enough = (again.groupBy("set_id").agg(F.count("*").alias("found")).join(least, "set_id")
+                  .where("found >= least").select("set_id"))
+        shared = checkpoint(again.join(enough, "set_id", "left_semi"))
     # The most widely shared n-gram of its prefix tells a set's family.
     family = checkpoint(shared.groupBy("set_id").agg(F.max(F.struct("n", "gram")).alias("top"))
                         .select("set_id", F.col("top.gram").alias("family")))
@@ -188,14 +188,15 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     chosen = (sets.join(blocks, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id").where("doc_id is not null").distinct())
     unnamed = docs.where("doc_id is null").select("text")
-    texts = docs.join(chosen, "doc_id", "left_semi").select("text").union(unnamed)
+    # The ids are broadcast only while they are few; beyond that the texts are shuffled.
+    texts = docs.join(checked_broadcast(checkpoint(chosen), 500_000), "doc_id", "left_semi").select("text").union(unnamed)
     fragments = texts.mapInArrow(cut, "set_id long, fragment int, grams array<long>").join(blocks, "set_id")
     fragments = checkpoint(fragments.dropDuplicates(["set_id", "fragment"]))
     both = pairs.withColumn("pair", F.xxhash64("a", "b"))
     sides = checkpoint(both.select("pair", F.explode(F.array_distinct(F.array("a", "b"))).alias("block")))
     members = blocks.groupBy("block").agg(F.count("*").alias("n"))
     rows = sides.join(members, "block").agg(F.sum("n")).first()[0] or 0
-    bins = math.ceil(rows / (4 * BLOCK)) + 1
+    bins = math.ceil(rows / (2 * BLOCK)) + 1
     compared = sides.join(fragments, "block").select(
         F.pmod(F.xxhash64("pair"), F.lit(bins)).alias("bin"), "pair", "fragment", "set_id", "grams")
     parts = compared.groupBy("bin", "fragment").applyInArrow(

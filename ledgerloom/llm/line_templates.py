@@ -24,21 +24,21 @@ LEADING = 3
 ADDED = ("n_lines", "n_dropped", "kept_text")
 
 
-def words_of(line: Column) -> Column:
-    """Words of a line; those with a digit read as a variable."""
-    return F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w))
+def masked(line: Column) -> Column:
+    """A line whose words with digits read as a variable."""
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ \t-\r0-9]*[0-9][^ \t-\r]*", "<*>")).otherwise(line)
 
 
 def recurring_lines(lines: DataFrame, agree: float, long_line: int, few: int, many: int) -> DataFrame:
     """(row, number) of the lines to drop, from ``lines`` (row, doc_id, number, line)."""
-    parsed = lines.withColumn("words", words_of(F.col("line"))).where(F.size("words") > 0).select(
-        "row", "doc_id", "number", F.xxhash64("words").alias("exact"),
-        F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), "words")
-    slim = parsed.drop("words")
-    shared = slim.groupBy("leaf").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b").select("leaf")
-    found = checkpoint(parsed.join(shared, "leaf"))
-    distinct = found.groupBy("leaf", "exact").agg(F.count("*").alias("n"), F.first("words").alias("words"))
-    distinct = checkpoint(distinct)
+    line = F.trim(masked(F.col("line")))
+    length = F.regexp_count("line", F.lit(WORD))
+    parsed = lines.withColumn("line", line).select(
+        "row", "doc_id", "number", F.when(length > 0, F.xxhash64(length, F.substring_index("line", " ", LEADING))).alias("leaf"), "line")
+    shared = parsed.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1 and leaf is not null").select("leaf")
+    found = checkpoint(parsed.join(shared, "leaf").withColumn("exact", F.xxhash64("line")))
+    distinct = found.groupBy("leaf", "exact").agg(F.count("*").alias("n"), F.first("line").alias("line"))
+    distinct = checkpoint(distinct.select("leaf", "exact", "n", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("words")))
     at = distinct.select("leaf", "exact", "n", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
     counted = at.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
     common = counted.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"))

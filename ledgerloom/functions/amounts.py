@@ -15,7 +15,7 @@ from ledgerloom.functions.text import _col, is_blank
 
 # Optional sign, digits with an optional point and fraction (or a bare fraction),
 # optional exponent.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def amount_malformed(c: Column | str) -> Column:

@@ -160,8 +160,8 @@ def _decode_one(seq: int, part_no: int, ext: str, skip_rows: int, payload: bytes
             decoded = [(no, name) + csv_table(data) for no, name, data in zip_csv_members(payload)]
             for member_no, name, h, rows in decoded:
                 yield from _file_cells(seq, part_no, name, member_no, "zip_csv", h, rows)
-    except UnreadableFile as e:
-        yield (seq, part_no, None, None, ext, 0, None, None, None, str(e))
+    except Exception as e:  # whatever is wrong inside one file stays with that file, as its error
+        yield (seq, part_no, None, None, ext, 0, None, None, None, f"{type(e).__name__}: {e}")
 
 
 def decode_attachments(files: DataFrame, tags: tuple[str, ...] = ()) -> DataFrame:

@@ -1,50 +1,22 @@
 """Row numbers within groups that may be arbitrarily large.
 
 ``row_number() OVER (PARTITION BY g ORDER BY k)`` sends each group to one
-task. When one group can hold a large share of all rows, the numbering is
-done instead in three distributed steps:
-
-1. range-partition and sort on (g, k), so a large group spans several
-   partitions, and checkpoint to pin partition ids;
-2. number rows inside each partition (rows of a group are contiguous there);
-3. add, per (partition, group), the count of the group's rows in all earlier
-   partitions - a window over at most one row per partition and group.
+task. When one group can hold a large share of all rows, rows are range
+partitioned by (g, k) instead, so that a large group spans several partitions;
+they are numbered within each partition, and each group's rows in earlier
+partitions are added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerloom.session import checkpoint, ship_package
+from ledgerloom.session import checkpoint
 
 _PID = "__pid"
-_LOCAL = "__local_rank"
-
-
-def _local_ranks(group: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key = None
-        prev_rank = 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{_LOCAL: pd.Series([], dtype="int64")})
-                continue
-            key = pdf[group].astype(str).agg("\x1f".join, axis=1) if group else pd.Series([""] * len(pdf))
-            key = key.reset_index(drop=True)
-            starts = key.ne(key.shift())
-            starts.iloc[0] = key.iloc[0] != prev_key
-            runs = starts.cumsum()
-            local = runs.groupby(runs).cumcount() + 1
-            if key.iloc[0] == prev_key:
-                local[runs == runs.iloc[0]] += prev_rank
-            prev_key, prev_rank = key.iloc[-1], int(local.iloc[-1])
-            yield pdf.reset_index(drop=True).assign(**{_LOCAL: local.astype("int64").values})
-    return run
 
 
 def distributed_row_number(
@@ -56,14 +28,12 @@ def distributed_row_number(
     deterministic row numbering.
     """
     group = list(group)
-    ship_package(df.sparkSession)
     keys = [F.col(g) for g in group] + list(order)
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(_PID, F.spark_partition_id())
-    pinned = checkpoint(ranged)
-    schema = StructType(pinned.schema.fields + [StructField(_LOCAL, LongType(), False)])
-    local = pinned.mapInPandas(_local_ranks(group), schema)
-    counts = pinned.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias("__n"))
+    # Written out, so that a row keeps the number of its range partition.
+    pinned = checkpoint(df.repartitionByRange(*keys).withColumn(_PID, F.spark_partition_id()))
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, *group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    joined = local.join(offsets, [_PID, *group], "left")
-    return joined.withColumn(name, (F.col(_LOCAL) + F.col("__offset")).cast("int")).drop(_PID, _LOCAL, "__offset")
+    offsets = pinned.groupBy(_PID, *group).agg(F.count("*").alias("__n")).select(
+        _PID, *group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    own = F.row_number().over(Window.partitionBy(_PID, *group).orderBy(*order))
+    numbered = pinned.withColumn("__own", own).join(offsets, [_PID, *group])
+    return numbered.withColumn(name, (F.col("__own") + F.col("__offset")).cast("int")).drop(_PID, "__own", "__offset")

@@ -202,7 +202,7 @@ def run_ingestion(
         names = [(r["source_name"], r["column_name"]) for r in ing.header().orderBy("column_pos").collect()]
         table = wide_rows(ing, mailbox, search_text, names)
         (table.write.mode("errorifexists").option("header", True).option("nullValue", "")
-         .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+         .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(f"{base}/combined_csv"))
         entries.append(("combined_csv", None, None, None, run_id, f"{base}/combined_csv",
                         int(st["n_rows"]), len(names)))

@@ -64,8 +64,8 @@ def publish(spark: SparkSession, recon: Reconciliation, root: str) -> DataFrame:
 def record_label_counts(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
     """Remark and action frequencies per feed and date, read from the detail reports just written."""
     frames = {
-        name: spark.read.parquet(folders[REPORT_NAMES[name]]).select(
-            F.col("STATEMENT_DATE").alias("statement_date"), "3_WAY_REMARKS", "ACTION")
+        name: spark.read.schema("STATEMENT_DATE date, `3_WAY_REMARKS` string, ACTION string").parquet(folders[REPORT_NAMES[name]])
+        .withColumnRenamed("STATEMENT_DATE", "statement_date")
         for name in FEEDS
     }
     counts_path = f"{root}/label_counts/{new_run_id()}"
@@ -129,6 +129,7 @@ def reconcile_incremental(spark: SparkSession, folder: str, root: str | None = N
     """
     root = root or new_run_path(spark, "reconcile_incremental")
     full = reconciliation_for(spark, folder, materialize=True)
+    check_required(full.feeds)
     candidates = sorted(r[0] for r in full.active_dates().collect())
     done = set(published_dates(spark, root))
     pending = [d for d in candidates if d not in done]

@@ -19,6 +19,7 @@ from ledgerloom.operators.normalize import all_rejects, q, required_column_repor
 from ledgerloom.operators.presence import missing_from_peers, presence_matrix
 from ledgerloom.operators.rollup import order_summary
 from ledgerloom.plans.reconcile import Reconciliation
+from ledgerloom.sinks.reports import spread_order
 from ledgerloom.sources.tables import load_feeds, load_source_map, load_table
 
 
@@ -178,17 +179,20 @@ def conservation_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger detail report of every non-failed date, in published order."""
-    return reconciliation_for(spark, folder).detail(SAP).orderBy("MATCHING_STATUS", "REFERENCE")
+    report = reconciliation_for(spark, folder).detail(SAP)
+    return report.orderBy(*spread_order(report))
 
 
 def transaction_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction detail report of every non-failed date, in published order."""
-    return reconciliation_for(spark, folder).detail(ALP).orderBy("MATCHING_STATUS", "REFERENCE")
+    report = reconciliation_for(spark, folder).detail(ALP)
+    return report.orderBy(*spread_order(report))
 
 
 def loyalty_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The loyalty detail report of every non-failed date, in published order."""
-    return reconciliation_for(spark, folder).detail(CAPILLARY).orderBy("MATCHING_STATUS", "REFERENCE")
+    report = reconciliation_for(spark, folder).detail(CAPILLARY)
+    return report.orderBy(*spread_order(report))
 
 
 # ---------------------------------------------------------------- approximate dashboards

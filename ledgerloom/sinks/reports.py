@@ -10,10 +10,10 @@ after all four writes finished.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import checkpoint
 from ledgerloom.sinks.publish import append_manifest_df, current_units, new_run_id
 
 FOLDER = "statement_folder"
@@ -24,9 +24,14 @@ def date_folder(c: str = "STATEMENT_DATE") -> F.Column:
     return F.date_format(F.col(c), "ddMMyyyy")
 
 
+def spread_order(df: DataFrame, *first: str) -> list[F.Column]:
+    """Published order with every other column as tie-breaker, so that one reference's rows can span many tasks."""
+    lead = [*first, "MATCHING_STATUS", "REFERENCE"]
+    return [F.col(f"`{c}`") for c in [*lead, *(c for c in df.columns if c not in lead)]]
+
+
 def _sorted_by_date(df: DataFrame) -> DataFrame:
-    keys = [F.col(FOLDER), F.col("MATCHING_STATUS"), F.col("REFERENCE")]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*spread_order(df, FOLDER)).sortWithinPartitions(*spread_order(df, FOLDER))
 
 
 def publish_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame], fmt: str = "parquet",
@@ -44,18 +49,19 @@ def publish_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame
     written = []
     for name, df in reports.items():
         path = f"{base}/{name}"
-        # Range partitioning samples its input before the write; persisting
+        # Range partitioning samples its input before the write; writing it out
         # first keeps the report from being computed twice.
-        staged = df.withColumn(FOLDER, date_folder()).persist(StorageLevel.MEMORY_AND_DISK)
+        staged = checkpoint(df.withColumn(FOLDER, date_folder()))
         writer = _sorted_by_date(staged).write.partitionBy(FOLDER).mode("errorifexists")
         if fmt == "csv":
             writer.option("header", True).option("ignoreLeadingWhiteSpace", False) \
                 .option("ignoreTrailingWhiteSpace", False).csv(path)
         else:
             writer.parquet(path)
-        staged.unpersist()
         # Counts and dates come from the written files, which also proves them readable.
-        back = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+        # A report without rows has no files from which a schema could be read.
+        back = spark.read.schema(df.schema)
+        back = back.option("header", True).csv(path) if fmt == "csv" else back.parquet(path)
         # The folder is re-derived from the date: partition discovery would read
         # '01022024' back as a number.
         counts = back.groupBy(F.col("STATEMENT_DATE").cast("date").alias("statement_date")).agg(

@@ -21,8 +21,17 @@ import xml.etree.ElementTree as ET
 from ledgerloom.config import CSV_NULL_TOKENS
 
 
+# A cell may be as long as its file.
+csv.field_size_limit(2**31 - 1)
+_END = "__end_of_file__"
+
+
 class UnreadableFile(Exception):
-    """A file or archive member that cannot be decoded in full."""
+    """A file or archive member that cannot be decoded in full; ``outcome`` names the reason in one word."""
+
+    def __init__(self, message: str, outcome: str = "unreadable"):
+        super().__init__(message)
+        self.outcome = outcome
 
 
 def rename_header(names: list[str]) -> list[str]:
@@ -46,16 +55,23 @@ def rename_header(names: list[str]) -> list[str]:
     return out
 
 
-def csv_table(data: bytes) -> tuple[list[str], list[list[str | None]]]:
+def csv_table(data: bytes, closed_quotes: bool = False) -> tuple[list[str], list[list[str | None]]]:
     """Header and rows of a UTF-8 CSV file, RFC 4180 quoting, blank lines skipped.
 
     Cells equal to a missing-value token read as null, as do cells of a short
-    row. A row longer than the header makes the file unreadable.
+    row. A row longer than the header makes the file unreadable, and so does,
+    with ``closed_quotes``, a quoted cell that never ends.
     """
     try:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError as e:
-        raise UnreadableFile(f"not UTF-8: {e}") from None
+        raise UnreadableFile(f"not UTF-8: {e}", "encoding") from None
+    if closed_quotes:
+        last = None
+        for last in csv.reader(io.StringIO(f"{text}\n{_END}", newline="")):
+            pass
+        if last != [_END]:
+            raise UnreadableFile("a quoted cell never ends", "open_quote")
     reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     header = None
     rows: list[list[str | None]] = []
@@ -67,14 +83,14 @@ def csv_table(data: bytes) -> tuple[list[str], list[list[str | None]]]:
                 header = rename_header(rec)
                 continue
             if len(rec) > len(header):
-                raise UnreadableFile(f"row {len(rows) + 1} has {len(rec)} fields, header has {len(header)}")
+                raise UnreadableFile(f"row {len(rows) + 1} has {len(rec)} fields, header has {len(header)}", "long_row")
             cells = [None if v in CSV_NULL_TOKENS else v for v in rec]
             cells += [None] * (len(header) - len(cells))
             rows.append(cells)
     except csv.Error as e:
         raise UnreadableFile(f"csv: {e}") from None
     if header is None:
-        raise UnreadableFile("no header line")
+        raise UnreadableFile("no header line", "no_header")
     return header, rows
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.config import BANNER_MARKER
 from ledgerloom.operators.ingest import LONG_COLUMNS, header_union, with_file_order
 from ledgerloom.operators.mail import accepted_attachments, decode_attachments, explode_parts, message_headers
 from ledgerloom.session import checked_broadcast, new_run_path
@@ -27,7 +28,7 @@ QUARANTINE_UNIT = "mail_quarantine"
 def mail_stream(spark: SparkSession, landing: str, table: str = "mail_messages") -> DataFrame:
     schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(landing).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(landing))
+            .parquet(landing))
 
 
 def process_batch(spark: SparkSession, root: str, mailbox: str, search_text: str, batch: DataFrame,
@@ -39,7 +40,8 @@ def process_batch(spark: SparkSession, root: str, mailbox: str, search_text: str
     headers = message_headers(batch)
     wanted = headers.filter((F.col("mailbox") == mailbox) & (F.instr(F.col("subject"), F.lit(search_text)) > 0))
     messages = batch.join(wanted.select("seq"), "seq", "left_semi")
-    files = accepted_attachments(explode_parts(messages)).withColumn("skip_rows", F.lit(0).cast("int"))
+    files = accepted_attachments(explode_parts(messages)).withColumn(
+        "skip_rows", F.when((F.col("ext") == "xlsx") & F.lit(BANNER_MARKER in search_text), 1).otherwise(0).cast("int"))
     cells = decode_attachments(files.select("seq", "part_no", "ext", "skip_rows", "payload")).persist()
     try:
         bad = cells.filter((F.col("kind") == "zip") & F.col("error").isNotNull())

@@ -104,6 +104,24 @@ def block_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return blocks, pairs
 
 
+def comparisons(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """(pair, block): the blocks that each comparison brings together.
+
+    Blocks that hang together and hold few sets are compared all at once, so
+    that their sets are sent only once; others are compared pair by pair.
+    """
+    pairs = checkpoint(pairs)
+    together = components(pairs.where("a <> b"))
+    cluster = F.coalesce("component", "block").alias("cluster")
+    placed = members.join(together, members["block"] == together["id"], "left").select("block", "n", cluster)
+    small = placed.groupBy("cluster").agg(F.sum("n").alias("sets")).withColumn("small", F.col("sets") <= BLOCK)
+    placed = checkpoint(placed.join(small, "cluster").where("sets > 1"))
+    at_once = placed.where("small").select(F.col("cluster").alias("pair"), "block")
+    large = placed.where("not small").select(F.col("block").alias("a"))
+    by_pair = pairs.join(large, "a").select(F.xxhash64("a", "b").alias("pair"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    return checkpoint(at_once.union(by_pair))
+
+
 def overlap_parts(tables: pa.Table) -> pa.Table:
     """Counts common n-grams of one fragment for all pairs of sets that a comparison (``pair``) brings together."""
     pair, owner = tables["pair"].to_numpy(), tables["set_id"].to_numpy()
@@ -192,9 +210,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = docs.join(checked_broadcast(checkpoint(chosen), 500_000), "doc_id", "left_semi").select("text").union(unnamed)
     fragments = texts.mapInArrow(cut, "set_id long, fragment int, grams array<long>").join(blocks, "set_id")
     fragments = checkpoint(fragments.dropDuplicates(["set_id", "fragment"]))
-    both = pairs.withColumn("pair", F.xxhash64("a", "b"))
-    sides = checkpoint(both.select("pair", F.explode(F.array_distinct(F.array("a", "b"))).alias("block")))
-    members = blocks.groupBy("block").agg(F.count("*").alias("n"))
+    members = checkpoint(blocks.groupBy("block").agg(F.count("*").alias("n")))
+    sides = comparisons(pairs, members)
     rows = sides.join(members, "block").agg(F.sum("n")).first()[0] or 0
     bins = math.ceil(rows / (2 * BLOCK)) + 1
     compared = sides.join(fragments, "block").select(

@@ -29,13 +29,21 @@ def masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ \t-\r0-9]*[0-9][^ \t-\r]*", "<*>")).otherwise(line)
 
 
+def n_words(line: Column) -> Column:
+    """Words of a trimmed line that has some: one more than its spaces, unless other white space or double spaces occur."""
+    unusual = F.lit(False)
+    for gap in ("  ", "\t", "\n", "\v", "\f", "\r"):
+        unusual = unusual | F.contains(line, F.lit(gap))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.when(unusual, F.regexp_count(line, F.lit(WORD))).otherwise(spaces + 1)
+
+
 def recurring_lines(lines: DataFrame, agree: float, long_line: int, few: int, many: int) -> DataFrame:
     """(row, number) of the lines to drop, from ``lines`` (row, doc_id, number, line)."""
-    line = F.trim(masked(F.col("line")))
-    length = F.regexp_count("line", F.lit(WORD))
-    parsed = lines.withColumn("line", line).select(
-        "row", "doc_id", "number", F.when(length > 0, F.xxhash64(length, F.substring_index("line", " ", LEADING))).alias("leaf"), "line")
-    shared = parsed.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1 and leaf is not null").select("leaf")
+    # Wordless lines go first, so that the leaf is never null and no null check parses a line a second time.
+    worded = lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("line", F.trim(masked(F.col("line"))))
+    parsed = worded.select("row", "doc_id", "number", F.xxhash64(n_words(F.col("line")), F.substring_index("line", " ", LEADING)).alias("leaf"), "line")
+    shared = parsed.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf")
     found = checkpoint(parsed.join(shared, "leaf").withColumn("exact", F.xxhash64("line")))
     distinct = found.groupBy("leaf", "exact").agg(F.count("*").alias("n"), F.first("line").alias("line"))
     distinct = checkpoint(distinct.select("leaf", "exact", "n", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("words")))

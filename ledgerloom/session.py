@@ -8,10 +8,10 @@ sets one only when the session has none (local runs and tests).
 
 from __future__ import annotations
 
-
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ DEFAULT_MAX_HOT_KEYS = 1_000
 # Largest lookup table broadcast after counting it.
 BROADCAST_ROWS_CONF = "spark.ledgerloom.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
+# Spark's own setting: delete an execution's shuffle files as soon as it has ended.
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders of the tables that this process has written and not discarded.
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _conf_int(spark: SparkSession, key: str, default: int) -> int:
@@ -76,11 +81,30 @@ def checkpoint(df: DataFrame) -> DataFrame:
     but computes the plan once (an unpersisted ``DataFrame.checkpoint`` runs it
     twice) and gives the planner real file sizes for later join choices.
     Each call writes to a fresh folder, so concurrent jobs never collide.
+    The shuffle files behind the table are freed once it is complete.
     """
     spark = df.sparkSession
     path = work_path(spark, "materialized", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
+    table = spark.read.parquet(path)
+    _MADE[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`checkpoint` returned, once no later step reads them.
+
+    Only folders written by this process are deleted; any other DataFrame raises ``KeyError``.
+    """
+    for table in tables:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_MADE.pop(table))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:

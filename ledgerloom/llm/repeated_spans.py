@@ -16,7 +16,7 @@ its 200-byte strings are looked up one by one.
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.fingerprints import Hashed, U, mix, runs
 from ledgerloom.llm.tables import table
-from ledgerloom.session import checkpoint, ship_package
+from ledgerloom.session import checkpoint, discard, ship_package
 
 LENGTH, ANCHOR = 200, 100
-SUFFIX = "row long, anchor int, start int, n int, head long, stretch long"
+#: ``back``: bytes from the first of the ``n`` strings that an anchor stands for to the anchor.
+SUFFIX = "row long, anchor int, back int, n int, head long, stretch long"
+#: Single strings are counted in this many passes, so that only a part of them is being shuffled at a time.
+PASSES = 4
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -66,9 +69,9 @@ def suffixes(docs: DataFrame) -> DataFrame:
             rows = batch.column(0).to_numpy()
             for first, data, offsets in runs(batch.column(1)):
                 text, at, start, n, head, stretch = anchors(data, offsets)
-                yield pa.record_batch([pa.array(rows[first + text]), *(pa.array(x.astype(np.int32)) for x in (at, start, n)),
+                yield pa.record_batch([pa.array(rows[first + text]), *(pa.array(x.astype(np.int32)) for x in (at, at - start, n)),
                                        pa.array(head.view(np.int64)), pa.array(stretch.view(np.int64))],
-                                      ["row", "anchor", "start", "n", "head", "stretch"])
+                                      ["row", "anchor", "back", "n", "head", "stretch"])
 
     return docs.select("row", "text").mapInArrow(entries, SUFFIX)
 
@@ -80,30 +83,30 @@ class SuffixLevels:
         self.levels: list[tuple[int, DataFrame]] = []
         self.repeated: list[DataFrame] = []
 
-    @staticmethod
-    def write(entries: DataFrame) -> DataFrame:
-        return checkpoint(entries.repartitionByRange("head").sortWithinPartitions("head"))
-
     def add(self, docs: DataFrame) -> None:
         """Adds a batch; batches should be of about equal size."""
-        run, rank = self.write(suffixes(docs)), 0
-        self.repeated.append(run.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head"))
+        run, rank = checkpoint(suffixes(docs).sortWithinPartitions("head")), 0
+        self.repeated.append(checkpoint(run.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")))
         for _, level in self.levels:
-            self.repeated.append(run.select("head").join(level.select("head"), "head", "left_semi"))
+            self.repeated.append(checkpoint(run.select("head").join(level.select("head"), "head", "left_semi").distinct()))
         while self.levels and self.levels[-1][0] == rank:
-            run, rank = self.write(run.union(self.levels.pop()[1])), rank + 1
+            older = self.levels.pop()[1]
+            # Rows break ties, so that a head found all over the corpus spans several partitions.
+            merged = checkpoint(run.union(older).repartitionByRange("head", "row").sortWithinPartitions("head"))
+            discard(run, older)
+            run, rank = merged, rank + 1
         self.levels.append((rank, run))
 
     def matches(self) -> DataFrame:
         """Suffixes whose first bytes occur elsewhere too."""
-        heads = self.repeated[0]
-        for more in self.repeated[1:]:
-            heads = heads.union(more)
-        heads = checkpoint(heads.distinct())
-        found = [level.join(heads, "head", "left_semi") for _, level in self.levels]
-        for more in found[1:]:
-            found[0] = found[0].union(more)
-        return checkpoint(found[0])
+        heads = checkpoint(reduce(DataFrame.union, self.repeated).distinct())
+        found = checkpoint(reduce(DataFrame.union, [level.join(heads, "head", "left_semi") for _, level in self.levels]))
+        discard(heads)
+        return found
+
+    def close(self) -> None:
+        """Deletes the index."""
+        discard(*self.repeated, *(level for _, level in self.levels))
 
 
 def single_strings(docs: DataFrame) -> DataFrame:
@@ -175,19 +178,28 @@ def without_repeated_spans(docs: DataFrame, batches: int = 2) -> DataFrame:
     index = SuffixLevels()
     for batch in range(batches):
         index.add(docs.where(F.pmod("row", F.lit(batches)) == batch))
-    found = index.matches()
-    twice = found.groupBy("stretch").agg(F.count("*").alias("times"), F.min(F.struct("row", "anchor")).alias("first"))
-    found = checkpoint(found.join(twice, "stretch"))
+    alike = index.matches()
+    index.close()
+    twice = alike.groupBy("stretch").agg(F.count("*").alias("times"), F.min(F.struct("row", "anchor")).alias("first"))
+    found = checkpoint(alike.join(twice, "stretch"))
+    discard(alike)
     whole = found.where("times > 1")
     # Where a stretch is unique, its strings may still occur in others around the same head; one of each suffices.
     open_heads = found.where("times = 1").select("head").distinct()
     asked = (found.where((F.col("times") == 1) | (F.struct("row", "anchor") == F.col("first")))
              .join(open_heads, "head", "left_semi").groupBy("row").agg(F.collect_set("anchor").alias("wanted")))
     strings = checkpoint(single_strings(docs.join(asked, "row").dropDuplicates(["row"])))
-    again = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
-    single = strings.join(again, "string", "left_semi").select("row", "start", (F.col("start") + LENGTH).alias("end"))
-    spans = (whole.select("row", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end")).union(single)
-             .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    single = []
+    for turn in range(PASSES):
+        some = strings.where(F.pmod("string", F.lit(PASSES)) == turn)
+        again = some.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
+        single.append(checkpoint(some.join(again, "string", "left_semi").select("row", "start", (F.col("start") + LENGTH).alias("end"))))
+    discard(strings)
+    start = F.col("anchor") - F.col("back")
+    stretches = whole.select("row", start.alias("start"), (start + F.col("n") - 1 + LENGTH).alias("end"))
+    spans = checkpoint(reduce(DataFrame.union, single, stretches)
+                       .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    discard(found, *single)
     return remove(docs.join(spans, "row", "left"))
 
 

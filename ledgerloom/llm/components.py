@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint
+from ledgerloom.session import checkpoint, discard
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     in each round. A node with very many links is reduced before the shuffle.
     Nothing is gathered on the driver but the number of changes.
     """
-    both = checkpoint(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = checkpoint(links.where("a <> b").select(F.explode(ways).alias("way")).select("way.*").distinct())
     labels = checkpoint(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         near = (both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("component").alias("near")))
@@ -24,7 +25,10 @@ def components(links: DataFrame) -> DataFrame:
             "id", F.least("component", F.coalesce("near", "component")).alias("component"),
             F.col("component").alias("old")))
         if better.where("component <> old").isEmpty():
+            discard(both, better)
             return labels
         target = better.select(F.col("id").alias("t"), F.col("component").alias("further"))
-        labels = checkpoint(better.join(target, better["component"] == target["t"], "left")
-                            .select("id", F.least("component", F.coalesce("further", "component")).alias("component")))
+        further = checkpoint(better.join(target, better["component"] == target["t"], "left")
+                             .select("id", F.least("component", F.coalesce("further", "component")).alias("component")))
+        discard(labels, better)
+        labels = further

@@ -15,6 +15,7 @@ as pairs. Equal n-gram sets count as one throughout.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.components import components
 from ledgerloom.llm.fingerprints import U, lists, mix, runs, shingle_sets
 from ledgerloom.llm.tables import table
-from ledgerloom.session import checked_broadcast, checkpoint, ship_package
+from ledgerloom.session import checked_broadcast, checkpoint, discard, ship_package
 
 WORDS = 5
 #: Similarity from which documents are linked, in percent.
@@ -35,6 +36,8 @@ FREQUENT = 1 << 16
 SPARE = 20
 FRAGMENTS = 4
 BLOCK = 256
+#: Comparisons are made in this many passes, so that only a part of the n-grams sent to them is on disk at a time.
+PASSES = 6
 
 
 def frequent_ngrams(texts: DataFrame) -> np.ndarray:
@@ -77,11 +80,18 @@ def sets_with_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>")
 
 
-def block_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks of sets (set_id, block), and the pairs of blocks (a, b) in which some sets share a prefix n-gram."""
-    prefixes = sets.select("set_id", F.explode("prefix").alias("gram"))
+def shared_ngrams(described: DataFrame) -> DataFrame:
+    """(set_id, gram) for the prefix n-grams that more than one document has."""
+    prefixes = described.select("set_id", F.explode("prefix").alias("gram"))
     met = prefixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    shared = checkpoint(prefixes.join(met, "gram").distinct())
+    return checkpoint(prefixes.join(met, "gram").distinct())
+
+
+def block_pairs(sets: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks of sets (set_id, block), and the pairs of blocks (a, b) in which some sets share a prefix n-gram.
+
+    Uses up ``shared``.
+    """
     least = sets.groupBy("set_id").agg((F.floor(F.first("n_shingles") / SPARE) + 1).alias("least"))
     # A similar partner shares at least ``least`` n-grams of the prefix. Sets without so many shared ones go,
     # and then those that shared them only with sets gone.
@@ -90,7 +100,9 @@ def block_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         again = shared.select("set_id", "gram").join(met, "gram")
         enough = (again.groupBy("set_id").agg(F.count("*").alias("found")).join(least, "set_id")
                   .where("found >= least").select("set_id"))
-        shared = checkpoint(again.join(enough, "set_id", "left_semi"))
+        fewer = checkpoint(again.join(enough, "set_id", "left_semi"))
+        discard(shared)
+        shared = fewer
     # The most widely shared n-gram of its prefix tells a set's family.
     family = checkpoint(shared.groupBy("set_id").agg(F.max(F.struct("n", "gram")).alias("top"))
                         .select("set_id", F.col("top.gram").alias("family")))
@@ -99,8 +111,9 @@ def block_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         "set_id", F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("block")))
     met = (shared.join(blocks, "set_id").groupBy("gram").agg(F.sort_array(F.collect_set("block")).alias("met"))
            .select("met").distinct())
-    pairs = (met.select("met", F.explode("met").alias("a")).select("a", F.explode("met").alias("b"))
-             .where("a <= b").distinct())
+    pairs = checkpoint(met.select("met", F.explode("met").alias("a")).select("a", F.explode("met").alias("b"))
+                       .where("a <= b").distinct())
+    discard(shared, family)
     return blocks, pairs
 
 
@@ -110,7 +123,6 @@ def comparisons(pairs: DataFrame, members: DataFrame) -> DataFrame:
     Blocks that hang together and hold few sets are compared all at once, so
     that their sets are sent only once; others are compared pair by pair.
     """
-    pairs = checkpoint(pairs)
     together = components(pairs.where("a <> b"))
     cluster = F.coalesce("component", "block").alias("cluster")
     placed = members.join(together, members["block"] == together["id"], "left").select("block", "n", cluster)
@@ -185,9 +197,9 @@ def sum_parts(tables: pa.Table) -> pa.Table:
     return pa.table({"a": sets[label[moved]], "b": sets[moved]})
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between set ids that join all similar sets."""
-    blocks, pairs = block_pairs(sets)
+def similar_sets(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Links (a, b) between set ids that join all similar sets. Uses up ``shared``."""
+    blocks, pairs = block_pairs(sets, shared)
 
     def cut(batches):
         for batch in batches:
@@ -214,11 +226,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     sides = comparisons(pairs, members)
     rows = sides.join(members, "block").agg(F.sum("n")).first()[0] or 0
     bins = math.ceil(rows / (2 * BLOCK)) + 1
-    compared = sides.join(fragments, "block").select(
-        F.pmod(F.xxhash64("pair"), F.lit(bins)).alias("bin"), "pair", "fragment", "set_id", "grams")
-    parts = compared.groupBy("bin", "fragment").applyInArrow(
-        overlap_parts, "bin long, sets array<long>, sizes array<long>, cells array<long>, counts array<long>")
-    return parts.groupBy("bin").applyInArrow(sum_parts, "a long, b long")
+    placed = sides.withColumn("bin", F.pmod(F.xxhash64("pair"), F.lit(bins)))
+    found = []
+    for turn in range(PASSES):
+        compared = placed.where(F.col("bin") % PASSES == turn).join(fragments, "block").select(
+            "bin", "pair", "fragment", "set_id", "grams")
+        parts = compared.groupBy("bin", "fragment").applyInArrow(
+            overlap_parts, "bin long, sets array<long>, sizes array<long>, cells array<long>, counts array<long>")
+        found.append(checkpoint(parts.groupBy("bin").applyInArrow(sum_parts, "a long, b long")))
+    links = checkpoint(reduce(DataFrame.union, found))
+    discard(*found)
+    discard(blocks, pairs, fragments, members, sides)
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -234,8 +253,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = checkpoint(sets_with_prefixes(docs, frequent_ngrams(docs.select("text"))))
-    of_sets = components(similar_sets(docs, sets))
+    described = checkpoint(sets_with_prefixes(docs, frequent_ngrams(docs.select("text"))))
+    sets = checkpoint(described.drop("prefix"))
+    shared = shared_ngrams(described)
+    discard(described)
+    of_sets = components(similar_sets(docs, sets, shared))
     named = sets.join(of_sets, sets["set_id"] == of_sets["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group"))
     named = checkpoint(named)

@@ -1,11 +1,15 @@
 """Quality rules: divergence of a document from how its language is usually written.
 
 For each document two histograms are taken: of character classes, and of the
-language's commonest words. The references are the same histograms over all
-documents of the language. A document is rejected when the Jensen-Shannon
-distance to its reference is above a limit in either histogram. A histogram
-with few counts says little, so each comparison has a minimum length; below it
-the comparison passes.
+language's commonest words beside all its other words. The references are the
+same histograms over all documents of the language. A document is rejected when
+the Jensen-Shannon distance to its reference is above a limit in either
+histogram. A histogram with few counts says little, so both comparisons have a
+minimum length in words, below which they pass, and the limit for words is wider
+for shorter texts.
+
+A text without a language is read as the known language whose common words it
+has most of. A language without a word list is compared by character classes.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ COMMON_WORDS = {
 }
 #: Character classes counted beside letters and white space, which are the rest of the text.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "stop": r"[.,;:!?]", "symbol": r"[#*$%&|<>]", "other": r"[^\p{L}\p{N}\s.,;:!?#*$%&|<>]"}
+#: Languages that get a reference; there are fewer than 200 two-letter codes.
+MOST_LANGUAGES = 200
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ADDED = (*COUNTS, "base_failed", "class_distance", "word_distance", "kept")
@@ -87,49 +93,59 @@ def measure(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("n_symbols", F.col("__marks")[list(CLASSES).index("symbol")].cast("long"))
     docs = docs.withColumn("__classes", F.concat("__marks", F.array(letters, (F.length(text) - F.col("word_chars")).cast("double"))))
     lower = F.col("__lower")
+    found = [F.struct(F.size(F.filter(lower, lambda w: w.isin(*known))).alias("n"), F.lit(lang).alias("lang"))
+             for lang, known in COMMON_WORDS.items()]
     common = F.lit(None).cast("array<double>")
     for lang, known in COMMON_WORDS.items():
         counts = F.array(*[occurrences(lower, k) for k in known])
-        common = F.when(F.col("lang") == lang, counts).otherwise(common)
+        common = F.when(F.col("__lang") == lang, counts).otherwise(common)
     every = sorted({w for known in COMMON_WORDS.values() for w in known})
     docs = docs.withColumn("__lower", F.filter(F.transform("__words", lambda w: F.lower(w)), lambda w: w.isin(every)))
+    docs = docs.withColumn("__lang", F.when(F.col("lang").isNull(), F.array_max(F.array(*found))["lang"]).otherwise(F.col("lang")))
     docs = docs.withColumn("__common", common)
+    others = F.col("n_words") - F.aggregate("__common", F.lit(0.0), lambda a, b: a + b)
+    docs = docs.withColumn("__common", F.concat("__common", F.array(others)))
     for name, step in repeated_window_words("__words"):
         docs = docs.withColumn(name, step)
     return docs.drop("__words", "__lines", "__marks", "__lower", "__h1", "__h2", "__h4", "__h8", "__placed", "__tied", "__starts")
 
 
-def references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Mean histograms of each known language over all its documents: at most one row per known language."""
+def references(measured: DataFrame) -> dict[str | None, tuple[list[float], list[float]]]:
+    """Mean histograms of each language over all its documents, for the ``MOST_LANGUAGES`` with most documents.
+
+    Under None stands the mean over all of these, for texts whose language has no reference of its own.
+    """
     share = lambda a: F.transform(a, lambda x: x / F.greatest(F.aggregate(a, F.lit(0.0), lambda s, y: s + y), F.lit(1.0)))
-    known = measured.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= 20))
+    known = measured.where(F.col("n_words") >= 20)
     known = known.select("lang", share(F.col("__classes")).alias("c"), share(F.col("__common")).alias("w"))
     means = [F.array(*[F.avg(F.col(h)[i]) for i in range(n)]).alias(h)
-             for h, n in (("c", len(CLASSES) + 2), ("w", len(COMMON_WORDS["en"])))]
-    return {r["lang"]: (r["c"], r["w"]) for r in known.groupBy("lang").agg(*means).collect()}
+             for h, n in (("c", len(CLASSES) + 2), ("w", len(COMMON_WORDS["en"]) + 1))]
+    rows = known.groupBy("lang").agg(F.count("*").alias("n"), *means).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).collect()
+    total = lambda h: [sum(r["n"] * (x or 0) for r, x in zip(rows, column)) for column in zip(*(r[h] for r in rows))]
+    return {**{r["lang"]: (r["c"], r["w"]) for r in rows}, None: (total("c"), total("w"))}
 
 
-def judge(measured: DataFrame, class_limit: float = 0.3, word_limit: float = 0.6, min_words: int = 20,
-          min_compared: int = 50, min_common: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+def judge(measured: DataFrame, class_limit: float = 0.3, word_limit: float = 0.15, word_spread: float = 1.1,
+          min_words: int = 20, min_compared: int = 50, min_worded: int = 20, max_repeat_percent: int = 30) -> DataFrame:
     """Adds both distances, ``base_failed`` and ``kept`` to measured documents.
 
     A text of fewer than ``min_words`` words, or with over
     ``max_repeat_percent`` of its words in repeated 8-word windows, fails the
-    base rules. A language without reference, or null, is judged by the base
-    rules alone. ``measured`` is read twice: write it out before.
+    base rules. A text of n words may differ from its language's words by
+    ``word_limit + word_spread / sqrt(n)``, for chance weighs more in short
+    texts. ``measured`` is read twice: write it out before.
     """
     known = references(measured)
-    none = F.lit(None).cast("array<double>")
-    pick = lambda i: F.coalesce(*[F.when(F.col("lang") == k, F.array(*[F.lit(float(x or 0)) for x in v[i]])) for k, v in known.items()], none)
-    n_common = F.aggregate("__common", F.lit(0.0), lambda a, b: a + b)
+    mean = lambda k, i: F.array(*[F.lit(float(x or 0)) for x in known[k][i]]).cast("array<double>")
+    pick = lambda i: F.coalesce(*[F.when(F.col("__lang") == k, mean(k, i)) for k in known if k is not None], mean(None, i))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     far = lambda c, limit: F.coalesce(F.col(c) > limit, F.lit(False))
     return (measured.withColumns({
         "class_distance": F.when(F.col("n_words") >= min_compared, js_distance(F.col("__classes"), pick(0))),
-        "word_distance": F.when(n_common >= min_common, js_distance(F.col("__common"), pick(1))),
+        "word_distance": F.when(F.col("n_words") >= min_worded, js_distance(F.col("__common"), pick(1))),
         "base_failed": failed})
-        .withColumn("kept", ~F.col("base_failed") & ~far("class_distance", class_limit) & ~far("word_distance", word_limit))
-        .drop("__classes", "__common"))
+        .withColumn("kept", ~F.col("base_failed") & ~far("class_distance", class_limit) & ~far("word_distance", word_limit + word_spread / F.sqrt("n_words")))
+        .drop("__classes", "__common", "__lang"))
 
 
 def good_documents(docs: DataFrame) -> DataFrame:

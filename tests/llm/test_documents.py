@@ -93,6 +93,16 @@ def test_quality_counts(docs, rows):
         assert r["base_failed"] == (len(words) < 20 or 100 * len(inside) > 30 * len(words))
 
 
+def test_quality_words(spark):
+    # Invented texts: prose with common words, and long word lists without them, with and without a language.
+    rng = random.Random(5)
+    prose = lambda: " ".join(rng.choice(("the", "of", "and", "to", "in")) if i % 4 == 0 else sentence(rng, 1) for i in range(400))
+    rows = [(i, prose(), "en" if i % 5 else None) for i in range(40)]
+    rows += [(100 + i, sentence(rng, 400), "en" if i else None) for i in range(3)] + [(200 + i, sentence(rng, 400), "xx") for i in range(3)]
+    kept = {r["doc_id"] for r in quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert kept == {*range(40), 200, 201, 202}
+
+
 def test_shards(spark, docs, rows, scratch):
     sharding.write_shards(docs, f"{scratch}/shards", 5, bucket_bytes=2000)
     got = sharding.read_shards(spark, f"{scratch}/shards").collect()

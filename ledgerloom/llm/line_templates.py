@@ -2,11 +2,12 @@
 
 Lines are parsed like log messages, through a tree of fixed depth: first by
 number of words, then by the leading words. Words with digits count as
-variable from the start. Within a leaf, a position whose word differs from
-line to line is variable too, and lines that agree with the leaf's commonest
-words in most positions share its template; any other line is a template of
-its own. A template found in enough documents is boilerplate: it stays in the
-document with the smallest id and is dropped from all others.
+variable from the start. A leaf holds as many templates as its lines form: each
+line is known by those of its words after the leading ones that are commonest at
+their place in the leaf, as many as lines must agree in, and lines known by the
+same words share a template. A template found in enough documents is
+boilerplate: it stays in the document with the smallest id and is dropped from
+all others.
 
 Everything is counted per distinct line before lines meet in a leaf, and a
 leaf is only ever counted, not gathered.
@@ -47,16 +48,17 @@ def recurring_lines(lines: DataFrame, agree: float, long_line: int, few: int, ma
     found = checkpoint(parsed.join(shared, "leaf").withColumn("exact", F.xxhash64("line")))
     distinct = found.groupBy("leaf", "exact").agg(F.count("*").alias("n"), F.first("line").alias("line"))
     distinct = checkpoint(distinct.select("leaf", "exact", "n", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("words")))
-    at = distinct.select("leaf", "exact", "n", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
-    counted = at.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-    common = counted.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"))
-    # A leaf of few distinct lines is small here; its words come back as one short array per leaf.
-    model = common.groupBy("leaf").agg(F.transform(F.sort_array(F.collect_list(F.struct("place", F.col("top.word").alias("word")))),
-                                                   lambda x: x["word"]).alias("model"))
-    same = F.size(F.filter(F.zip_with("words", "model", lambda x, y: x == y), lambda x: x))
-    templates = distinct.join(model, "leaf").select(
+    at = distinct.select("leaf", "exact", "n", F.posexplode("words").alias("place", "word")).where(F.col("place") >= LEADING)
+    at = at.select("leaf", "exact", "n", "place", F.xxhash64("leaf", "place", "word").alias("key"))
+    # A word seen once at its place is in no other line.
+    counted = at.groupBy("key").agg(F.sum("n").alias("seen")).where("seen > 1")
+    known_by = at.join(counted, "key").groupBy("leaf", "exact").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("seen")).alias("rank"), "place", "key"))).alias("top"))
+    needed = F.ceil(F.round(agree * (F.size("words") - LEADING), 6)).cast("int")
+    top = F.transform(F.slice("top", 1, F.greatest(needed, F.lit(0))), lambda x: x["key"])
+    templates = distinct.join(known_by, ["leaf", "exact"], "left").select(
         "leaf", "exact", F.size("words").alias("length"),
-        F.when(same >= agree * F.size("words"), F.col("leaf")).otherwise(F.col("exact")).alias("template"))
+        F.when((needed > 0) & (F.size("top") >= needed), F.xxhash64(F.array_sort(top))).otherwise(F.col("exact")).alias("template"))
     placed = checkpoint(found.select("row", "doc_id", "number", "leaf", "exact").join(templates, ["leaf", "exact"]))
     # Documents are counted after each has been reduced to one row per template.
     once = placed.select("template", "length", "doc_id", "row").distinct()
@@ -68,7 +70,8 @@ def recurring_lines(lines: DataFrame, agree: float, long_line: int, few: int, ma
 def drop_recurring_lines(docs: DataFrame, agree: float = 0.8, long_line: int = 20, few: int = 2, many: int = 5) -> DataFrame:
     """``docs`` with ``n_lines``, ``n_dropped`` and ``kept_text``.
 
-    A template is boilerplate when at least ``few`` documents have it, for
+    Lines of a template agree in at least the share ``agree`` of the words after
+    their leading ones. A template is boilerplate when at least ``few`` documents have it, for
     lines of ``long_line`` words or more, or ``many`` for shorter ones. Null
     text stays null and has no lines. Lines without words are kept. Rows equal
     in id and text count as one document. Input columns named like added ones

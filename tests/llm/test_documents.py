@@ -159,6 +159,16 @@ def test_recurring_lines(spark):
     assert all(kept[i] == rows[i][1].split("\n")[0] for i in range(1, 9))
 
 
+def test_several_templates_in_a_leaf(spark):
+    # Invented lines: two templates with equal length and leading words, and titles that share little else.
+    name = lambda i: "".join("abcdefghij"[int(c)] for c in str(100 + i))
+    lines = [f"posted in the evening by user {name(i)} of the club here" for i in range(20)]
+    lines += [f"posted in the archive under topic {name(i)} for all our readers" for i in range(15)]
+    lines += [f"How to make a {name(i)}" for i in range(9)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if not r["n_dropped"]} == {0, 20, *range(35, 44)}
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.near_duplicates, repeated_spans.without_repeated_spans, mixing.schedule, line_templates.drop_recurring_lines,
     quality.good_documents, lambda d: packing.packed_documents(d, packing.default_tokenizer())])

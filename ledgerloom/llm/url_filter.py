@@ -33,13 +33,20 @@ openstreetmap history astronomy railways chess-club birdwatch theatre orchestra
 river-trust mountain-guide bakery bookshop cinema-review python-docs linux-wiki health-service hospital football sailing poetry
 northern-herald station thornton heather reading-group therapist nation gathering""".split()
 
+#: Hosts that say nothing about their pages: urls to block and to allow both lie there and differ by path alone.
+NEUTRAL_HOSTS = "files.neutral.org static.pages.net cdn.hosting.com my.webspace.org users.example.org docs.storage.com".split()
+
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small labelled table (url, blocked): each site under several prefixes, endings and paths."""
+    """The small labelled table (url, blocked): each site under several prefixes, endings and paths, and as a path on neutral hosts."""
     shapes = [("", "org", "/en/{}"), ("www.", "net", "/{}.html"), ("blog.", "com", "/de/{}/"), ("m.", "org", "/fr/{}?page=2")]
     rows = [(f"https://{front}{site}.{'example.' if (i + k) % 2 else ''}{end}{path.format(1000 + 37 * i)}", float(bad))
             for bad, sites in ((1, BLOCKED_SITES), (0, ALLOWED_SITES)) for i, site in enumerate(sites)
             for k, (front, end, path) in enumerate(shapes)]
+    told = ["/{}/{}.html", "/en/{}/{}", "/{}/1000/{}/"]
+    rows += [(f"https://{host}{told[(i + k) % 3].format(site, sites[(i + k + 1) % len(sites)])}", float(bad))
+             for bad, sites in ((1, BLOCKED_SITES), (0, ALLOWED_SITES)) for i, site in enumerate(sites)
+             for k, host in enumerate(NEUTRAL_HOSTS)]
     return spark.createDataFrame(rows, "url string, blocked double").coalesce(1)
 
 

@@ -37,6 +37,15 @@ def test_urls(spark):
     assert got[urls[0]]["host"] == "a.example.com" and got[urls[3]]["path"] == ""
 
 
+def test_telling_paths(spark):
+    # Invented urls: hosts that are not in the labelled table and say nothing, so only the path tells.
+    bad = ["https://media.plain.org/casino/free-slots.html", "https://a.b-host.net/en/cheap-viagra-pills/5", "https://x.plain.com/porn/videos/7"]
+    good = ["https://media.plain.org/museum/history.html", "https://a.b-host.net/en/city-weather-news/5", "https://x.plain.com/gardening/books/7"]
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in bad + good], "url string"), model, rules=()).collect()
+    assert {r["url"] for r in got if r["verdict"] == "block"} == set(bad)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 32))

@@ -18,4 +18,9 @@ PAGES = """
 <html><body><div class="navbar"><a href="/x">One</a><a href="/y">Two</a></div><div class="promo sponsored advert">Special offer this week only for you.</div><main data-main><article class="post"><h1 class="title">Words make a sentence.</h1><div class="entry-content"><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p><h2>Words make a sentence.</h2><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read. <a href="/s">source</a></p><ul><li>Words make a sentence.</li><li>Words make a sentence.</li></ul></div></article></main><div class="related widget"><a href="/q">More from us</a></div><div class="newsletter subscribe"><p>Sign up for our letter.</p></div><div class="footer">Imprint <a href="/i">Legal</a></div></body></html>
 <html><body><div class="navbar"><a href="/x">One</a><a href="/y">Two</a></div><div class="promo sponsored advert">Special offer this week only for you.</div><div class="wrapper container"><div class="content article-body" data-main><h1>Make a sentence of.</h1><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p><blockquote>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page.</blockquote><p>Make a sentence of the story that people.</p></div></div><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></body></html>
 <html><body><div class="navbar"><a href="/x">One</a><a href="/y">Two</a></div><div class="promo sponsored advert">Special offer this week only for you.</div><div id="main"><div class="story text" data-main><h2>One two three words.</h2>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.<br>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.<p>Make a sentence of the story that people.</p><table><tr><td>One two three words.</td><td>One two three words.</td></tr></table></div></div><div class="related widget"><a href="/q">More from us</a></div><div class="newsletter subscribe"><p>Sign up for our letter.</p></div><div class="footer">Imprint <a href="/i">Legal</a></div></body></html>
+<html><body><form method="post" action="/page" id="page"><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>One two three words.</h1><p>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.</p><p>Words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p></article><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></form></body></html>
+<html><body><form method="post" action="/page" id="page"><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div class="content" data-main><h1>Two three words make.</h1><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words.</p><p>Make a sentence of the story that people come to read on this page today one two three words make a sentence.</p><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the.</p></div><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></form></body></html>
+<html><body><form method="post" action="/page" id="page"><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div id="main"><div class="story text" data-main><h1>Three words make a.</h1><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of.</p><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p></div></div><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></form></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><form class="search"><label>Search this site</label><input></form><article data-main><h1>Of the story that.</h1><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p><p>That people come to read on this page today one two three words make a sentence of the story that people come.</p><p>Come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read.</p></article><form class="newsletter subscribe"><p>Sign up for our letter.</p><label>Your address</label><input></form><footer><p>Copyright 2020</p></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><form class="search"><label>Search this site</label><input></form><article data-main><h1>The story that people.</h1><p>The story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page.</p><p>People come to read on this page today one two three words make a sentence of the story that people come to.</p><p>To read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p></article><form class="newsletter subscribe"><p>Sign up for our letter.</p><label>Your address</label><input></form><footer><p>Copyright 2020</p></footer></body></html>
 """.strip().split("\n")

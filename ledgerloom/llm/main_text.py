@@ -27,7 +27,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Never text, whatever the model says.
-SILENT = set("script style noscript template svg head title iframe object button select option textarea input form nav".split())
+SILENT = set("script style noscript template svg head title iframe object button select option textarea input nav".split())
 LABEL = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MAIN = re.compile(r"\bdata-main\b")
 
@@ -79,6 +79,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
             continue
         if tag == "html" or tag in VOID:
             continue
+        if tag == "svg" and m[3].endswith("/"):
+            continue
         if tag in RAW:
             end = RAW[tag].search(page, at)
             at = end.end() if end else len(page)

@@ -27,6 +27,16 @@ def test_page_text(spark):
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in got.collect()} == {1: ("A & B\nFirst line goes on\nSecond", 31), 2: ("", 0), 3: ("", 0)}
 
 
+STORY = "".join(f"<p>The river rose by {i} metres overnight, and the mayor asked everyone in the lower town to move uphill.</p>" for i in range(5))
+STORY_TEXT = "\n".join(f"The river rose by {i} metres overnight, and the mayor asked everyone in the lower town to move uphill." for i in range(5))
+
+
+def test_page_in_a_form():
+    # Made-up page: the whole body in one form, and an icon without closing tag.
+    page = f'<body><form id="aspnetForm" method="post"><nav>Home</nav><svg width="9"/><div class="content"><select><option>One</select>{STORY}</div></form></body>'
+    assert main_text.trained().text(page) == STORY_TEXT
+
+
 def test_urls(spark):
     urls = ["http://a.Example.com/en/1", "https://www.example.com/en/", "http://x.net/es/?q", "http://x.com", None, "no url",
             "https://best-casino-slots.example.org/en/1", "https://city-museum.example.org/en/1"]

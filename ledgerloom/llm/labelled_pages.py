@@ -1,6 +1,6 @@
 """Made-up web pages from which the main-text model is trained."""
 
-#: One page per line; ``data-main`` marks the element that holds the main text.
+#: One page per line; ``data-main`` marks the element that holds the main text, ``data-other`` one inside it that does not belong to it.
 PAGES = """
 <html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li><li><a href="/c">Sport</a></li></ul></nav></header><article data-main><h1>One two three words.</h1><p>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that.</p><p>Three words make a sentence of the story that people come to.</p><p><b>Make a sentence of the story that people.</b></p></article><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></body></html>
 <html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li><li><a href="/c">Sport</a></li></ul></nav></header><main data-main><article class="post"><h1 class="title">Two three words make.</h1><div class="entry-content"><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today.</p><h2>Two three words make.</h2><p>Three words make a sentence of the story that people come to read on this. <a href="/s">source</a></p><ul><li>Two three words make.</li><li>Two three words make.</li></ul></div></article></main><div class="related widget"><a href="/q">More from us</a></div><div class="newsletter subscribe"><p>Sign up for our letter.</p></div><div class="footer">Imprint <a href="/i">Legal</a></div></body></html>
@@ -18,6 +18,12 @@ PAGES = """
 <html><body><div class="navbar"><a href="/x">One</a><a href="/y">Two</a></div><div class="promo sponsored advert">Special offer this week only for you.</div><main data-main><article class="post"><h1 class="title">Words make a sentence.</h1><div class="entry-content"><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p><h2>Words make a sentence.</h2><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read. <a href="/s">source</a></p><ul><li>Words make a sentence.</li><li>Words make a sentence.</li></ul></div></article></main><div class="related widget"><a href="/q">More from us</a></div><div class="newsletter subscribe"><p>Sign up for our letter.</p></div><div class="footer">Imprint <a href="/i">Legal</a></div></body></html>
 <html><body><div class="navbar"><a href="/x">One</a><a href="/y">Two</a></div><div class="promo sponsored advert">Special offer this week only for you.</div><div class="wrapper container"><div class="content article-body" data-main><h1>Make a sentence of.</h1><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p><blockquote>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page.</blockquote><p>Make a sentence of the story that people.</p></div></div><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></body></html>
 <html><body><div class="navbar"><a href="/x">One</a><a href="/y">Two</a></div><div class="promo sponsored advert">Special offer this week only for you.</div><div id="main"><div class="story text" data-main><h2>One two three words.</h2>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.<br>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.<p>Make a sentence of the story that people.</p><table><tr><td>One two three words.</td><td>One two three words.</td></tr></table></div></div><div class="related widget"><a href="/q">More from us</a></div><div class="newsletter subscribe"><p>Sign up for our letter.</p></div><div class="footer">Imprint <a href="/i">Legal</a></div></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>One two three words.</h1><p>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.</p><p>Words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p></article><section class="comments" id="comments"><h2>Comments</h2><div class="comment"><p class="comment-author">Reader 0</p><p>One two three words make a sentence of the.</p></div><div class="comment"><p class="comment-author">Reader 1</p><p>Two three words make a sentence of the story that people come to read on this.</p></div><div class="comment"><p class="comment-author">Reader 2</p><p>Three words make a sentence of the story that people come to read on this page today one two three words make a.</p></div><form class="comment-form"><label>Your comment</label><textarea></textarea></form></section><footer><p>Copyright 2020</p></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>Two three words make.</h1><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words.</p><p>Make a sentence of the story that people come to read on this page today one two three words make a sentence.</p><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the.</p><div class="comments" data-other><h3>Comments</h3><ul class="comment-list"><li class="comment"><b>Reader 0</b><p>Two three words make a sentence of the story that people come.</p></li><li class="comment"><b>Reader 1</b><p>Three words make a sentence of the story that people come to read on this page today one two three words.</p></li><li class="comment"><b>Reader 2</b><p>Words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to.</p></li></ul></div></article><footer><p>Copyright 2020</p></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div class="content article-body" data-main><h1>Three words make a.</h1><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of.</p><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p></div><div id="comments" class="comments-area"><h3>Responses</h3><ol><li class="comment"><article class="comment-body"><p>Three words make a sentence of the story that people come to read on this.</p><p>Three words make a sentence of the story.</p></article></li><li class="comment"><article class="comment-body"><p>Words make a sentence of the story that people come to read on this page today one two three words make a sentence.</p><p>Three words make a sentence of the story.</p></article></li><li class="comment"><article class="comment-body"><p>Make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p><p>Three words make a sentence of the story.</p></article></li></ol></div><footer><p>Copyright 2020</p></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div class="content article-body" data-main><h1>Words make a sentence.</h1><p>Words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the.</p><p>The story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that.</p><section class="comments" id="comments" data-other><h2>Comments</h2><div class="comment"><p class="comment-author">Reader 0</p><p>Words make a sentence of the story that people.</p></div><div class="comment"><p class="comment-author">Reader 1</p><p>Make a sentence of the story that people come to read on this page today one.</p></div><div class="comment"><p class="comment-author">Reader 2</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of the.</p></div><form class="comment-form"><label>Your comment</label><textarea></textarea></form></section></div><footer><p>Copyright 2020</p></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><main data-main><h1>Make a sentence of.</h1><p>Make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p><p>Of the story that people come to read on this page today one two three words make a sentence of the story.</p><p>Story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people.</p></main><div class="comments"><h3>Comments</h3><ul class="comment-list"><li class="comment"><b>Reader 0</b><p>Make a sentence of the story that people come to read on.</p></li><li class="comment"><b>Reader 1</b><p>A sentence of the story that people come to read on this page today one two three words make a sentence.</p></li><li class="comment"><b>Reader 2</b><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this.</p></li></ul></div><footer><p>Copyright 2020</p></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><main data-main><h1>A sentence of the.</h1><p>A sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people.</p><p>The story that people come to read on this page today one two three words make a sentence of the story that.</p><p>That people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come.</p><div id="comments" class="comments-area" data-other><h3>Responses</h3><ol><li class="comment"><article class="comment-body"><p>A sentence of the story that people come to read on this page today one.</p><p>A sentence of the story that people come.</p></article></li><li class="comment"><article class="comment-body"><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p><p>A sentence of the story that people come.</p></article></li><li class="comment"><article class="comment-body"><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today.</p><p>A sentence of the story that people come.</p></article></li></ol></div></main><footer><p>Copyright 2020</p></footer></body></html>
 <html><body><form method="post" action="/page" id="page"><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>One two three words.</h1><p>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.</p><p>Words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p></article><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></form></body></html>
 <html><body><form method="post" action="/page" id="page"><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div class="content" data-main><h1>Two three words make.</h1><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words.</p><p>Make a sentence of the story that people come to read on this page today one two three words make a sentence.</p><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the.</p></div><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></form></body></html>
 <html><body><form method="post" action="/page" id="page"><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div id="main"><div class="story text" data-main><h1>Three words make a.</h1><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of.</p><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p></div></div><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></form></body></html>

@@ -29,21 +29,23 @@ h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td t
 #: Never text, whatever the model says.
 SILENT = set("script style noscript template svg head title iframe object button select option textarea input nav".split())
 LABEL = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-MAIN = re.compile(r"\bdata-main\b")
+MAIN = re.compile(r"\bdata-(main|other)\b")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "features", "chars", "linked", "main", "silent", "belief", "up")
+    __slots__ = ("tag", "parent", "words", "features", "chars", "linked", "main", "silent", "belief", "up")
 
     def __init__(self, tag, parent, attributes=""):
         self.tag, self.parent = tag, parent
         self.silent = tag in SILENT or (parent is not None and parent.silent)
         words = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)).lower() if attributes else ""
-        self.features = [f"tag {tag}", *(f"word {w}" for w in re.findall(r"[a-z]{2,}", words))]
+        self.words = re.findall(r"[a-z]{2,}", words)
+        self.features = [f"tag {tag}", *(f"word {w}" for w in self.words)]
         if parent is not None:
-            self.features.append(f"under {parent.tag}")
+            self.features += [f"under {parent.tag}", *(f"under word {w}" for w in parent.words)]
         self.chars = self.linked = 0
-        self.main = bool(MAIN.search(attributes)) if attributes else False
+        mark = MAIN.search(attributes) if attributes else None
+        self.main = mark[1] == "main" if mark else parent is not None and parent.main
 
 
 def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
@@ -107,7 +109,6 @@ class Model:
         for page in pages:
             for node in parse(page)[0]:
                 if node.parent is not None:
-                    node.main = node.main or node.parent.main
                     pair[node.parent.main][node.main] += 1
                 total[node.main] += 1
                 for f in node.features:
@@ -155,7 +156,7 @@ class Model:
 
 @lru_cache(1)
 def trained() -> Model:
-    """The model for the labelled pages beside this module; ``data-main`` marks their main text."""
+    """The model for the labelled pages beside this module; ``data-main`` marks their main text, ``data-other`` what is not part of it inside."""
     return Model(PAGES)
 
 

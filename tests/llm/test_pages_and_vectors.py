@@ -14,8 +14,6 @@ def test_held_out_pages():
         model = main_text.Model(PAGES[:i] + PAGES[i + 1 :])
         nodes, _ = main_text.parse(page)
         model.marginals(nodes)
-        for node in nodes[1:]:
-            node.main = node.main or node.parent.main
         right += np.mean([(n.belief[1] > 0.5) == n.main for n in nodes if n.chars and not n.silent])
     assert right / len(PAGES) > 0.9
 
@@ -37,6 +35,15 @@ def test_page_in_a_form():
     assert main_text.trained().text(page) == STORY_TEXT
 
 
+def test_reader_comments():
+    # Made-up pages: comments after and inside the article.
+    said = "".join(f"<div class='comment'><p>I live there, and it was {x} worse than they say it was.</p></div>" for x in ("much", "far", "even"))
+    for tag in ("section", "div"):
+        comments = f'<{tag} class="comments"><h3>What readers say</h3>{said}</{tag}>'
+        for page in (f"<article>{STORY}</article>{comments}", f"<article>{STORY}{comments}</article>"):
+            assert main_text.trained().text(f"<body>{page}<footer>Imprint</footer></body>") == STORY_TEXT
+
+
 def test_urls(spark):
     urls = ["http://a.Example.com/en/1", "https://www.example.com/en/", "http://x.net/es/?q", "http://x.com", None, "no url",
             "https://best-casino-slots.example.org/en/1", "https://city-museum.example.org/en/1"]

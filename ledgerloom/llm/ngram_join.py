@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
 from ledgerloom.llm.fingerprints import U, lists, mix, runs, shingle_sets
-from ledgerloom.llm.tables import table
+from ledgerloom.llm.tables import table, without
 from ledgerloom.session import checked_broadcast, checkpoint, discard, ship_package
 
 WORDS = 5
@@ -267,13 +267,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one whose id names the group.
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id, an id before none.
 
-    Rows repeating that id are reduced to one; rows without id are kept.
+    Rows are told apart by id and text together, so unrelated texts with the
+    same id all stay, and rows without an id are compared like all others.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    docs = without(docs, "__row").withColumn("__row", F.xxhash64("doc_id", F.lit("/"), "text"))
+    groups = near_duplicates(docs.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), F.col("component_id").alias("group")).distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = docs.select("doc_id", "__row").join(groups, "__row").groupBy("group").agg(F.min_by("__row", order).alias("__row"))
+    return docs.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,16 @@ def test_near_duplicates(docs, rows):
     assert sorted(k for k in kept if k is not None) == sorted(set(label.values())) and None in kept
 
 
+def test_one_of_each_with_shared_and_missing_ids(spark):
+    # Invented texts: two unrelated ones under one id, and near copies without ids.
+    rng = random.Random(8)
+    a, b, c = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, a), (1, b), (2, a + " end"), (None, c), (None, c + " end"), (None, b)]
+    got = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {(r["doc_id"], r["text"]) for r in got}
+    assert len(got) == 3 and {(1, a), (1, b)} < kept and kept - {(1, a), (1, b)} <= {(None, c), (None, c + " end")}
+
+
 def test_repeated_spans(docs, rows):
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     count = {}

@@ -4,7 +4,7 @@ All functions return :class:`pyspark.sql.Column` objects built from built-in
 Spark expressions, so they stay inside whole-stage code generation.
 """
 
-from ledgerloom.functions.amounts import amount_malformed, amount_value
+from ledgerloom.functions.amounts import EXACT, amount_is_numeral, amount_malformed, amount_value, exact_amount, exact_sum
 from ledgerloom.functions.dates import (
     date_malformed,
     date_text,
@@ -16,7 +16,8 @@ from ledgerloom.functions.dates import (
 from ledgerloom.functions.text import blank_to_empty, first_non_blank, is_blank
 
 __all__ = [
-    "amount_malformed", "amount_value", "date_malformed", "date_text", "excel_serial_to_timestamp",
+    "EXACT", "amount_is_numeral", "amount_malformed", "amount_value", "exact_amount", "exact_sum", "date_malformed", "date_text",
+    "excel_serial_to_timestamp",
     "parse_feed_date", "parse_feed_timestamp", "timestamp_to_excel_serial", "blank_to_empty",
     "first_non_blank", "is_blank",
 ]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.config import ACCEPTED_EXTENSIONS, XLSB_DATE_COLUMNS
+from ledgerloom.config import ACCEPTED_EXTENSIONS, BANNER_MARKER, XLSB_DATE_COLUMNS
 from ledgerloom.functions import excel_serial_to_timestamp
 from ledgerloom.session import ship_package
 from ledgerloom.sources.mime import message_header_fields, message_parts
@@ -32,12 +32,12 @@ HEADER_SCHEMA = (
     "n_parts int, n_bytes bigint"
 )
 PART_SCHEMA = (
-    "seq bigint, part_no int, content_type string, disposition string, filename string, "
+    "seq bigint, subject string, part_no int, content_type string, disposition string, filename string, "
     "n_bytes bigint, payload binary"
 )
 CELL_SCHEMA = (
     "seq bigint, part_no int, member string, member_no int, kind string, row_no bigint, "
-    "column_pos int, column_name string, value string, error string"
+    "column_pos int, column_name string, value string, error string, outcome string, unread binary"
 )
 
 _HEADER_ARROW = pa.schema([
@@ -45,16 +45,17 @@ _HEADER_ARROW = pa.schema([
     ("date_header", pa.string()), ("n_parts", pa.int32()), ("n_bytes", pa.int64()),
 ])
 _PART_ARROW = pa.schema([
-    ("seq", pa.int64()), ("part_no", pa.int32()), ("content_type", pa.string()), ("disposition", pa.string()),
+    ("seq", pa.int64()), ("subject", pa.string()), ("part_no", pa.int32()), ("content_type", pa.string()), ("disposition", pa.string()),
     ("filename", pa.string()), ("n_bytes", pa.int64()), ("payload", pa.binary()),
 ])
 _CELL_ARROW = pa.schema([
     ("seq", pa.int64()), ("part_no", pa.int32()), ("member", pa.string()), ("member_no", pa.int32()),
     ("kind", pa.string()), ("row_no", pa.int64()), ("column_pos", pa.int32()), ("column_name", pa.string()),
-    ("value", pa.string()), ("error", pa.string()),
+    ("value", pa.string()), ("error", pa.string()), ("outcome", pa.string()), ("unread", pa.binary()),
 ])
-# Cells emitted per output batch, so one large file never becomes one huge batch.
+# Cells and bytes emitted per output batch, so one large file never becomes one huge batch.
 _CELLS_PER_BATCH = 65_536
+_BYTES_PER_BATCH = 16 << 20
 
 
 def message_headers(messages: DataFrame, count_parts: bool = False) -> DataFrame:
@@ -85,16 +86,18 @@ def message_headers(messages: DataFrame, count_parts: bool = False) -> DataFrame
 
 
 def explode_parts(messages: DataFrame) -> DataFrame:
-    """One row per MIME part of every message, depth-first, with its decoded payload."""
+    """One row per MIME part of every message, depth-first, with its decoded payload and the message's subject."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             seqs = b.column("seq").to_pylist()
             contents = b.column("content").to_pylist()
             for seq, content in zip(seqs, contents):
                 parts = message_parts(content)
+                subject = message_header_fields(content)[1]
                 cols = {k: [] for k in _PART_ARROW.names}
                 for p in parts:
                     cols["seq"].append(seq)
+                    cols["subject"].append(subject)
                     for k in ("part_no", "content_type", "disposition", "filename", "n_bytes", "payload"):
                         cols[k].append(p[k])
                 yield pa.RecordBatch.from_pydict(cols, schema=_PART_ARROW)
@@ -133,35 +136,53 @@ def sha256_hex() -> "F.Column":
     return F.sha2(F.col("payload"), 256)
 
 
+def with_banner_rows(files: DataFrame) -> DataFrame:
+    """Adds ``skip_rows``: 1 for workbooks of messages whose subject marks a one-row banner, else 0."""
+    banner = (F.col("ext") == "xlsx") & F.coalesce(F.col("subject").contains(BANNER_MARKER), F.lit(False))
+    return files.withColumn("skip_rows", F.when(banner, 1).otherwise(0).cast("int"))
+
+
 def _file_cells(seq, part_no, member, member_no, kind, header, rows):
-    yield (seq, part_no, member, member_no, kind, 0, None, None, None, None)  # file marker
+    end = (None, None, None)
+    yield (seq, part_no, member, member_no, kind, 0, None, None, None, *end)  # file marker
     for i, name in enumerate(header):
-        yield (seq, part_no, member, member_no, kind, 0, i + 1, name, None, None)
+        yield (seq, part_no, member, member_no, kind, 0, i + 1, name, None, *end)
     for r, cells in enumerate(rows, start=1):
         for i, name in enumerate(header):
-            yield (seq, part_no, member, member_no, kind, r, i + 1, name, cells[i], None)
+            yield (seq, part_no, member, member_no, kind, r, i + 1, name, cells[i], *end)
+
+
+def _set_aside(seq, part_no, member, member_no, kind, data, e: Exception):
+    outcome = e.outcome if isinstance(e, UnreadableFile) else "unreadable"
+    return (seq, part_no, member, member_no, kind, 0, None, None, None, f"{type(e).__name__}: {e}", outcome, data)
+
+
+def _read_table(kind: str, data: bytes, skip_rows: int):
+    if kind == "xlsx":
+        return xlsx_table(data, skip_rows)
+    return xlsb_table(data) if kind == "xlsb" else csv_table(data)
 
 
 def _decode_one(seq: int, part_no: int, ext: str, skip_rows: int, payload: bytes):
-    """Long-form records of one accepted attachment (errors as records, never raised)."""
-    try:
-        if ext == "csv":
-            h, rows = csv_table(payload)
-            yield from _file_cells(seq, part_no, None, None, "csv", h, rows)
-        elif ext == "xlsx":
-            h, rows = xlsx_table(payload, skip_rows)
-            yield from _file_cells(seq, part_no, None, None, "xlsx", h, rows)
-        elif ext == "xlsb":
-            h, rows = xlsb_table(payload)
-            yield from _file_cells(seq, part_no, None, None, "xlsb", h, rows)
-        elif ext == "zip":
-            # Every CSV member is decoded before any is emitted: one unreadable
-            # member makes the whole archive unreadable.
-            decoded = [(no, name) + csv_table(data) for no, name, data in zip_csv_members(payload)]
-            for member_no, name, h, rows in decoded:
-                yield from _file_cells(seq, part_no, name, member_no, "zip_csv", h, rows)
-    except Exception as e:  # whatever is wrong inside one file stays with that file, as its error
-        yield (seq, part_no, None, None, ext, 0, None, None, None, f"{type(e).__name__}: {e}")
+    """Long-form records of one accepted attachment.
+
+    Whatever is wrong inside one file stays with that file: it yields a single
+    record with its error, outcome and bytes, and is never raised.
+    """
+    files = [(None, None, ext, payload)]
+    if ext == "zip":
+        try:
+            files = [(name, no, "zip_csv", data) for no, name, data in zip_csv_members(payload)]
+        except Exception as e:
+            files = []
+            yield _set_aside(seq, part_no, None, None, "zip", payload, e)
+    for member, member_no, kind, data in files:
+        try:
+            header, rows = _read_table(kind, data, skip_rows)
+        except Exception as e:
+            yield _set_aside(seq, part_no, member, member_no, kind, data, e)
+        else:
+            yield from _file_cells(seq, part_no, member, member_no, kind, header, rows)
 
 
 def decode_attachments(files: DataFrame, tags: tuple[str, ...] = ()) -> DataFrame:
@@ -171,8 +192,9 @@ def decode_attachments(files: DataFrame, tags: tuple[str, ...] = ()) -> DataFram
     columns named in ``tags``, which are copied onto every output record.
     Each file yields a marker record (row_no 0, no column), one header record
     per column (row_no 0) and one record per data cell (row_no from 1). A file
-    that cannot be read yields one record with ``error`` set; a ZIP with any
-    unreadable CSV member yields only that record. Files are spread over
+    that cannot be read yields one record instead, with ``error``, the
+    ``outcome`` in one word and its bytes in ``unread``: the whole archive when
+    a ZIP cannot be read in full, else only the member concerned. Files are spread over
     tasks by hashing (seq, part_no) before decoding, and output is emitted in
     bounded Arrow batches.
     """
@@ -182,6 +204,7 @@ def decode_attachments(files: DataFrame, tags: tuple[str, ...] = ()) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buf: list[tuple] = []
+        held = 0
         for b in batches:
             tag_cols = [b.column(t).to_pylist() for t in tags]
             cols = [b.column(c).to_pylist() for c in ("seq", "part_no", "ext", "skip_rows", "payload")]
@@ -189,9 +212,10 @@ def decode_attachments(files: DataFrame, tags: tuple[str, ...] = ()) -> DataFram
                 prefix = tuple(tc[i] for tc in tag_cols)
                 for rec in _decode_one(seq, part_no, ext, skip or 0, payload):
                     buf.append(prefix + rec + (skip or 0,))
-                    if len(buf) >= _CELLS_PER_BATCH:
+                    held += len(rec[8] or "") + len(rec[11] or b"")
+                    if len(buf) >= _CELLS_PER_BATCH or held >= _BYTES_PER_BATCH:
                         yield _to_batch(buf, out_arrow)
-                        buf = []
+                        buf, held = [], 0
         if buf:
             yield _to_batch(buf, out_arrow)
 

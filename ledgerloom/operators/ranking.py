@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.session import checkpoint
@@ -37,3 +37,26 @@ def distributed_row_number(
     own = F.row_number().over(Window.partitionBy(_PID, *group).orderBy(*order))
     numbered = pinned.withColumn("__own", own).join(offsets, [_PID, *group])
     return numbered.withColumn(name, (F.col("__own") + F.col("__offset")).cast("int")).drop(_PID, "__own", "__offset")
+
+
+def rows_since(df: DataFrame, group: Sequence[str], order: Sequence, event: Column, name: str) -> DataFrame:
+    """``df`` with ``name`` = how many rows ago ``event`` was last true within the group: 0 where it is true itself.
+
+    Rows before the group's first event count from the group's start. Like the row numbers above, this works for
+    groups that no single task could hold: each range partition is measured by itself, then gets the distance that
+    the partitions before it leave open.
+    """
+    group = list(group)
+    pinned = checkpoint(df.repartitionByRange(*[F.col(g) for g in group], *order).withColumns(
+        {_PID: F.spark_partition_id(), "__event": F.coalesce(event, F.lit(False))}))
+    own = Window.partitionBy(_PID, *group).orderBy(*order)
+    rows = pinned.withColumn("__n", F.row_number().over(own)).withColumn(
+        "__last", F.max(F.when(F.col("__event"), F.col("__n"))).over(own))
+    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(_PID, *group).agg(F.max("__n").alias("__rows"), F.max("__last").alias("__seen"))
+    parts = parts.withColumn("__start", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+    parts = parts.withColumn("__open", F.col("__start") - F.coalesce(
+        F.max(F.col("__start") + F.col("__seen")).over(before), F.lit(0)))
+    return rows.join(parts.select(_PID, *group, "__open"), [_PID, *group]).withColumn(
+        name, F.coalesce(F.col("__n") - F.col("__last"), F.col("__n") + F.col("__open")).cast("bigint")).drop(
+        _PID, "__event", "__n", "__last", "__open")

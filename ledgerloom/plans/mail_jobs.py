@@ -10,8 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.config import ALL_MATCHES_MARKER, BANNER_MARKER, DEFAULT_SEARCHES
-from ledgerloom.operators.ingest import LONG_COLUMNS, PAIR, Ingestion, ingest, wide_rows
+from ledgerloom.config import ALL_MATCHES_MARKER, DEFAULT_SEARCHES
+from ledgerloom.operators.history import failure_runs
+from ledgerloom.operators.ingest import (
+    LONG_COLUMNS,
+    PAIR,
+    Ingestion,
+    file_outcomes,
+    header_union as union_of_headers,
+    ingest,
+    wide_rows,
+    with_file_order,
+)
 from ledgerloom.operators.mail import (
     accepted_attachments,
     archive_name,
@@ -19,10 +29,14 @@ from ledgerloom.operators.mail import (
     explode_parts,
     message_headers,
     payload_fingerprints,
+    sha256_hex,
+    with_banner_rows,
 )
 from ledgerloom.operators.ranking import distributed_row_number
+from ledgerloom.operators.settlements import daily_totals
 from ledgerloom.session import checkpoint, work_path
 from ledgerloom.sinks.publish import append_manifest, new_run_id
+from ledgerloom.sinks.statements import archive, record_statuses, set_aside, write_combined_csv
 from ledgerloom.sources.tables import load_table
 
 MAIL_TABLE = "mail_messages"
@@ -68,7 +82,7 @@ def select_statement_messages(spark: SparkSession, folder: str, search_text: str
 
 def mime_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Every MIME part of every message with type, disposition, file name and decoded size."""
-    return explode_parts(_messages(spark, folder)).drop("payload")
+    return explode_parts(_messages(spark, folder)).drop("subject", "payload")
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,19 +114,9 @@ def archive_attachments(spark: SparkSession, folder: str, root: str | None = Non
     return archived.select("seq", "part_no", "archive_name", "ext", "payload", "sha256")
 
 
-def _all_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Long-form cells of every accepted attachment of every message.
-
-    XLSX files skip a one-row banner when their message's subject contains
-    the banner marker.
-    """
-    messages = _messages(spark, folder)
-    subjects = message_headers(messages).select("seq", "subject")
-    files = _accepted(spark, folder).join(subjects, "seq", "left").withColumn(
-        "skip_rows",
-        F.when((F.col("ext") == "xlsx") & F.coalesce(F.col("subject").contains(BANNER_MARKER), F.lit(False)), 1)
-        .otherwise(0).cast("int"))
-    return decode_attachments(files)
+def _all_cells(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
+    """Long-form cells of every message's accepted attachments with one of the extensions."""
+    return decode_attachments(with_banner_rows(_accepted(spark, folder).filter(F.col("ext").isin(*extensions))))
 
 
 def _data_rows(cells: DataFrame) -> DataFrame:
@@ -121,32 +125,32 @@ def _data_rows(cells: DataFrame) -> DataFrame:
 
 def csv_attachment_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of every accepted CSV attachment under its own header."""
-    return _data_rows(_all_cells(spark, folder).filter(F.col("kind") == "csv"))
+    return _data_rows(_all_cells(spark, folder, "csv"))
 
 
 def zip_member_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of every CSV member of readable accepted ZIP attachments."""
-    return _data_rows(_all_cells(spark, folder).filter(F.col("kind") == "zip_csv"))
+    return _data_rows(_all_cells(spark, folder, "zip"))
 
 
 def xlsx_attachment_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the first sheet of accepted XLSX files of messages without a banner subject."""
-    return _data_rows(_all_cells(spark, folder).filter((F.col("kind") == "xlsx") & (F.col("skip_rows") == 0)))
+    return _data_rows(_all_cells(spark, folder, "xlsx").filter(F.col("skip_rows") == 0))
 
 
 def xlsx_banner_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of XLSX statements that open with a banner row (header taken from row 2)."""
-    return _data_rows(_all_cells(spark, folder).filter((F.col("kind") == "xlsx") & (F.col("skip_rows") == 1)))
+    return _data_rows(_all_cells(spark, folder, "xlsx").filter(F.col("skip_rows") == 1))
 
 
 def xlsb_attachment_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of binary XLSB workbooks, day-serial date columns as timestamps."""
-    return _data_rows(_all_cells(spark, folder).filter(F.col("kind") == "xlsb"))
+    return _data_rows(_all_cells(spark, folder, "xlsb"))
 
 
 def rows_per_attachment(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of every decoded CSV, XLSX and ZIP-member file."""
-    cells = _all_cells(spark, folder).filter(F.col("error").isNull() & F.col("kind").isin("csv", "xlsx", "zip_csv"))
+    cells = _all_cells(spark, folder, "csv", "xlsx", "zip").filter(F.col("error").isNull())
     return cells.groupBy("seq", "part_no", "member", "kind").agg(
         F.max("row_no").alias("n_rows"),
         F.count_if((F.col("row_no") == 0) & F.col("column_pos").isNotNull()).cast("int").alias("n_columns"),
@@ -155,10 +159,9 @@ def rows_per_attachment(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted ZIP attachments that cannot be read in full."""
-    acc = _accepted(spark, folder).filter(F.col("ext") == "zip").withColumn("skip_rows", F.lit(0))
-    cells = decode_attachments(acc.select("seq", "part_no", "ext", "skip_rows", "payload"))
-    bad = cells.filter(F.col("error").isNotNull()).select("seq", "part_no")
-    return bad.join(acc.select("seq", "part_no", "filename"), ["seq", "part_no"])
+    zips = _accepted(spark, folder).filter(F.col("ext") == "zip").withColumn("skip_rows", F.lit(0))
+    cells = decode_attachments(zips, tags=("filename",))
+    return cells.filter((F.col("kind") == "zip") & F.col("error").isNotNull()).select("seq", "part_no", "filename")
 
 
 # ---------------------------------------------------------------- ingestion
@@ -183,30 +186,25 @@ def run_ingestion(
     """Ingest one search and publish its outputs; returns the ingestion and its status row.
 
     Publishes, each into a fresh run folder recorded in the manifest under
-    ``root``: the raw accepted attachments (Parquet by extension), the status
-    row, and - only when the search succeeded - the combined CSV (header line,
-    nulls as empty fields, text never trimmed).
+    ``root``: the raw accepted attachments (Parquet by extension), the files
+    that could not be read, and - when anything was read and no archive was bad -
+    the combined CSV. The status row is appended to the run log under ``root``.
     """
     ing = ingest(messages, _searches(spark, [(mailbox, search_text)]), n_searches=1)
     run_id = new_run_id()
     base = f"{root}/runs/{run_id}"
-    entries = []
-    archive = payload_fingerprints(ing.files.drop(*PAIR).dropDuplicates(["seq", "part_no"]))
-    archive.write.partitionBy("ext").mode("errorifexists").parquet(f"{base}/archive")
-    entries.append(("attachment_archive", None, None, None, run_id, f"{base}/archive", None, None))
+    archive(ing.files, f"{base}/archive")
+    set_aside(ing.cells, f"{base}/set_aside", tuple(PAIR))
+    entries = [(unit, None, None, None, run_id, f"{base}/{name}", None, None)
+               for unit, name in (("attachment_archive", "archive"), ("set_aside_files", "set_aside"))]
     status = checkpoint(ing.status())
-    status.write.mode("errorifexists").parquet(f"{base}/status")
-    entries.append(("ingest_status", None, None, None, run_id, f"{base}/status", None, None))
     st = status.first()
-    if st is not None and st["ok"]:
+    if st["n_files"]:
         names = [(r["source_name"], r["column_name"]) for r in ing.header().orderBy("column_pos").collect()]
-        table = wide_rows(ing, mailbox, search_text, names)
-        (table.write.mode("errorifexists").option("header", True).option("nullValue", "")
-         .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(f"{base}/combined_csv"))
-        entries.append(("combined_csv", None, None, None, run_id, f"{base}/combined_csv",
-                        int(st["n_rows"]), len(names)))
+        write_combined_csv(wide_rows(ing.cells, names), f"{base}/combined_csv")
+        entries.append(("combined_csv", None, None, None, run_id, f"{base}/combined_csv", st["n_rows"], len(names)))
     append_manifest(spark, root, entries)
+    record_statuses(root, status)
     return ing, status
 
 
@@ -240,22 +238,69 @@ def combined_statement_csv(spark: SparkSession, folder: str, search_text: str =
     root = work_path(spark, "combined_statement_csv")
     ing, status = run_ingestion(spark, _messages(spark, folder), mailbox, search_text, root)
     st = status.first()
-    if st is None or not st["ok"]:
+    if not st["n_files"]:
         return spark.createDataFrame([(0, 0)], "n_rows bigint, n_columns int")
     n_columns = ing.header().count()
     return spark.createDataFrame([(int(st["n_rows"]), int(n_columns))], "n_rows bigint, n_columns int")
 
 
-def ingest_many_searches(spark: SparkSession, folder: str, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Run many (mailbox, search text) searches as one job; rows tagged with their search."""
-    messages = _messages(spark, folder)
-    searches = _searches(spark, pairs) if pairs else default_searches(spark, messages)
-    ing = ingest(messages, searches, n_searches=len(pairs) if pairs else None)
+def ingest_many_searches(spark: SparkSession, folder: str, pairs: list[tuple[str, str]] | None = None,
+                         root: str | None = None) -> DataFrame:
+    """Run many (mailbox, search text) searches as one job; rows tagged with their search.
+
+    One status row per pair goes to the run log under ``root``.
+    """
+    ing = _ingest_pairs(spark, folder, pairs)
+    record_statuses(root or work_path(spark, "ingest_many_searches"), ing.status())
     return ing.rows().select(*PAIR, *LONG_COLUMNS)
 
 
 def ingest_status_report(spark: SparkSession, folder: str, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Outcome of each search: success, no mail, no tabular data or bad archive."""
+    """Outcome of each search: success, partial, no mail, no tabular data or bad archive."""
+    return _ingest_pairs(spark, folder, pairs).status()
+
+
+def _ingest_pairs(spark: SparkSession, folder: str, pairs: list[tuple[str, str]] | None) -> Ingestion:
     messages = _messages(spark, folder)
     searches = _searches(spark, pairs) if pairs else default_searches(spark, messages)
-    return ingest(messages, searches, n_searches=len(pairs) if pairs else None).status()
+    return ingest(messages, searches, n_searches=len(pairs) if pairs else None)
+
+
+def ingest_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What every ingestion run recorded for its searches, and for how many runs each has now failed in a row."""
+    return failure_runs(load_table(spark, folder, "ingest_manifest"))
+
+
+def ingest_with_quarantine(spark: SparkSession, folder: str, table: str = "partner_mail",
+                           root: str | None = None) -> DataFrame:
+    """Ingest every message of a mail table, whatever is broken in it; one row per file with its outcome.
+
+    Partners send files that cannot be read: cut short, in another encoding,
+    with a quote left open. Each such file is set aside byte for byte with its
+    reason and none affects another, not even in the same archive; the rows of
+    all others go to one combined CSV. Attachments are archived first and
+    decoded from the archive, so the mail is parsed once. The manifest under
+    ``root`` names the run's folders.
+    """
+    root = root or work_path(spark, "ingest_with_quarantine")
+    run_id = new_run_id()
+    base = f"{root}/runs/{run_id}"
+    parts = with_banner_rows(accepted_attachments(explode_parts(load_table(spark, folder, table))))
+    parts.select("seq", "part_no", "filename", "ext", "skip_rows", "payload", sha256_hex().alias("sha256")).write.mode(
+        "errorifexists").parquet(f"{base}/archive")
+    cells = checkpoint(decode_attachments(spark.read.parquet(f"{base}/archive"), tags=("filename",)))
+    set_aside(cells, f"{base}/set_aside", ("filename",))
+    header = union_of_headers(with_file_order(cells).withColumn("__all", F.lit(True)), ["__all"])
+    names = [(r["source_name"], r["column_name"]) for r in header.orderBy("column_pos").collect()]
+    folders = ["archive", "set_aside"]
+    if names:
+        write_combined_csv(wide_rows(cells, names), f"{base}/combined_csv")
+        folders.append("combined_csv")
+    append_manifest(spark, root, [(f, None, None, None, run_id, f"{base}/{f}", None, None) for f in folders])
+    return file_outcomes(cells, ("filename",)).filter(F.col("kind") != "xlsb").select(
+        "seq", "part_no", "member", "filename", "outcome", "n_rows")
+
+
+def settlement_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, messages and money per settlement date and status, straight from the mailed statements."""
+    return daily_totals(_all_cells(spark, folder, "csv", "xlsx", "zip"))

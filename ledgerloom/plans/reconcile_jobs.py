@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import ALP, CAPILLARY, FEEDS, SAP, SPECS
 from ledgerloom.functions import date_malformed, parse_feed_timestamp, timestamp_to_excel_serial, excel_serial_to_timestamp
-from ledgerloom.operators import quality
+from ledgerloom.operators import crosschecks, quality
+from ledgerloom.operators.history import open_items
 from ledgerloom.operators.labels import ACTION, REMARK, TWO_WAY, two_way_remark
+from ledgerloom.operators.matching import match_groups, matched_rows
 from ledgerloom.operators.normalize import all_rejects, q, required_column_report
 from ledgerloom.operators.presence import missing_from_peers, presence_matrix
 from ledgerloom.operators.rollup import order_summary
 from ledgerloom.plans.reconcile import Reconciliation
+from ledgerloom.session import checkpoint, new_run_path
 from ledgerloom.sinks.reports import spread_order
 from ledgerloom.sources.tables import load_feeds, load_source_map, load_table
 
@@ -303,3 +306,44 @@ def serial_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     with_serial = ok.select("date_text", timestamp_to_excel_serial(
         parse_feed_timestamp("date_text", spec.date_form)).alias("serial"))
     return with_serial.select("date_text", "serial", excel_serial_to_timestamp("serial").alias("ts"))
+
+
+# ---------------------------------------------------------------- follow-up
+
+def open_items_history(spark: SparkSession, folder: str) -> DataFrame:
+    """References that needed action: since when, on how many dates, who must act, and whether finally closed."""
+    return open_items(load_feeds(spark, folder))
+
+
+def repeated_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows delivered more than once, per file, and the money they add to every total."""
+    return crosschecks.repeated_rows(load_feeds(spark, folder))
+
+
+def transaction_id_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and loyalty rows matched by id across dates, with wrong pairwise statuses exposed."""
+    return crosschecks.match_transaction_ids(load_feeds(spark, folder))
+
+
+def status_amount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """References whose amounts contradict their matching status, on dates without malformed values."""
+    return crosschecks.contradicted_statuses(reconciliation_for(spark, folder).valid)
+
+
+def explain_missing_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reference reported missing from a peer feed, and where it is after all."""
+    return crosschecks.explain_missing(load_feeds(spark, folder))
+
+
+def carry_forward_matching(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Feeds matched by reference and amount, with what does not balance carried forward; one row per group.
+
+    Every counted feed row is also written under ``root``, one table per feed, with its resulting status.
+    """
+    feeds = reconciliation_for(spark, folder).valid
+    groups = checkpoint(match_groups(feeds))
+    root = root or new_run_path(spark, "carry_forward_matching")
+    for name in FEEDS:
+        matched_rows(feeds[name], SPECS[name].reference, groups).write.mode("errorifexists").parquet(f"{root}/{SPECS[name].table}")
+    return groups.select("REFERENCE", "group_no", "first_date", "matched_date", "n_rows",
+                         *[F.col(f"{n}_AMOUNT").cast("double").alias(f"{n}_AMOUNT") for n in FEEDS])

@@ -23,7 +23,8 @@ from ledgerloom.config import CSV_NULL_TOKENS
 
 # A cell may be as long as its file.
 csv.field_size_limit(2**31 - 1)
-_END = "__end_of_file__"
+# Stands on a line of its own after a file's last line; the NULs keep it apart from any real cell.
+_END = "\0end of file\0"
 
 
 class UnreadableFile(Exception):
@@ -55,42 +56,39 @@ def rename_header(names: list[str]) -> list[str]:
     return out
 
 
-def csv_table(data: bytes, closed_quotes: bool = False) -> tuple[list[str], list[list[str | None]]]:
+def csv_table(data: bytes) -> tuple[list[str], list[list[str | None]]]:
     """Header and rows of a UTF-8 CSV file, RFC 4180 quoting, blank lines skipped.
 
     Cells equal to a missing-value token read as null, as do cells of a short
-    row. A row longer than the header makes the file unreadable, and so does,
-    with ``closed_quotes``, a quoted cell that never ends.
+    row. The first of these makes the file unreadable: text that is not UTF-8
+    (outcome ``encoding``), a quoted cell that never ends and so swallows the
+    rest of the file (``open_quote``), no header line (``no_header``), and a row
+    longer than the header (``long_row``).
     """
     try:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError as e:
         raise UnreadableFile(f"not UTF-8: {e}", "encoding") from None
-    if closed_quotes:
-        last = None
-        for last in csv.reader(io.StringIO(f"{text}\n{_END}", newline="")):
-            pass
-        if last != [_END]:
-            raise UnreadableFile("a quoted cell never ends", "open_quote")
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-    header = None
+    header = too_long = None
     rows: list[list[str | None]] = []
-    try:
-        for rec in reader:
-            if not rec:
-                continue
-            if header is None:
-                header = rename_header(rec)
-                continue
-            if len(rec) > len(header):
-                raise UnreadableFile(f"row {len(rows) + 1} has {len(rec)} fields, header has {len(header)}", "long_row")
+    # An open quote would take in the line appended here.
+    rec = None
+    for rec in csv.reader(io.StringIO(f"{text}\n{_END}", newline="")):
+        if not rec or rec == [_END]:
+            continue
+        if header is None:
+            header = rename_header(rec)
+        elif len(rec) > len(header):
+            too_long = too_long or f"row {len(rows) + 1} has {len(rec)} fields, header has {len(header)}"
+        elif too_long is None:
             cells = [None if v in CSV_NULL_TOKENS else v for v in rec]
-            cells += [None] * (len(header) - len(cells))
-            rows.append(cells)
-    except csv.Error as e:
-        raise UnreadableFile(f"csv: {e}") from None
+            rows.append(cells + [None] * (len(header) - len(cells)))
+    if rec != [_END]:
+        raise UnreadableFile("a quoted cell never ends", "open_quote")
     if header is None:
         raise UnreadableFile("no header line", "no_header")
+    if too_long:
+        raise UnreadableFile(too_long, "long_row")
     return header, rows
 
 
@@ -229,12 +227,9 @@ def xlsx_table(data: bytes, skip_rows: int = 0) -> tuple[list[str], list[list[st
 
 
 def _grid_to_table(grid: dict[int, dict[int, str | None]], skip_rows: int) -> tuple[list[str], list[list[str | None]]]:
-    if not grid:
-        raise UnreadableFile("empty sheet")
-    first, last = 1, max(grid)
-    header_row = first + skip_rows
-    if header_row > last:
-        raise UnreadableFile("no header row")
+    header_row = 1 + skip_rows
+    if header_row > max(grid, default=0):  # a sheet without a header is read in full: it has no columns and no rows
+        return [], []
     hdr_cells = grid.get(header_row, {})
     width = max([c + 1 for r in grid.values() for c, v in r.items() if v is not None] or [0])
     width = max(width, max([c + 1 for c, v in hdr_cells.items() if v is not None] or [0]))

@@ -5,8 +5,8 @@ whose decoded subject matches the search (every match counts), decodes their
 accepted attachments into long-form cells and appends them to a store under
 an attempt folder recorded in an append-only manifest, so a replayed batch
 is not stored twice. A message whose ZIP attachment cannot be read
-contributes no cells; its (seq, part_no, filename) go to a quarantine
-table. The combined view - header union names included - is computed over
+contributes no cells. Files that cannot be read go to a quarantine table,
+byte for byte, with their place and reason. The combined view - header union names included - is computed over
 everything stored when it is read.
 """
 
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ledgerloom.config import BANNER_MARKER
 from ledgerloom.operators.ingest import LONG_COLUMNS, header_union, with_file_order
 from ledgerloom.operators.mail import accepted_attachments, decode_attachments, explode_parts, message_headers
-from ledgerloom.session import checked_broadcast, new_run_path
+from ledgerloom.session import checked_broadcast, checkpoint, discard, new_run_path
 from ledgerloom.sinks.publish import append_manifest, new_run_id, read_manifest
+from ledgerloom.sinks.statements import set_aside
 
 CELLS_UNIT = "mail_cells"
 QUARANTINE_UNIT = "mail_quarantine"
@@ -42,17 +43,13 @@ def process_batch(spark: SparkSession, root: str, mailbox: str, search_text: str
     messages = batch.join(wanted.select("seq"), "seq", "left_semi")
     files = accepted_attachments(explode_parts(messages)).withColumn(
         "skip_rows", F.when((F.col("ext") == "xlsx") & F.lit(BANNER_MARKER in search_text), 1).otherwise(0).cast("int"))
-    cells = decode_attachments(files.select("seq", "part_no", "ext", "skip_rows", "payload")).persist()
-    try:
-        bad = cells.filter((F.col("kind") == "zip") & F.col("error").isNotNull())
-        bad_parts = bad.select("seq", "part_no").join(files.select("seq", "part_no", "filename"), ["seq", "part_no"])
-        good = cells.join(bad.select("seq").distinct(), "seq", "left_anti")
-        cells_path = f"{root}/cells/batch={batch_id}/{new_run_id()}"
-        quarantine_path = f"{root}/quarantine/batch={batch_id}/{new_run_id()}"
-        good.write.mode("errorifexists").parquet(cells_path)
-        bad_parts.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        cells.unpersist()
+    cells = checkpoint(decode_attachments(files, tags=("filename",)))
+    quarantine_path = f"{root}/quarantine/batch={batch_id}/{new_run_id()}"
+    lost = set_aside(cells, quarantine_path, ("filename",))
+    bad = lost.filter(F.col("kind") == "zip").select("seq").distinct()
+    cells_path = f"{root}/cells/batch={batch_id}/{new_run_id()}"
+    cells.drop("filename", "unread").join(bad, "seq", "left_anti").write.mode("errorifexists").parquet(cells_path)
+    discard(cells)
     append_manifest(spark, root, [
         (f"{CELLS_UNIT}/{batch_id}", None, None, None, tag, cells_path, None, None),
         (f"{QUARANTINE_UNIT}/{batch_id}", None, None, None, tag, quarantine_path, None, None),
@@ -65,7 +62,7 @@ def stored_cells(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
-def quarantined_archives(spark: SparkSession, root: str) -> DataFrame | None:
+def quarantined_files(spark: SparkSession, root: str) -> DataFrame | None:
     paths = [r["path"] for r in read_manifest(spark, root).filter(F.col("unit").startswith(QUARANTINE_UNIT))
              .select("path").collect()]
     return spark.read.parquet(*paths) if paths else None

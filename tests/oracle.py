@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("ledger_feed", "txn_feed", "loyalty_feed", "source_map", "recon_audit")
+TABLES = ("ledger_feed", "txn_feed", "loyalty_feed", "source_map", "recon_audit", "ingest_manifest")
 
 
 def duckdb_rows(folder: str, sql: str):

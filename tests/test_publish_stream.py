@@ -15,7 +15,7 @@ from ledgerloom.plans import publish_jobs, reconcile_jobs
 from ledgerloom.sinks.publish import read_manifest
 from ledgerloom.sinks.reports import published_report
 from ledgerloom.streaming.feeds import run_feed_stream
-from ledgerloom.streaming.mail import quarantined_archives, run_mail_stream
+from ledgerloom.streaming.mail import quarantined_files, run_mail_stream
 
 
 def _rows(df):
@@ -109,7 +109,7 @@ def test_mail_stream_resumes_and_quarantines_bad_archives(spark, sf001, scratch)
     expected = mail_jobs.ingest_all_matches(spark, clean)
     assert _rows(got) == _rows(expected)
     assert len(bad) > 0
-    assert {r["seq"] for r in quarantined_archives(spark, root).collect()} == bad
+    assert {r["seq"] for r in quarantined_files(spark, root).collect()} == bad
 
 
 def test_distributed_row_number_matches_window_with_a_hot_group(spark):

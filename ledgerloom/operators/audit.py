@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.ranking import distributed_row_number
+
 AUDIT_COLUMNS = ["REFERENCE", "p_transactionid", "TXN_DATE", "ALP_AMOUNT", "THREE_WAY_REMARKS", "ACTION"]
 
 
@@ -40,16 +42,22 @@ def reference_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("REFERENCE").agg(F.count("REFERENCE").alias("REFERENCE_COUNT"))
 
 
-def reference_counts_page(df: DataFrame, n: int, offset: int = 0) -> DataFrame:
+# Up to so many groups, a page is cheapest as a top-k that one task merges.
+TOP_K_ROWS = 100_000
+
+
+def reference_counts_page(df: DataFrame, n: int, offset: int = 0, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
     """One page of reference groups, ordered by REFERENCE with null first.
 
-    Ordering then limiting plans as a top-k (TakeOrderedAndProject): each task
-    keeps its best ``offset + n`` groups, so the page never needs a full sort.
+    For a small page each task keeps its best ``offset + n`` groups and one task merges them. For a larger one the
+    groups are numbered across range partitions and the page is cut by number, so that no task holds it whole.
     """
-    ordered = reference_counts(df).orderBy(F.col("REFERENCE").asc_nulls_first())
-    if offset:
-        ordered = ordered.offset(offset)
-    return ordered.limit(n)
+    order = F.col("REFERENCE").asc_nulls_first()
+    counts = reference_counts(df)
+    if offset + n <= top_k_rows:
+        return counts.orderBy(order).offset(offset).limit(n)
+    numbered = distributed_row_number(counts, [], [order], "row_no")
+    return numbered.filter((F.col("row_no") > offset) & (F.col("row_no") <= offset + n)).drop("row_no").orderBy(order)
 
 
 def amount_by_remark(df: DataFrame) -> DataFrame:

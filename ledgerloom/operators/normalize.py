@@ -91,15 +91,6 @@ def failed_dates(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def drop_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose statement_date is not in ``dates``.
-
-    ``dates`` has one row per failed day, so it is tiny; adaptive execution
-    turns this into a broadcast anti join from its measured size.
-    """
-    return df.join(dates, "statement_date", "left_anti")
-
-
 def normalize(df: DataFrame, spec: FeedSpec, source_map: DataFrame) -> DataFrame:
     """Canonical columns; every other input column passes through in input order.
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import ALP, CAPILLARY, SAP, SPECS, FeedSpec
-from ledgerloom.functions import blank_to_empty, first_non_blank
+from ledgerloom.functions import EXACT, amount_value, blank_to_empty, date_text, first_non_blank
 from ledgerloom.operators.labels import ACTION, REMARK, classify, three_way_label
-from ledgerloom.operators.normalize import q
+from ledgerloom.operators.normalize import q, row_malformed
 from ledgerloom.operators.skew import split_hot_join
 
 SUMMARY_KEYS = ["statement_date", "REFERENCE", "MATCHING_STATUS"]
+ROLLUP_KEYS = ["REFERENCE", "DATE", "CARRY_FORWARD", "MATCHING_STATUS", "SOURCE"]
 KEEP_FIRST_ORDER = ["DATE", "CARRY_FORWARD", "SOURCE"]
 
 
@@ -49,27 +50,50 @@ def feed_rollup(normalized: DataFrame, spec: FeedSpec, presence: DataFrame, hot:
     )
 
 
-def feed_rollups(normalized: dict[str, DataFrame], presence: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """The rollups of all three feeds from one union, one aggregation and one label join.
+def feed_groups(feeds: dict[str, DataFrame]) -> DataFrame:
+    """The three feeds added up per distinct rollup key, before any date is judged: one scan of each feed.
 
-    Returns feed, statement_date, REFERENCE, DOC_NO ('' outside the ledger),
-    DATE, 3_WAY_REMARKS, ACTION, CARRY_FORWARD, MATCHING_STATUS, SOURCE,
-    AMOUNT and COUNT. Equivalent to :func:`feed_rollup` per feed, with a
-    single shuffle for the aggregation instead of three.
+    Everything the summaries need follows from this table: which dates hold malformed values (``MALFORMED`` rows),
+    where each reference occurs (``ROWS``), and the rollups (``AMOUNT`` and ``COUNT``). SOURCE is still the source id
+    and DOC_NO is '' outside the ledger. Totals are exact decimals; ``LARGE`` holds amounts too large for one.
     """
-    keys = ["REFERENCE", "DATE", "CARRY_FORWARD", "MATCHING_STATUS", "SOURCE"]
     parts = []
     for name in (SAP, ALP, CAPILLARY):
-        df = normalized[name]
-        parts.append(df.select(
-            F.lit(name).alias("feed"), "statement_date",
-            *[blank_to_empty(q(c)).alias(c) for c in keys],
+        spec = SPECS[name]
+        exact = F.trim(q(spec.amount)).try_cast(EXACT)
+        value = amount_value(q(spec.amount))
+        parts.append(feeds[name].select(
+            F.lit(name).alias("feed"), "statement_date", blank_to_empty(q(spec.reference)).alias("REFERENCE"),
             (blank_to_empty(q("DOC_NO")) if name == SAP else F.lit("")).alias("DOC_NO"),
-            F.col("DC_AMOUNT"), q("FEED_FILE_NAME"),
-        ))
-    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    grouped = u.groupBy("feed", "statement_date", "DOC_NO", *keys).agg(
-        F.sum("DC_AMOUNT").alias("AMOUNT"), F.count("FEED_FILE_NAME").alias("COUNT"))
+            blank_to_empty(date_text(q(spec.date), spec.date_form)).alias("DATE"),
+            *[blank_to_empty(q(c)).alias(c) for c in ("CARRY_FORWARD", "MATCHING_STATUS", "SOURCE")],
+            F.when(value.isNotNull(), exact).alias("exact"), F.when(exact.isNull(), value).alias("large"),
+            q("FEED_FILE_NAME").alias("file"), row_malformed(spec).alias("malformed")))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.groupBy("feed", "statement_date", "DOC_NO", *ROLLUP_KEYS).agg(
+        F.sum("exact").alias("AMOUNT"), F.sum("large").alias("LARGE"), F.count("file").alias("COUNT"),
+        F.count(F.lit(1)).alias("ROWS"), F.count_if("malformed").alias("MALFORMED"))
+
+
+def group_presence(groups: DataFrame) -> DataFrame:
+    """As :func:`ledgerloom.operators.presence.reference_presence`, from the feeds' groups."""
+    own = lambda n: F.when(F.col("feed") == n, F.col("ROWS")).otherwise(0)
+    return groups.filter("REFERENCE != ''").groupBy("statement_date", "REFERENCE").agg(
+        *[F.sum(own(n)).alias(f"{n}_rows") for n in (SAP, ALP, CAPILLARY)])
+
+
+def feed_rollups(groups: DataFrame, source_map: DataFrame, presence: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The rollups of all three feeds from their groups: source names looked up, labels added.
+
+    Returns feed, statement_date, REFERENCE, DOC_NO ('' outside the ledger),
+    DATE, 3_WAY_REMARKS, ACTION, CARRY_FORWARD, MATCHING_STATUS, SOURCE,
+    AMOUNT and COUNT. Equivalent to :func:`feed_rollup` per feed.
+    """
+    names = source_map.select(F.col("source_id").alias("SOURCE"), F.col("source_name").alias("__name"))
+    named = groups.join(names, "SOURCE", "left").withColumn("SOURCE", blank_to_empty("__name"))
+    total = F.coalesce(F.sum("AMOUNT").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("LARGE"), F.lit(0.0))
+    grouped = named.groupBy("feed", "statement_date", "DOC_NO", *ROLLUP_KEYS).agg(
+        total.alias("AMOUNT"), F.sum("COUNT").alias("COUNT"))
     p = presence.select("statement_date", F.col("REFERENCE").alias("__ref"),
                         *[F.col(f"{n}_rows").alias(f"__{n}") for n in (SAP, ALP, CAPILLARY)])
     if hot is not None:

@@ -4,10 +4,8 @@ A reference can carry a third of a feed. Shuffling such a key sends all its
 rows to one task, so the heavy keys are split off: their rows join a broadcast
 copy of the matching right-side rows map-side, with no shuffle of the heavy
 side, while every other row takes the ordinary shuffle join. The broadcast set
-is bounded by construction: at most ``max_keys`` keys, taken in descending
-weight, each carrying at least ``min_rows`` rows. Keys heavier than the bound
-that do not fit stay on the shuffle path, where adaptive skew-join splitting
-still applies, so no row is ever dropped.
+is bounded by construction: a heavy key carries at least one in ``SHARE`` of
+all rows, so there are at most ``SHARE`` of them.
 """
 
 from __future__ import annotations
@@ -18,16 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HOT = "__hot_key"
+# A key is heavy from this fraction of all rows on, as a divisor. Lighter ones fit well into one of many tasks.
+SHARE = 1_000
 
 
-def hot_keys(weights: DataFrame, keys: Sequence[str], weight_col: str, min_rows: int, max_keys: int) -> DataFrame:
-    """At most ``max_keys`` heaviest keys whose weight reaches ``min_rows``."""
-    return (
-        weights.filter(F.col(weight_col) >= F.lit(min_rows))
-        .orderBy(F.col(weight_col).desc(), *keys)
-        .limit(max_keys)
-        .select(*keys)
-    )
+def hot_keys(weights: DataFrame, keys: Sequence[str], weight_col: str, min_rows: int, total: int) -> DataFrame:
+    """The keys whose weight reaches both ``min_rows`` and one in ``SHARE`` of the ``total``."""
+    return weights.filter(F.col(weight_col) >= max(min_rows, -(-total // SHARE), 1)).select(*keys)
 
 
 def keys_frame(spark, keys: Sequence[str], types: Sequence[str], values: list[tuple]) -> DataFrame | None:

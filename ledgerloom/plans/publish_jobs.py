@@ -20,8 +20,9 @@ from ledgerloom.operators.rollup import order_summary
 from ledgerloom.plans.reconcile import Reconciliation
 from ledgerloom.plans.reconcile_jobs import reconciliation_for
 from ledgerloom.session import new_run_path, work_path
+from ledgerloom.sinks.folders import existing
 from ledgerloom.sinks.publish import append_manifest, current_units, new_run_id
-from ledgerloom.sinks.reports import publish_reports
+from ledgerloom.sinks.reports import publish_reports, withdraw_reports
 
 REPORT_ORDER = (SUMMARY_REPORT, REPORT_NAMES[SAP], REPORT_NAMES[ALP], REPORT_NAMES[CAPILLARY])
 
@@ -55,19 +56,22 @@ def publish(spark: SparkSession, recon: Reconciliation, root: str) -> DataFrame:
     """
     check_required(recon.feeds)
     quarantine(spark, all_rejects(recon.feeds), root)
-    folders: dict[str, str] = {}
+    withdraw_reports(spark, root, recon.failed_list)
+    folders: dict[str, list[str]] = {}
     published = publish_reports(spark, root, report_frames(recon), written_to=folders)
     record_label_counts(spark, root, folders)
     return published
 
 
-def record_label_counts(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
+def record_label_counts(spark: SparkSession, root: str, folders: dict[str, list[str]]) -> None:
     """Remark and action frequencies per feed and date, read from the detail reports just written."""
     frames = {
-        name: spark.read.schema("STATEMENT_DATE date, `3_WAY_REMARKS` string, ACTION string").parquet(folders[REPORT_NAMES[name]])
+        name: spark.read.schema("STATEMENT_DATE date, `3_WAY_REMARKS` string, ACTION string").parquet(*folders[REPORT_NAMES[name]])
         .withColumnRenamed("STATEMENT_DATE", "statement_date")
-        for name in FEEDS
+        for name in FEEDS if folders[REPORT_NAMES[name]]
     }
+    if not frames:
+        return
     counts_path = f"{root}/label_counts/{new_run_id()}"
     quality.label_counts(frames).write.mode("errorifexists").parquet(counts_path)
 
@@ -95,7 +99,10 @@ def reconcile_statement_dates(spark: SparkSession, folder: str, root: str | None
 
 def reconcile_one_statement_date(spark: SparkSession, folder: str, statement_date: str = "2024-02-01",
                                  root: str | None = None) -> DataFrame:
-    """Reconcile and publish one statement date; its summary rows (none when it failed)."""
+    """Reconcile and publish one statement date; its summary rows (none when it failed).
+
+    A date that fails has no current reports: those of an earlier run, made from other rows, are withdrawn.
+    """
     root = root or work_path(spark, "reconcile_one_statement_date")
     day = dt.date.fromisoformat(str(statement_date))
     full = reconciliation_for(spark, folder, materialize=True)
@@ -103,17 +110,19 @@ def reconcile_one_statement_date(spark: SparkSession, folder: str, statement_dat
     check_required(recon.feeds)
     if recon.failed_list:
         quarantine(spark, all_rejects(recon.feeds), root)
+        withdraw_reports(spark, root, recon.failed_list)
         return order_summary(recon.summary()).limit(0)
     publish_reports(spark, root, report_frames(recon))
     return order_summary(recon.summary())
 
 
 def published_dates(spark: SparkSession, root: str) -> list:
-    """Statement dates whose four reports are all current in the manifest under ``root``."""
+    """Statement dates whose four reports are all current in the manifest under ``root``, with their folder in place."""
     units = current_units(spark, root).filter(F.col("report").isin(*REPORT_ORDER) & F.col("path").isNotNull())
-    complete = units.groupBy("statement_date").agg(F.countDistinct("report").alias("n")).filter(
-        F.col("n") == len(REPORT_ORDER))
-    return sorted(r[0] for r in complete.collect())
+    complete = units.groupBy("statement_date", "folder").agg(F.countDistinct("report").alias("n")).filter(
+        F.col("n") == len(REPORT_ORDER)).collect()
+    there = existing(spark, [f"{root}/{r['folder']}" for r in complete])
+    return sorted(r["statement_date"] for r in complete if f"{root}/{r['folder']}" in there)
 
 
 def reconcile_incremental(spark: SparkSession, folder: str, root: str | None = None,

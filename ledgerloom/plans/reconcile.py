@@ -1,16 +1,18 @@
 """The three-way reconciliation as one plan with a few materialised joints.
 
 :class:`Reconciliation` wires the operators together once: validation,
-presence, normalisation, labels, rollups and summaries. Three inputs are
-shared by many branches and are materialised once, in the shared checkpoint
-folder, so that branches read them instead of recomputing them and a lost
-executor does not replay the whole lineage:
-
-* the failed statement dates, collected to the driver - there is at most one
-  per calendar day, so the list is bounded by the calendar, not the data - and
-  applied as a filter that reaches the Parquet scan;
-* the reference presence table, read by every label join;
+presence, normalisation, labels, rollups and summaries. What many branches
+share is materialised once, in the shared checkpoint folder, so that branches
+read it instead of recomputing it and a lost executor does not replay the whole
+lineage:
+
+* the feeds added up by rollup key, the only scan of the feeds that a summary needs;
+* the reference presence of the valid dates, read by every label join;
 * the three feed rollups, read by the summaries and the keep-first view.
+
+The failed statement dates are collected to the driver - there is at most one
+per calendar day, so the list is bounded by the calendar, not the data - and
+applied as a filter that reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 from ledgerloom.config import ALP, CAPILLARY, FEEDS, SAP, SPECS
 from ledgerloom.operators.labels import classify
 from ledgerloom.operators.layout import detail_report
-from ledgerloom.operators.normalize import failed_dates, failed_dates_of, normalize
+from ledgerloom.operators.normalize import failed_dates_of, normalize
 from ledgerloom.operators.presence import reference_presence
-from ledgerloom.functions import blank_to_empty
 from ledgerloom.operators.skew import hot_keys, keys_frame
-from ledgerloom.session import checkpoint, hot_key_rows, max_hot_keys
+from ledgerloom.session import checkpoint, hot_key_rows
 from ledgerloom.operators.rollup import (
+    feed_groups,
     feed_rollup,
     feed_rollups,
+    group_presence,
     keep_first_flags,
     reconciliation_summary,
     summed_summary,
@@ -55,65 +58,40 @@ class Reconciliation:
     def spark(self) -> SparkSession:
         return self.source_map.sparkSession
 
-    @cached_property
-    def presence_all(self) -> DataFrame:
-        """Reference presence per statement date over every date, with per-feed row counts.
+    def _stored(self, df: DataFrame) -> DataFrame:
+        return checkpoint(df) if self.materialize else df
 
-        Presence is judged per date, so restricted to the valid dates this is
-        exactly the presence of the validated feeds; one table serves both.
-        Materialised (by default) because every label join, the rollups and
-        the heavy-key search read it.
-        """
-        p = reference_presence(self.feeds)
-        return checkpoint(p) if self.materialize else p
+    def _hot_references(self, presence: DataFrame) -> dict[str, DataFrame | None]:
+        """Per feed, the (statement_date, REFERENCE) keys that carry many of its rows, or None; bounded lists."""
+        keys = ["statement_date", "REFERENCE"]
+        totals = presence.agg(*[F.sum(f"{n}_rows").alias(n) for n in FEEDS]).first()
+        parts = [hot_keys(presence, keys, f"{n}_rows", hot_key_rows(self.spark), totals[n] or 0).withColumn("feed", F.lit(n))
+                 for n in FEEDS]
+        found = reduce(DataFrame.unionByName, parts).collect()
+        return {n: keys_frame(self.spark, keys, ["date", "string"], [tuple(r)[:2] for r in found if r["feed"] == n])
+                for n in FEEDS}
 
+    # --- row-level labels over every statement date (no date is judged here) ---
     @cached_property
-    def _facts(self) -> list:
-        """One small job: failed statement dates and heavy references.
-
-        Both results are bounded - at most one failed date per calendar day,
-        at most ``spark.ledgerloom.maxHotKeys`` heavy keys per kind with
-        ``spark.ledgerloom.hotKeyRows`` rows or more - so they are collected
-        to the driver. Heavy (date, reference) keys per feed come from the
-        presence row counts; heavy summary keys from ledger rows per
-        (date, reference, status), which bound the ledger groups per key.
-        """
-        none = F.lit(None).cast("string")
-        min_rows, max_keys = hot_key_rows(self.spark), max_hot_keys(self.spark)
-        parts = [failed_dates(self.feeds).select(
-            F.lit("failed").alias("kind"), "statement_date", none.alias("REFERENCE"), none.alias("feed"),
-            none.alias("MATCHING_STATUS"))]
-        for name in FEEDS:
-            heavy = hot_keys(self.presence_all, ["statement_date", "REFERENCE"], f"{name}_rows", min_rows, max_keys)
-            parts.append(heavy.select(F.lit("hot").alias("kind"), "statement_date", "REFERENCE",
-                                      F.lit(name).alias("feed"), none.alias("MATCHING_STATUS")))
-        ledger = self.feeds[SAP].select(
-            "statement_date", blank_to_empty(F.col(SPECS[SAP].reference)).alias("REFERENCE"),
-            blank_to_empty(F.col("MATCHING_STATUS")).alias("MATCHING_STATUS"))
-        summary_weights = ledger.groupBy("statement_date", "REFERENCE", "MATCHING_STATUS").agg(
-            F.count(F.lit(1)).alias("__n"))
-        heavy_summary = hot_keys(summary_weights, ["statement_date", "REFERENCE", "MATCHING_STATUS"], "__n",
-                                 min_rows, max_keys)
-        parts.append(heavy_summary.select(F.lit("hot_summary").alias("kind"), "statement_date", "REFERENCE",
-                                          none.alias("feed"), "MATCHING_STATUS"))
-        return reduce(DataFrame.unionByName, parts).collect()
-
-    def hot(self, name: str) -> DataFrame | None:
-        """(statement_date, REFERENCE) keys carrying many rows of one feed, or None."""
-        values = [(r["statement_date"], r["REFERENCE"]) for r in self._facts
-                  if r["kind"] == "hot" and r["feed"] == name]
-        return keys_frame(self.spark, ["statement_date", "REFERENCE"], ["date", "string"], values)
+    def _every_date(self) -> tuple[DataFrame, dict]:
+        presence = self._stored(reference_presence(self.feeds))
+        return presence, self._hot_references(presence)
 
-    # --- row-level labels over every statement date (no date is failed here) ---
     def labelled_raw(self, name: str) -> DataFrame:
         """Input rows of one feed with three-way labels, all statement dates."""
-        return classify(self.feeds[name], SPECS[name], self.presence_all, hot=self.hot(name))
+        presence, hot = self._every_date
+        return classify(self.feeds[name], SPECS[name], presence, hot=hot[name])
 
     # --- validated reconciliation: failed statement dates left out ---
+    @cached_property
+    def groups(self) -> DataFrame:
+        """The feeds added up by rollup key, stored once: failed dates, presence and rollups are all read from it."""
+        return self._stored(feed_groups(self.feeds))
+
     @cached_property
     def failed_list(self) -> list:
         """Failed statement dates, sorted; at most one entry per calendar day."""
-        return sorted(r["statement_date"] for r in self._facts if r["kind"] == "failed")
+        return sorted(r[0] for r in self.groups.filter("MALFORMED > 0").select("statement_date").distinct().collect())
 
     @cached_property
     def valid(self) -> dict[str, DataFrame]:
@@ -121,8 +99,16 @@ class Reconciliation:
 
     @cached_property
     def presence(self) -> DataFrame:
-        """Presence over the valid dates: the shared presence table without failed dates."""
-        return without_dates(self.presence_all, self.failed_list)
+        """Reference presence over the valid dates, with per-feed row counts."""
+        return self._stored(group_presence(without_dates(self.groups, self.failed_list)))
+
+    @cached_property
+    def _hot(self) -> dict[str, DataFrame | None]:
+        return self._hot_references(self.presence)
+
+    def hot(self, name: str) -> DataFrame | None:
+        """(statement_date, REFERENCE) keys carrying many rows of one feed, or None."""
+        return self._hot[name]
 
     def normalized(self, name: str) -> DataFrame:
         if name not in self._normalized:
@@ -159,9 +145,8 @@ class Reconciliation:
         Left lazy, each branch would recompute its feed's part, because the
         optimiser pushes the per-feed filter below the shared aggregation.
         """
-        stored = feed_rollups({n: self.normalized(n) for n in FEEDS}, self.presence, hot=self.hot(SAP))
-        if self.materialize:
-            stored = checkpoint(stored)
+        valid = without_dates(self.groups, self.failed_list)
+        stored = self._stored(feed_rollups(valid, self.source_map, self.presence, hot=self.hot(SAP)))
         out = {}
         for n in FEEDS:
             out[n] = stored.filter(F.col("feed") == n).select(
@@ -185,8 +170,10 @@ class Reconciliation:
             raise ValueError("collapse must be 'first' or 'sum'")
         r = self.rollups
         keys = ["statement_date", "REFERENCE", "MATCHING_STATUS"]
-        heavy = [tuple(row[k] for k in keys) for row in self._facts if row["kind"] == "hot_summary"]
-        hot = keys_frame(self.spark, keys, ["date", "string", "string"], heavy)
+        weights = r[SAP].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        total = r[SAP].count()
+        heavy = hot_keys(weights, keys, "n", hot_key_rows(self.spark), total).collect() if total >= hot_key_rows(self.spark) else []
+        hot = keys_frame(self.spark, keys, ["date", "string", "string"], [tuple(row) for row in heavy])
         return reconciliation_summary(r[SAP], r[ALP], r[CAPILLARY], hot=hot)
 
     def summary_summed(self) -> DataFrame:
@@ -195,16 +182,12 @@ class Reconciliation:
 
     def active_dates(self) -> DataFrame:
         """Non-failed statement dates with rows in any feed."""
-        parts = [self.valid[n].select("statement_date").distinct() for n in FEEDS]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+        return without_dates(self.groups, self.failed_list).select("statement_date").distinct()
 
     def conservation_gap(self) -> DataFrame:
         """Per date and feed: feed total, keep-first summary total, and their gap."""
-        feed_totals = None
-        for n in FEEDS:
-            part = self.normalized(n).select("statement_date", F.lit(n).alias("feed"), "DC_AMOUNT")
-            feed_totals = part if feed_totals is None else feed_totals.unionByName(part)
-        feed_totals = feed_totals.groupBy("statement_date", "feed").agg(F.sum("DC_AMOUNT").alias("feed_total"))
+        feed_totals = without_dates(self.groups, self.failed_list).groupBy("statement_date", "feed").agg(
+            (F.coalesce(F.sum("AMOUNT").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("LARGE"), F.lit(0.0))).alias("feed_total"))
         per_feed = F.explode(F.array(*[
             F.struct(F.lit(n).alias("feed"), F.col(f"{n}_AMOUNT").alias("amount")) for n in FEEDS
         ])).alias("g")

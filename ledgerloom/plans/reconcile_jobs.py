@@ -17,10 +17,10 @@ from ledgerloom.operators import crosschecks, quality
 from ledgerloom.operators.history import open_items
 from ledgerloom.operators.labels import ACTION, REMARK, TWO_WAY, two_way_remark
 from ledgerloom.operators.matching import match_groups, matched_rows
-from ledgerloom.operators.normalize import all_rejects, q, required_column_report
+from ledgerloom.operators.normalize import all_rejects, failed_dates, q, required_column_report
 from ledgerloom.operators.presence import missing_from_peers, presence_matrix
 from ledgerloom.operators.rollup import order_summary
-from ledgerloom.plans.reconcile import Reconciliation
+from ledgerloom.plans.reconcile import Reconciliation, without_dates
 from ledgerloom.session import checkpoint, new_run_path
 from ledgerloom.sinks.reports import spread_order
 from ledgerloom.sources.tables import load_feeds, load_source_map, load_table
@@ -325,9 +325,16 @@ def transaction_id_match(spark: SparkSession, folder: str) -> DataFrame:
     return crosschecks.match_transaction_ids(load_feeds(spark, folder))
 
 
+def _valid_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The feeds without the statement dates on which any of them holds a malformed value."""
+    feeds = load_feeds(spark, folder)
+    failed = [r[0] for r in failed_dates(feeds).collect()]
+    return {name: without_dates(feed, failed) for name, feed in feeds.items()}
+
+
 def status_amount_check(spark: SparkSession, folder: str) -> DataFrame:
     """References whose amounts contradict their matching status, on dates without malformed values."""
-    return crosschecks.contradicted_statuses(reconciliation_for(spark, folder).valid)
+    return crosschecks.contradicted_statuses(_valid_feeds(spark, folder))
 
 
 def explain_missing_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +347,7 @@ def carry_forward_matching(spark: SparkSession, folder: str, root: str | None =
 
     Every counted feed row is also written under ``root``, one table per feed, with its resulting status.
     """
-    feeds = reconciliation_for(spark, folder).valid
+    feeds = _valid_feeds(spark, folder)
     groups = checkpoint(match_groups(feeds))
     root = root or new_run_path(spark, "carry_forward_matching")
     for name in FEEDS:

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 # Row count above which one reference is split off and joined map-side.
 HOT_KEY_ROWS_CONF = "spark.ledgerloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
-# Most hot keys broadcast at once; heavier keys beyond it stay on the shuffle path.
-MAX_HOT_KEYS_CONF = "spark.ledgerloom.maxHotKeys"
-DEFAULT_MAX_HOT_KEYS = 1_000
 # Largest lookup table broadcast after counting it.
 BROADCAST_ROWS_CONF = "spark.ledgerloom.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 100_000
@@ -40,10 +37,6 @@ def hot_key_rows(spark: SparkSession) -> int:
     return _conf_int(spark, HOT_KEY_ROWS_CONF, DEFAULT_HOT_KEY_ROWS)
 
 
-def max_hot_keys(spark: SparkSession) -> int:
-    return _conf_int(spark, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a fresh local one only when none is set."""
     sc = spark.sparkContext

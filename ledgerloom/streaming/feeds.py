@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from ledgerloom.config import FEEDS, SPECS, SUMMARY_COLUMNS, SUMMARY_REPORT
 from ledgerloom.operators.normalize import all_rejects, check_required
 from ledgerloom.operators.rollup import order_summary
-from ledgerloom.plans.publish_jobs import REPORT_ORDER, quarantine, report_frames
+from ledgerloom.plans.publish_jobs import quarantine, report_frames
 from ledgerloom.plans.reconcile import Reconciliation
 from ledgerloom.session import new_run_path
 from ledgerloom.sinks.publish import append_manifest, current_units, new_run_id, read_manifest
-from ledgerloom.sinks.reports import publish_reports
+from ledgerloom.sinks.reports import publish_reports, withdraw_reports
 
 BATCH_UNIT = "bronze_batch"
 
@@ -40,7 +40,6 @@ def feed_stream(spark: SparkSession, landing: str, table: str, schema) -> DataFr
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", 1)
         .parquet(landing)
     )
 
@@ -105,10 +104,7 @@ def republish(spark: SparkSession, root: str, schemas: dict, source_map: DataFra
     failed = recon.failed_list
     if failed:
         quarantine(spark, all_rejects(recon.feeds).filter(F.col("statement_date").isin(failed)), root)
-        run_id = new_run_id()
-        withdrawn = [(f"{d.strftime('%d%m%Y')}/{r}", d, d.strftime("%d%m%Y"), r, run_id, None, 0, None)
-                     for d in failed for r in REPORT_ORDER]
-        append_manifest(spark, root, withdrawn)
+        withdraw_reports(spark, root, failed)
     good = [d for d in dates if d not in set(failed)]
     if good:
         publish_reports(spark, root, report_frames(recon.restricted_to(good)))

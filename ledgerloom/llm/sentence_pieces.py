@@ -26,8 +26,8 @@ from ledgerloom.session import ship_package
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 # Characters or words handled together, and token ids remembered per worker.
-PART = 1 << 20
-MOST_REMEMBERED = 1 << 23
+PART = 1 << 18
+MOST_REMEMBERED = 1 << 21
 
 codecs.register_error("each byte", lambda e: ("�" * (e.end - e.start), e.end))
 

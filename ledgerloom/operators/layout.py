@@ -39,10 +39,11 @@ def conform(df: DataFrame, leading: Sequence[str], trailing: Sequence[str] = ())
     The first of several same-named columns is kept; names are upper-cased
     afterwards and made unique.
     """
-    present = []
-    for c in df.columns:
-        if c not in present:
-            present.append(c)
+    present = list(dict.fromkeys(df.columns))
+    if len(present) < len(df.columns):
+        # Only by place can one of several same-named columns be picked.
+        places = [df.columns.index(c) for c in present]
+        df = df.toDF(*map(str, range(len(df.columns)))).select(*[q(str(i)).alias(c) for i, c in zip(places, present)])
     lead = list(dict.fromkeys(leading))
     tail = [c for c in trailing if c in present]
     extras = [c for c in present if c not in lead and c not in tail]

@@ -200,39 +200,22 @@ def loyalty_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate dashboards
 
-# Groups whose sketch estimate is at most this many distinct references are
-# counted exactly: a single register collision already exceeds 5% there.
-EXACT_DISTINCT_BELOW = 20_000
+# Values a sketch keeps, as a power of two: exact up to so many, with a standard error of 0.8% beyond.
+SKETCH_SIZE = 14
 
 
 def approx_distinct_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct non-blank references per statement date and feed, within 5% everywhere.
-
-    A HyperLogLog++ sketch (1% target error) estimates every group. Groups
-    estimated at no more than ``EXACT_DISTINCT_BELOW`` references are then
-    counted exactly with a two-level aggregation (distinct keys, then a count)
-    restricted to those groups; a sketch cannot promise 5% on a group of a
-    handful of references. The small-group list has one row per date and feed,
-    so it is broadcast.
+    """Distinct non-blank references per statement date and feed, within 5%.
+
+    A theta sketch keeps the smallest hashes of a group, so it counts small groups exactly and large ones closely, in
+    one aggregation whatever the group's size. A group without any reference counts 0.
     """
     feeds = load_feeds(spark, folder)
-    parts = [
-        feeds[n].select("statement_date", F.lit(n).alias("feed"), q(SPECS[n].reference).alias("ref"))
-        .filter(F.col("ref") != "")
-        for n in FEEDS
-    ]
-    keys = reduce(DataFrame.unionByName, parts)
-    rows = reduce(DataFrame.unionByName, [feeds[n].select("statement_date", F.lit(n).alias("feed")) for n in FEEDS])
-    estimate = rows.groupBy("statement_date", "feed").agg(F.lit(0).alias("__rows")).join(
-        keys.groupBy("statement_date", "feed").agg(F.approx_count_distinct("ref", rsd=0.01).alias("__hll")),
-        ["statement_date", "feed"], "left")
-    small = estimate.filter(F.coalesce(F.col("__hll"), F.lit(0)) <= EXACT_DISTINCT_BELOW).select("statement_date", "feed")
-    exact = (keys.join(F.broadcast(small), ["statement_date", "feed"], "left_semi")
-             .groupBy("statement_date", "feed", "ref").agg(F.lit(1).alias("__one"))
-             .groupBy("statement_date", "feed").agg(F.count(F.lit(1)).alias("__exact")))
-    return estimate.join(exact, ["statement_date", "feed"], "left").select(
-        "statement_date", "feed",
-        F.coalesce(F.col("__exact"), F.col("__hll"), F.lit(0)).cast("double").alias("estimate"))
+    rows = reduce(DataFrame.unionByName, [
+        feeds[n].select("statement_date", F.lit(n).alias("feed"), q(SPECS[n].reference).alias("ref")) for n in FEEDS])
+    sketch = F.theta_sketch_agg(F.when(F.col("ref") != "", F.col("ref")), SKETCH_SIZE)
+    return rows.groupBy("statement_date", "feed").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("estimate"))
 
 
 def approx_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:

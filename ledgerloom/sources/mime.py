@@ -114,7 +114,7 @@ def message_parts(content: bytes) -> list[dict]:
         parts.append({
             "part_no": i,
             "content_type": part.get_content_type().lower(),
-            "disposition": None if disposition is None else unfold(str(disposition)),
+            "disposition": None if disposition is None else str(disposition),
             "filename": part_filename(part),
             "n_bytes": None if container else len(payload),
             "payload": payload,

@@ -12,24 +12,26 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import table
-from ledgerloom.session import checkpoint, ship_package
+from ledgerloom.session import checkpoint, discard, ship_package
 
 END = (1).to_bytes(4, "little")
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, task int, nth long"
 
 
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, looked up once per word and worker.
 
     The tokenizer never joins characters across white space, so a text's ids
-    are its words' ids. A last full stop or comma after a letter is a token run
+    are its words' ids. A last full stop or comma after an ASCII letter is a token run
     of its own, which lets "word," share the entry of "word".
     """
 
@@ -42,7 +44,7 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if len(text) > 1 and text[-1] in ".," and text[-2].isalpha() and "<|" not in text:
+        if len(text) > 1 and text[-1] in ".," and text[-2].isascii() and text[-2].isalpha() and "<|" not in text:
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -62,10 +64,14 @@ def word_ids(tokenizer: str) -> WordIds:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
-    """Pieces of at most ``most`` ids; ``ids`` holds them as little-endian 32-bit numbers."""
+    """Pieces of at most ``most`` ids; ``ids`` holds them as little-endian 32-bit numbers.
+
+    Each piece knows how many of its length came before it in its ``task``, which gives ranks without moving any ids.
+    """
 
     def cut(batches):
         words = word_ids(tokenizer)
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = []
@@ -74,9 +80,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
                     ids = words.text(text.as_py())
                     for at in range(0, len(ids), 4 * most):
                         piece = ids[at : at + 4 * most]
-                        rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])],
-                                      ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                        length = len(piece) // 4
+                        rows.append((doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, piece, task, seen[length]))
+                        seen[length] += 1
+                types = [pa.int64()] * 5 + [pa.binary(), pa.int32(), pa.int64()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "task", "nth"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -120,25 +129,24 @@ def places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int,
     return rows
 
 
-def pack(pieces: DataFrame, most: int, block_rows: int = 500) -> DataFrame:
+def pack(pieces: DataFrame, most: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``. ``pieces`` is read several times: write it out before."""
     spark = pieces.sparkSession
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    own = [c for c in pieces.columns if c not in ("task", "nth")]
+    per_task = checkpoint(pieces.groupBy("length", "task").agg(F.count("*").alias("n")))
+    counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     if not counts:
-        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
-    # Ranks within a length run over blocks, so that a length shared by very many pieces is spread out.
-    blocks = F.broadcast(spark.createDataFrame([(k, -(-n // block_rows)) for k, n in counts.items()], "length long, blocks long"))
-    dealt = pieces.join(blocks, "length").withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.col("blocks"))).drop("blocks")
-    earlier = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = (dealt.groupBy("length", "block").agg(F.count("*").alias("n"))
-              .select("length", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    own = F.row_number().over(Window.partitionBy("length", "block").orderBy("doc_id", "start", "ids_crc32")) - 1
-    ranked = dealt.withColumn("own", own).join(checkpoint(before), ["length", "block"]).withColumn("rank", F.col("before") + F.col("own"))
+        return pieces.select(*own, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    # The few counts are broadcast by the planner, so that the pieces and their ids stay where they are.
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = checkpoint(per_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    discard(per_task)
+    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth"))
     made = F.broadcast(spark.createDataFrame(places(pack_histogram(counts, most)),
                                              "l long, low long, high long, first long, offset long"))
     return (ranked.join(made, (F.col("length") == F.col("l")) & F.col("rank").between(F.col("low"), F.col("high")))
             .withColumn("sequence_id", F.col("first") + F.col("rank") - F.col("low"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+            .select(*own, "sequence_id", "offset"))
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, most: int = 2048) -> DataFrame:

@@ -69,6 +69,17 @@ def test_registered_columns_of_encoded_documents(spark, library, scratch):
     assert tuple(row) == (7, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(b"Hello there").hexdigest())
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.one_of(st.text(max_size=50), st.lists(st.sampled_from(["İ", "ß.", "É,", "a.", " ", "word,", "<|", "ı", "..", "\u00a0"]), max_size=12).map("".join)))
+def test_ids_for_packing_equal_the_tokenizer(text):
+    """Upper-case Turkish words before a comma once differed."""
+    from ledgerloom.llm import packing
+
+    words = packing.word_ids(packing.default_tokenizer())
+    ids = [*words.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert words.text(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 # ---------------------------------------------------------------- spelling
 
 def near(a: str, b: str) -> bool:

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import Counter
 from functools import lru_cache
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -31,7 +32,7 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, looked up once per word and worker.
 
     The tokenizer never joins characters across white space, so a text's ids
-    are its words' ids. A last full stop or comma after an ASCII letter is a token run
+    are its words' ids. A last full stop or comma after a letter is a token run
     of its own, which lets "word," share the entry of "word".
     """
 
@@ -44,7 +45,7 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if len(text) > 1 and text[-1] in ".," and text[-2].isascii() and text[-2].isalpha() and "<|" not in text:
+        if len(text) > 1 and text[-1] in ".," and normalize("NFC", text[-2]).lower().isalpha() and "<|" not in text:
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids)

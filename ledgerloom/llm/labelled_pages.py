@@ -29,4 +29,16 @@ PAGES = """
 <html><body><form method="post" action="/page" id="page"><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div id="main"><div class="story text" data-main><h1>Three words make a.</h1><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of.</p><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p></div></div><aside class="sidebar"><h3>Related</h3><ul><li><a href="/r">Another story</a></li></ul></aside><footer><p>Copyright 2020</p></footer></form></body></html>
 <html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><form class="search"><label>Search this site</label><input></form><article data-main><h1>Of the story that.</h1><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p><p>That people come to read on this page today one two three words make a sentence of the story that people come.</p><p>Come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read.</p></article><form class="newsletter subscribe"><p>Sign up for our letter.</p><label>Your address</label><input></form><footer><p>Copyright 2020</p></footer></body></html>
 <html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><form class="search"><label>Search this site</label><input></form><article data-main><h1>The story that people.</h1><p>The story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page.</p><p>People come to read on this page today one two three words make a sentence of the story that people come to.</p><p>To read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p></article><form class="newsletter subscribe"><p>Sign up for our letter.</p><label>Your address</label><input></form><footer><p>Copyright 2020</p></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>Story a.</h1><p>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three.</p><p>A sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p><p>Story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people.</p><section class="sources"><h2>Sources</h2><ul><li><a href="/r0">One two three words make a</a></li><li><a href="/r1">Two three words make a sentence</a></li><li><a href="/r2">Three words make a sentence of</a></li><li><a href="/r3">Words make a sentence of the</a></li><li><a href="/r4">Make a sentence of the story</a></li></ul></section></article><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><main data-main><h1>Story b.</h1><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words.</p><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the.</p><p>That people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come.</p><div class="references"><h2>Sources</h2><ol><li><a href="/r0">Two three words make a sentence</a></li><li><a href="/r1">Three words make a sentence of</a></li><li><a href="/r2">Words make a sentence of the</a></li><li><a href="/r3">Make a sentence of the story</a></li><li><a href="/r4">A sentence of the story that</a></li><li><a href="/r5">Sentence of the story that people</a></li></ol></div></main><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div class="content article-body" data-main><h1>Story c.</h1><p>Three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make.</p><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p><p>People come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to.</p><h2>Sources</h2><ul><li><a href="/r0">Three words make a sentence of</a></li><li><a href="/r1">Words make a sentence of the</a></li><li><a href="/r2">Make a sentence of the story</a></li><li><a href="/r3">A sentence of the story that</a></li><li><a href="/r4">Sentence of the story that people</a></li><li><a href="/r5">Of the story that people come</a></li><li><a href="/r6">The story that people come to</a></li></ul><div class="related" data-other><h3>More</h3><ul><li><a href="/r0">Three words make a sentence of</a></li><li><a href="/r1">Words make a sentence of the</a></li><li><a href="/r2">Make a sentence of the story</a></li></ul></div></div><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>Story d.</h1><p>Words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a.</p><p>The story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that.</p><p>Come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read.</p><div id="links"><h2>Sources</h2><ul><li><a href="/r0">Words make a sentence of the</a></li><li><a href="/r1">Make a sentence of the story</a></li><li><a href="/r2">A sentence of the story that</a></li><li><a href="/r3">Sentence of the story that people</a></li><li><a href="/r4">Of the story that people come</a></li></ul></div></article><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>Story e.</h1><p>Make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence.</p><p>Story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people.</p><p>To read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p><section class="sources"><h2>Sources</h2><ol><li><a href="/r0">Make a sentence of the story</a></li><li><a href="/r1">A sentence of the story that</a></li><li><a href="/r2">Sentence of the story that people</a></li><li><a href="/r3">Of the story that people come</a></li><li><a href="/r4">The story that people come to</a></li><li><a href="/r5">Story that people come to read</a></li></ol></section></article><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><main data-main><h1>Story f.</h1><p>A sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of.</p><p>That people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come.</p><p>Read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this.</p><div class="references"><h2>Sources</h2><ul><li><a href="/r0">A sentence of the story that</a></li><li><a href="/r1">Sentence of the story that people</a></li><li><a href="/r2">Of the story that people come</a></li><li><a href="/r3">The story that people come to</a></li><li><a href="/r4">Story that people come to read</a></li><li><a href="/r5">That people come to read on</a></li><li><a href="/r6">People come to read on this</a></li></ul></div></main><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div class="content article-body" data-main><h1>Story g.</h1><p>Sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the.</p><p>People come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to.</p><p>On this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page.</p><h2>Sources</h2><ul><li><a href="/r0">Sentence of the story that people</a></li><li><a href="/r1">Of the story that people come</a></li><li><a href="/r2">The story that people come to</a></li><li><a href="/r3">Story that people come to read</a></li><li><a href="/r4">That people come to read on</a></li></ul></div><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>Story h.</h1><p>Of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story.</p><p>Come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read.</p><p>This page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today.</p><div id="links"><h2>Sources</h2><ol><li><a href="/r0">Of the story that people come</a></li><li><a href="/r1">The story that people come to</a></li><li><a href="/r2">Story that people come to read</a></li><li><a href="/r3">That people come to read on</a></li><li><a href="/r4">People come to read on this</a></li><li><a href="/r5">Come to read on this page</a></li></ol></div><div class="related" data-other><h3>More</h3><ul><li><a href="/r0">Three words make a sentence of</a></li><li><a href="/r1">Words make a sentence of the</a></li><li><a href="/r2">Make a sentence of the story</a></li></ul></div></article><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>Story i.</h1><p>The story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that.</p><p>To read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on.</p><p>Page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one.</p><div class="references"><h2>Sources</h2><ul><li><a href="/r0">The story that people come to</a></li><li><a href="/r1">Story that people come to read</a></li><li><a href="/r2">That people come to read on</a></li><li><a href="/r3">People come to read on this</a></li><li><a href="/r4">Come to read on this page</a></li><li><a href="/r5">To read on this page today</a></li><li><a href="/r6">Read on this page today one</a></li></ul></div></article><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><main data-main><h1>Story j.</h1><p>Story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people.</p><p>Read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this.</p><p>Today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two.</p><h2>Sources</h2><ul><li><a href="/r0">Story that people come to read</a></li><li><a href="/r1">That people come to read on</a></li><li><a href="/r2">People come to read on this</a></li><li><a href="/r3">Come to read on this page</a></li><li><a href="/r4">To read on this page today</a></li></ul></main><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><div class="content article-body" data-main><h1>Story k.</h1><p>That people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come.</p><p>On this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page.</p><p>One two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three.</p><div id="links"><h2>Sources</h2><ol><li><a href="/r0">That people come to read on</a></li><li><a href="/r1">People come to read on this</a></li><li><a href="/r2">Come to read on this page</a></li><li><a href="/r3">To read on this page today</a></li><li><a href="/r4">Read on this page today one</a></li><li><a href="/r5">On this page today one two</a></li></ol></div></div><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
+<html><body><header class="site-header"><div class="logo">Daily</div><nav class="menu"><ul><li><a href="/a">Home</a></li><li><a href="/b">World</a></li></ul></nav></header><article data-main><h1>Story l.</h1><p>People come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to.</p><p>This page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today.</p><p>Two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words make a sentence of the story that people come to read on this page today one two three words.</p><section class="sources"><h2>Sources</h2><ul><li><a href="/r0">People come to read on this</a></li><li><a href="/r1">Come to read on this page</a></li><li><a href="/r2">To read on this page today</a></li><li><a href="/r3">Read on this page today one</a></li><li><a href="/r4">On this page today one two</a></li><li><a href="/r5">This page today one two three</a></li><li><a href="/r6">Page today one two three words</a></li></ul></section></article><footer class="footer"><a href="/i">Imprint</a></footer></body></html>
 """.strip().split("\n")

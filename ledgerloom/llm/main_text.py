@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from ledgerloom.llm.labelled_pages import PAGES
 from ledgerloom.llm.tables import table, without
 from ledgerloom.session import ship_package
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|[^<]+|<", re.S)
+#: A quote opens a value only behind an equals sign. A tag that never ends takes the rest of the page, as in browsers.
+TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|</?[a-zA-Z!?][^>]*(?:>|$)|[^<]+|<""", re.S)
 RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "noscript", "template", "svg", "title")}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
@@ -33,10 +35,11 @@ MAIN = re.compile(r"\bdata-(main|other)\b")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "words", "features", "chars", "linked", "main", "silent", "belief", "up")
+    __slots__ = ("tag", "parent", "words", "features", "chars", "linked", "main", "silent", "belief", "up", "block")
 
     def __init__(self, tag, parent, attributes=""):
         self.tag, self.parent = tag, parent
+        self.block = self if tag in BLOCKS or parent is None else parent.block
         self.silent = tag in SILENT or (parent is not None and parent.silent)
         words = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)).lower() if attributes else ""
         self.words = re.findall(r"[a-z]{2,}", words)
@@ -52,32 +55,41 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """Nodes, parents first, and the page's texts with their nodes; an empty text marks the edge of a block.
 
     Unclosed elements end where an enclosing one does; a new paragraph or list
-    item ends an open one.
+    item ends an open one, and the first text or element of the body ends an
+    open head. The time taken is in proportion to the page, however deeply its
+    elements are nested.
     """
     root = Node("html", None)
     nodes, texts, open_node, at = [root], [], root, 0
+    unclosed = Counter()
+
+    def close(node: Node) -> Node:
+        """Ends ``node`` and all that is open inside it."""
+        inner = open_node
+        while inner is not node.parent:
+            unclosed[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while at < len(page):
         m = TOKEN.match(page, at)
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
             if page[m.start()] != "<" or m.end() == m.start() + 1:
+                if open_node.tag == "head" and not m[0].isspace():
+                    open_node = close(open_node)
                 texts.append((open_node, m[0]))
-                link, node = False, open_node
-                while node is not None:
-                    link = link or node.tag == "a"
-                    node.chars += len(m[0])
-                    node.linked += len(m[0]) * link
-                    node = node.parent
+                open_node.chars += len(m[0])
             continue
         if tag in BLOCKS or tag == "br":
             texts.append((open_node, " " if tag == "br" else ""))
         if m[1]:
-            node = open_node
-            while node is not root and node.tag != tag:
-                node = node.parent
-            if node is not root:
-                open_node = node.parent
+            if unclosed[tag]:
+                node = open_node
+                while node.tag != tag:
+                    node = node.parent
+                open_node = close(node)
             continue
         if tag == "html" or tag in VOID:
             continue
@@ -87,15 +99,22 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
             end = RAW[tag].search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in BLOCKS:
-            node = open_node
-            while node is not root and node.tag not in BLOCKS:
-                node = node.parent
-            if node.tag == "p" or node.tag == tag == "li":
-                open_node = node.parent
+        if open_node.tag == "head":
+            open_node = close(open_node)
+        block = open_node.block
+        if tag in BLOCKS and (block.tag == "p" or block.tag == tag == "li"):
+            open_node = close(block)
         open_node = Node(tag, open_node, m[3])
+        unclosed[tag] += 1
         nodes.append(open_node)
+    for node in reversed(nodes[1:]):  # text counts for all elements around it
+        if node.tag == "a":
+            node.linked = node.chars
+        node.parent.chars += node.chars
+        node.parent.linked += node.linked
     for node in nodes:
+        if node.tag in ("html", "body"):  # they hold the whole page, so that their size says nothing about other elements
+            continue
         share = node.linked / node.chars if node.chars else 0
         node.features += [f"links {round(share * 4)}", f"length {min(4, int(math.log10(node.chars + 1)))}"]
     return nodes, texts

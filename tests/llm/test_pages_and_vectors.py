@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from ledgerloom.llm import main_text, url_filter, vector_neighbours
@@ -44,6 +46,31 @@ def test_reader_comments():
             assert main_text.trained().text(f"<body>{page}<footer>Imprint</footer></body>") == STORY_TEXT
 
 
+def test_pages_with_careless_markup():
+    # Made-up pages: a head that is never closed, an apostrophe in a value, a quote left open.
+    text = main_text.trained().text
+    assert text(f"<html><head><title>Flood</title><meta name=x><body><article>{STORY}</article>") == STORY_TEXT
+    assert text(f"<head><title>Flood</title><article>{STORY}</article>") == STORY_TEXT
+    for mark in ("data-x=it's", "title='open"):
+        assert text(f"<article><p {mark}>Water is still rising.</p>{STORY}</article>") == f"Water is still rising.\n{STORY_TEXT}"
+
+
+def test_sources_of_an_article():
+    # Made-up pages: a list of links belongs to the text in an article, not in a menu.
+    names = [f"Report number {i} of the river office" for i in range(4)]
+    links = "<ul>" + "".join(f'<li><a href="/r">{n}</a></li>' for n in names) + "</ul>"
+    for before, after in (("", ""), ('<section class="sources">', "</section>"), ('<div class="references">', "</div>")):
+        page = f"<body><nav class='menu'>{links}</nav><div class='menu'>{links}</div><article>{STORY}{before}<h2>Sources</h2>{links}{after}</article><footer>Imprint</footer></body>"
+        assert main_text.trained().text(page) == "\n".join([STORY_TEXT, "Sources", *names])
+
+
+def test_deeply_nested_page():
+    # Made-up page of 50,000 unclosed elements; a walk up from each would take minutes.
+    started = time.process_time()
+    assert main_text.trained().text("<article>" + "<font>word " * 50_000).split() == ["word"] * 50_000
+    assert time.process_time() - started < 30
+
+
 def test_urls(spark):
     urls = ["http://a.Example.com/en/1", "https://www.example.com/en/", "http://x.net/es/?q", "http://x.com", None, "no url",
             "https://best-casino-slots.example.org/en/1", "https://city-museum.example.org/en/1"]

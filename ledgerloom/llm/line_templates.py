@@ -2,10 +2,13 @@
 
 Lines are parsed like log messages, through a tree of fixed depth: first by
 number of words, then by the leading words. Words with digits count as
-variable from the start. A leaf holds as many templates as its lines form: each
-line is known by those of its words after the leading ones that are commonest at
-their place in the leaf, as many as lines must agree in, and lines known by the
-same words share a template. A template found in enough documents is
+variable from the start, unless little else is left of the line: dates, rows of
+numbers and the like are data, so they recur only where they are equal, and a
+line of nothing but numbers never does. A leaf holds as many templates as its
+lines form: each line is known by those of its fixed words after the leading
+ones that are commonest at their place in the leaf, as many as lines must agree
+in, and lines known by the same words share a template. A template found in
+enough documents is
 boilerplate: it stays in the document with the smallest id and is dropped from
 all others.
 
@@ -22,12 +25,15 @@ from ledgerloom.llm.tables import WORD, table, without
 from ledgerloom.session import checkpoint
 
 LEADING = 3
+#: A line with variables has at least so many fixed words, and no more variables than them; otherwise it is data.
+LEAST_FIXED = 2
+VARIABLE = "<*>"
 ADDED = ("n_lines", "n_dropped", "kept_text")
 
 
 def masked(line: Column) -> Column:
     """A line whose words with digits read as a variable."""
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ \t-\r0-9]*[0-9][^ \t-\r]*", "<*>")).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ \t-\r0-9]*[0-9][^ \t-\r]*", VARIABLE)).otherwise(line)
 
 
 def n_words(line: Column) -> Column:
@@ -42,19 +48,26 @@ def n_words(line: Column) -> Column:
 def recurring_lines(lines: DataFrame, agree: float, long_line: int, few: int, many: int) -> DataFrame:
     """(row, number) of the lines to drop, from ``lines`` (row, doc_id, number, line)."""
     # Wordless lines go first, so that the leaf is never null and no null check parses a line a second time.
-    worded = lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("line", F.trim(masked(F.col("line"))))
-    parsed = worded.select("row", "doc_id", "number", F.xxhash64(n_words(F.col("line")), F.substring_index("line", " ", LEADING)).alias("leaf"), "line")
+    worded = lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("__masked", F.trim(masked(F.col("line"))))
+    variables = (F.length("__masked") - F.length(F.replace("__masked", F.lit(VARIABLE), F.lit("")))) / len(VARIABLE)
+    worded = worded.withColumn("__words", n_words(F.col("__masked"))).withColumn("__fixed", F.col("__words") - variables)
+    # A line without variables is its own mask. Data keep their numbers and are compared as a whole.
+    data = (variables > 0) & ((F.col("__fixed") < LEAST_FIXED) | (2 * F.col("__fixed") < F.col("__words")))
+    worded = worded.where("__fixed > 0").withColumn("line", F.when(data, F.trim("line")).otherwise(F.col("__masked")))
+    leaf = F.when(data, F.xxhash64("line")).otherwise(F.xxhash64("__words", F.substring_index("line", " ", LEADING)))
+    parsed = worded.select("row", "doc_id", "number", leaf.alias("leaf"), "line")
     shared = parsed.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf")
     found = checkpoint(parsed.join(shared, "leaf").withColumn("exact", F.xxhash64("line")))
     distinct = found.groupBy("leaf", "exact").agg(F.count("*").alias("n"), F.first("line").alias("line"))
     distinct = checkpoint(distinct.select("leaf", "exact", "n", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("words")))
-    at = distinct.select("leaf", "exact", "n", F.posexplode("words").alias("place", "word")).where(F.col("place") >= LEADING)
+    at = distinct.select("leaf", "exact", "n", F.posexplode("words").alias("place", "word")).where((F.col("place") >= LEADING) & (F.col("word") != VARIABLE))
     at = at.select("leaf", "exact", "n", "place", F.xxhash64("leaf", "place", "word").alias("key"))
     # A word seen once at its place is in no other line.
     counted = at.groupBy("key").agg(F.sum("n").alias("seen")).where("seen > 1")
     known_by = at.join(counted, "key").groupBy("leaf", "exact").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("seen")).alias("rank"), "place", "key"))).alias("top"))
-    needed = F.ceil(F.round(agree * (F.size("words") - LEADING), 6)).cast("int")
+    fixed = F.size(F.filter(F.slice("words", LEADING + 1, F.greatest(F.size("words"), F.lit(1))), lambda w: w != VARIABLE))
+    needed = F.ceil(F.round(agree * fixed, 6)).cast("int")
     top = F.transform(F.slice("top", 1, F.greatest(needed, F.lit(0))), lambda x: x["key"])
     templates = distinct.join(known_by, ["leaf", "exact"], "left").select(
         "leaf", "exact", F.size("words").alias("length"),
@@ -70,9 +83,11 @@ def recurring_lines(lines: DataFrame, agree: float, long_line: int, few: int, ma
 def drop_recurring_lines(docs: DataFrame, agree: float = 0.8, long_line: int = 20, few: int = 2, many: int = 5) -> DataFrame:
     """``docs`` with ``n_lines``, ``n_dropped`` and ``kept_text``.
 
-    Lines of a template agree in at least the share ``agree`` of the words after
+    Lines of a template agree in at least the share ``agree`` of the fixed words after
     their leading ones. A template is boilerplate when at least ``few`` documents have it, for
-    lines of ``long_line`` words or more, or ``many`` for shorter ones. Null
+    lines of ``long_line`` words or more, or ``many`` for shorter ones. Lines
+    that consist of numbers for the most part must be equal to recur, and those
+    of numbers alone are kept. Null ids come first in the order of ids. Null
     text stays null and has no lines. Lines without words are kept. Rows equal
     in id and text count as one document. Input columns named like added ones
     are replaced.

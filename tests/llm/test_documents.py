@@ -179,6 +179,38 @@ def test_several_templates_in_a_leaf(spark):
     assert {r["doc_id"] for r in got if not r["n_dropped"]} == {0, 20, *range(35, 44)}
 
 
+def test_lines_of_numbers_and_dates_are_data(spark):
+    # Invented documents: dates and numbers of their own, a number that many share, and a notice in which only a number changes.
+    months = ("March", "April", "May")
+    data = [f"{i} {7 * i} {100 + i}\n{1 + i} {months[i % 3]} {2001 + i}\n13\n{i}" for i in range(12)]
+    rows = [(i, f"{text}\nPage {i} of the annual report\nAll rights reserved") for i, text in enumerate(data)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in got} == {0: rows[0][1], **{i: data[i] for i in range(1, 12)}}
+
+
+def test_recurring_lines_by_brute_force(spark):
+    # Invented lines of four words, which must agree in all fixed words; numbers vary.
+    rng = random.Random(6)
+    pick = lambda: " ".join([rng.choice("ab"), rng.choice("cd"), rng.choice("ef"), rng.choice(["g", "h", str(rng.randrange(50))])])
+    rows = [(i, "\n".join(pick() for _ in range(3))) for i in range(60)]
+    mask = lambda line: re.sub("[0-9]+", "<*>", line)
+    having = {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            having.setdefault(mask(line), set()).add(i)
+    expected = {i: "\n".join(x for x in text.split("\n") if len(having[mask(x)]) < 5 or min(having[mask(x)]) == i) for i, text in rows}
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert expected != dict(rows)
+    assert {r["doc_id"]: r["kept_text"] for r in got} == expected
+
+
+def test_shards_of_an_empty_table(spark, scratch):
+    # Through the query's own function, which reads and writes files.
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/none/documents.parquet")
+    got = sharding.sharded_documents(spark, f"{scratch}/none")
+    assert got.collect() == [] and {"doc_id", "size", "shard", "slot", "grown_shard"} <= set(got.columns)
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.near_duplicates, repeated_spans.without_repeated_spans, mixing.schedule, line_templates.drop_recurring_lines,
     quality.good_documents, lambda d: packing.packed_documents(d, packing.default_tokenizer())])

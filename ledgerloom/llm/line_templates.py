@@ -47,13 +47,13 @@ def n_words(line: Column) -> Column:
 
 def recurring_lines(lines: DataFrame, agree: float, long_line: int, few: int, many: int) -> DataFrame:
     """(row, number) of the lines to drop, from ``lines`` (row, doc_id, number, line)."""
-    # Wordless lines go first, so that the leaf is never null and no null check parses a line a second time.
-    worded = lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("__masked", F.trim(masked(F.col("line"))))
+    # Lines without a fixed word go first: a filter on what is parsed below would parse every line several times.
+    worded = lines.where(F.col("line").rlike(r"(^|[ \t-\r])[^ \t-\r0-9]+([ \t-\r]|$)")).withColumn("__masked", F.trim(masked(F.col("line"))))
     variables = (F.length("__masked") - F.length(F.replace("__masked", F.lit(VARIABLE), F.lit("")))) / len(VARIABLE)
     worded = worded.withColumn("__words", n_words(F.col("__masked"))).withColumn("__fixed", F.col("__words") - variables)
     # A line without variables is its own mask. Data keep their numbers and are compared as a whole.
     data = (variables > 0) & ((F.col("__fixed") < LEAST_FIXED) | (2 * F.col("__fixed") < F.col("__words")))
-    worded = worded.where("__fixed > 0").withColumn("line", F.when(data, F.trim("line")).otherwise(F.col("__masked")))
+    worded = worded.withColumn("line", F.when(data, F.trim("line")).otherwise(F.col("__masked")))
     leaf = F.when(data, F.xxhash64("line")).otherwise(F.xxhash64("__words", F.substring_index("line", " ", LEADING)))
     parsed = worded.select("row", "doc_id", "number", leaf.alias("leaf"), "line")
     shared = parsed.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf")

@@ -21,15 +21,16 @@ from ledgerloom.operators.mail import accepted_attachments, decode_attachments,
 from ledgerloom.session import checked_broadcast, checkpoint, discard, new_run_path
 from ledgerloom.sinks.publish import append_manifest, new_run_id, read_manifest
 from ledgerloom.sinks.statements import set_aside
+from ledgerloom.sources.tables import landed
 
 CELLS_UNIT = "mail_cells"
 QUARANTINE_UNIT = "mail_quarantine"
 
 
 def mail_stream(spark: SparkSession, landing: str, table: str = "mail_messages") -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(landing).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .parquet(landing))
+    """Messages landed as files or folders of files named ``<table>*.parquet``."""
+    schema = spark.read.parquet(landed(landing, table)).schema
+    return spark.readStream.schema(schema).parquet(landed(landing, table))
 
 
 def process_batch(spark: SparkSession, root: str, mailbox: str, search_text: str, batch: DataFrame,

@@ -17,6 +17,8 @@ from ledgerloom.sinks.reports import published_report
 from ledgerloom.streaming.feeds import run_feed_stream
 from ledgerloom.streaming.mail import quarantined_files, run_mail_stream
 
+from tests.mailfixtures import csv_bytes, message, write_mail_table
+
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
@@ -87,6 +89,16 @@ def test_feed_stream_republishes_dates_when_late_rows_arrive(spark, sf0001, scra
     assert republished > 0
 
 
+def test_mail_stream_reads_a_table_landed_as_a_folder(spark, scratch):
+    # The message and its statement are made up for the test.
+    statement = csv_bytes(["id", "amount"], [["1", "10"], ["2", "20"]])
+    write_mail_table(spark, scratch, [
+        (1, "INBOX", message("Custom Settlement Recon Report", [("a.csv", statement, "attachment")]))])
+    got = run_mail_stream(spark, scratch, os.path.join(scratch, "state"))
+    assert sorted((r.row_no, r.column_name, r.value) for r in got.collect()) == [
+        (1, "amount", "10"), (1, "id", "1"), (2, "amount", "20"), (2, "id", "2")]
+
+
 def test_mail_stream_resumes_and_quarantines_bad_archives(spark, sf001, scratch):
     from ledgerloom.plans import mail_jobs
 

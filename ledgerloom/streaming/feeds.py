@@ -31,17 +31,14 @@ from ledgerloom.plans.reconcile import Reconciliation
 from ledgerloom.session import new_run_path
 from ledgerloom.sinks.publish import append_manifest, current_units, new_run_id, read_manifest
 from ledgerloom.sinks.reports import publish_reports, withdraw_reports
+from ledgerloom.sources.tables import landed
 
 BATCH_UNIT = "bronze_batch"
 
 
 def feed_stream(spark: SparkSession, landing: str, table: str, schema) -> DataFrame:
-    """One feed read as a stream from the files named ``<table>*.parquet`` in ``landing``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(landing)
-    )
+    """One feed read as a stream from the files, or folders of files, named ``<table>*.parquet`` in ``landing``."""
+    return spark.readStream.schema(schema).parquet(landed(landing, table))
 
 
 def enveloped(streams: dict[str, DataFrame]) -> DataFrame:
@@ -133,8 +130,7 @@ def run_feed_stream(spark: SparkSession, landing: str, source_map: DataFrame, ro
     checkpoint: only newly landed files are read.
     """
     if schemas is None:
-        schemas = {n: spark.read.option("pathGlobFilter", f"{SPECS[n].table}*.parquet").parquet(landing).schema
-                   for n in FEEDS}
+        schemas = {n: spark.read.parquet(landed(landing, SPECS[n].table)).schema for n in FEEDS}
     streams = {n: feed_stream(spark, landing, SPECS[n].table, schemas[n]) for n in FEEDS}
     query = (
         enveloped(streams).writeStream

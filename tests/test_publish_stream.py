@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom.config import SPECS
 from ledgerloom.operators.ranking import distributed_row_number
 from ledgerloom.plans import publish_jobs, reconcile_jobs
+from ledgerloom.plans.reconcile import Reconciliation
 from ledgerloom.sinks.publish import read_manifest
 from ledgerloom.sinks.reports import published_report
 from ledgerloom.streaming.feeds import run_feed_stream
 from ledgerloom.streaming.mail import quarantined_files, run_mail_stream
 
+from tests import golden
 from tests.mailfixtures import csv_bytes, message, write_mail_table
 
 
@@ -89,6 +92,14 @@ def test_feed_stream_republishes_dates_when_late_rows_arrive(spark, sf0001, scra
     assert republished > 0
 
 
+def test_feed_stream_reads_tables_landed_as_folders(spark, scratch):
+    for name, feed in golden.feeds(spark).items():
+        feed.repartition(2).write.parquet(os.path.join(scratch, f"{SPECS[name].table}.parquet"))
+    got = run_feed_stream(spark, scratch, golden.source_map(spark), os.path.join(scratch, "state"))
+    expected = Reconciliation(golden.feeds(spark), golden.source_map(spark)).summary()
+    assert _rows(got) == _rows(expected.select(*got.columns)) and got.count() == len(golden.SUMMARY)
+
+
 def test_mail_stream_reads_a_table_landed_as_a_folder(spark, scratch):
     # The message and its statement are made up for the test.
     statement = csv_bytes(["id", "amount"], [["1", "10"], ["2", "20"]])

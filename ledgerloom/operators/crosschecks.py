@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.config import ALP, CAPILLARY, FEEDS, SPECS, STATUS_MATCHED, STATUS_UNMATCHED
@@ -14,23 +14,28 @@ from ledgerloom.operators.normalize import q
 from ledgerloom.operators.presence import missing_from_peers
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """SHA-256 over all columns of a row: equal for rows equal in every column, null equal to null, and for no others.
+
+    Each value is led by its length and null has a mark of its own, so that no value runs into the next.
+    """
+    texts = [q(c).cast("string") for c in rows.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def repeated_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     """Surplus copies per statement date, feed and file, and the money they add to every total.
 
-    Rows are copies when they are equal in every column, null equal to null. Most rows are unique, so only their
-    hashes are shuffled; whole rows are grouped just where a hash occurs twice.
+    Rows are copies when they are equal in every column, null equal to null. They are compared by their digests, so
+    that whole rows are never shuffled, however many of them have copies.
     """
-    parts = []
-    for name in FEEDS:
-        hashed = feeds[name].withColumn("__hash", F.xxhash64(*[q(c) for c in feeds[name].columns]))
-        twice = hashed.groupBy("statement_date", "__hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-        copies = hashed.join(twice, ["statement_date", "__hash"], "left_semi").groupBy(
-            *[q(c) for c in feeds[name].columns]).agg((F.count(F.lit(1)) - 1).alias("__surplus")).filter("__surplus > 0")
-        parts.append(copies.select(
-            "statement_date", F.lit(name).alias("feed"), "FEED_FILE_NAME", "__surplus",
-            exact_amount(q(SPECS[name].amount)).alias("__amount")))
-    total = exact_sum((F.col("__amount") * F.col("__surplus")).cast(EXACT))
-    return reduce(DataFrame.unionByName, parts).groupBy("statement_date", "feed", "FEED_FILE_NAME").agg(
+    rows = reduce(DataFrame.unionByName, [
+        feeds[n].select("statement_date", F.lit(n).alias("feed"), "FEED_FILE_NAME", q(SPECS[n].amount).alias("__amount"),
+                        row_digest(feeds[n]).alias("__digest")) for n in FEEDS])
+    copies = rows.groupBy("statement_date", "feed", "FEED_FILE_NAME", "__amount", "__digest").agg(
+        (F.count(F.lit(1)) - 1).alias("__surplus")).filter("__surplus > 0")
+    total = exact_sum((exact_amount(F.col("__amount")) * F.col("__surplus")).cast(EXACT))
+    return copies.groupBy("statement_date", "feed", "FEED_FILE_NAME").agg(
         F.sum("__surplus").alias("n_surplus_rows"), total.cast("double").alias("surplus_amount"))
 
 

@@ -170,3 +170,15 @@ def test_carrying_forward_equals_going_through_the_dates_in_order(spark):
 def test_group_totals_are_null_for_a_feed_without_rows(spark):
     found = match_groups(feeds(spark, [(1, "R", "5", "X")], [(2, "R", "5", "X")]))
     assert rows(found.select(F.col("SAP_AMOUNT").cast("int"), F.col("ALP_AMOUNT").cast("int"), "CAPILLARY_AMOUNT")) == [(5, 5, None)]
+
+
+def test_repeated_rows_never_shuffles_whole_rows(spark):
+    """Neighbouring values and nulls are told apart, and only digests, amounts and file names are exchanged."""
+    rows = feeds(spark, ledger=[(1, "a", "5")] * 3 + [(1, "b", "x"), (1, "b", "x"), (1, None, "7"), (1, "", "7")])
+    split = rows["SAP"].limit(1).withColumn("REFERENCE", F.lit("ab")).withColumn("DOC_NO", F.lit("c"))
+    rows["SAP"] = rows["SAP"].unionByName(split).unionByName(
+        split.withColumn("REFERENCE", F.lit("a")).withColumn("DOC_NO", F.lit("bc")))
+    found = crosschecks.repeated_rows(rows)
+    assert [(r.feed, r.n_surplus_rows, r.surplus_amount) for r in found.collect()] == [("SAP", 3, 10.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

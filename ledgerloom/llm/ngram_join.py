@@ -110,9 +110,14 @@ def block_pairs(sets: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFram
     blocks = checkpoint(family.join(parts, "family").select(
         "set_id", F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("block")))
     met = (shared.join(blocks, "set_id").groupBy("gram").agg(F.sort_array(F.collect_set("block")).alias("met"))
-           .select("met").distinct())
-    pairs = checkpoint(met.select("met", F.explode("met").alias("a")).select("a", F.explode("met").alias("b"))
-                       .where("a <= b").distinct())
+           .groupBy("met").agg(F.count("*").alias("grams")))
+    # Similar sets share at least ``least`` n-grams, so blocks that have fewer in common hold none.
+    needed = blocks.join(least, "set_id").groupBy("block").agg(F.min("least").alias("needed"))
+    common = (met.select("met", "grams", F.explode("met").alias("a")).select("a", F.explode("met").alias("b"), "grams")
+              .where("a <= b").groupBy("a", "b").agg(F.sum("grams").alias("grams")))
+    for side in "ab":
+        common = common.join(needed.withColumnRenamed("block", side), side).where("a = b or grams >= needed").drop("needed")
+    pairs = checkpoint(common.select("a", "b"))
     discard(shared, family)
     return blocks, pairs
 

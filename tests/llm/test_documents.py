@@ -8,6 +8,7 @@ import re
 import pytest
 
 from ledgerloom.llm import line_templates, mixing, ngram_join, packing, quality, repeated_spans, sharding
+from ledgerloom.session import checkpoint
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -48,6 +49,16 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
+def test_sets_with_too_little_in_common_are_never_compared(spark):
+    """Two families of alike sets, one member of each sharing a single n-gram with the other, where six are needed."""
+    families = {set_id: range(10 * (set_id // 5), 10 * (set_id // 5) + 6) for set_id in range(10)}
+    shared = [(s, g) for s, grams in families.items() for g in grams] + [(0, 99), (5, 99)]
+    sets = spark.createDataFrame([(s, s, 100) for s in families], "doc_id long, set_id long, n_shingles long")
+    blocks, pairs = ngram_join.block_pairs(sets, checkpoint(spark.createDataFrame(shared, "set_id long, gram long")))
+    assert blocks.select("block").distinct().count() == 2
+    assert pairs.where("a <> b").isEmpty()
+
+
 def test_near_duplicates(docs, rows):
     got = {r["doc_id"]: r for r in ngram_join.near_duplicates(docs).collect()}
     sets = {i: shingles(t) for i, t, *_ in rows if i is not None}

@@ -34,10 +34,16 @@ SIMILAR = 75
 FREQUENT = 1 << 16
 #: A prefix is longer than it must be by this part (one in 20) of the set, and must share as many n-grams more.
 SPARE = 20
+#: About as many prefix n-grams are looked through at once for shared ones.
+BIN_NGRAMS = 250_000
 FRAGMENTS = 4
 BLOCK = 256
 #: Comparisons are made in this many passes, so that only a part of the n-grams sent to them is on disk at a time.
 PASSES = 6
+#: Ids of documents to compare are broadcast up to this number (8 bytes each); beyond it, all texts are shuffled.
+BROADCAST_IDS = 4_000_000
+#: Blocks sent to the comparisons of one pass are broadcast up to this number; beyond it, all fragments are shuffled in each pass.
+BROADCAST_SIDES = 1_000_000
 
 
 def frequent_ngrams(texts: DataFrame) -> np.ndarray:
@@ -80,11 +86,47 @@ def sets_with_prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>")
 
 
-def shared_ngrams(described: DataFrame) -> DataFrame:
-    """(set_id, gram) for the prefix n-grams that more than one document has."""
-    prefixes = described.select("set_id", F.explode("prefix").alias("gram"))
-    met = prefixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    return checkpoint(prefixes.join(met, "gram").distinct())
+def shared_ngrams(described: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(set_id, gram) for the prefix n-grams that more than one set has.
+
+    N-grams are dealt to bins by hash and travel packed, one row per batch and
+    bin, so each is shuffled once. Frequent ones are kept without meeting their
+    other owners: they are dealt by set, and no bin fills up with one of them.
+    """
+    grams = described.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    bins = grams // BIN_NGRAMS + 1
+
+    def deal(batches):
+        for batch in batches:
+            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            prefix = batch.column(1).take(pa.array(first))
+            grams = prefix.flatten().to_numpy().view(U)
+            sets = np.repeat(ids, prefix.value_lengths().to_numpy())
+            known = np.zeros(len(grams), bool)
+            if len(frequent):
+                known = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
+            place = (mix(np.where(known, sets.view(U), grams)) % U(bins)).astype(np.int64) * 2 + known
+            order = np.argsort(place, kind="stable")
+            place = place[order]
+            begins = np.flatnonzero(np.r_[True, place[1:] != place[:-1]]) if len(place) else np.zeros(0, int)
+            ends = np.r_[begins, len(place)]
+            yield pa.record_batch([pa.array(place[begins]), lists(sets[order], ends), lists(grams[order], ends)], ["bin", "sets", "grams"])
+
+    def meet(dealt: pa.Table) -> pa.Table:
+        sets, grams = (dealt[name].combine_chunks().flatten().to_numpy() for name in ("sets", "grams"))
+        order = np.lexsort((sets, grams))
+        sets, grams = sets[order], grams[order]
+        same = grams[1:] == grams[:-1]
+        new = np.r_[True, ~same | (sets[1:] != sets[:-1])]
+        sets, grams = sets[new], grams[new]
+        if dealt["bin"][0].as_py() % 2 == 0:
+            same = grams[1:] == grams[:-1]
+            shared = np.r_[False, same] | np.r_[same, False]
+            sets, grams = sets[shared], grams[shared]
+        return pa.table({"set_id": sets, "gram": grams})
+
+    dealt = described.where("set_id is not null").select("set_id", "prefix").mapInArrow(deal, "bin long, sets array<long>, grams array<long>")
+    return checkpoint(dealt.groupBy("bin").applyInArrow(meet, "set_id long, gram long"))
 
 
 def block_pairs(sets: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -152,25 +194,32 @@ def overlap_parts(tables: pa.Table) -> pa.Table:
     key = mix(values + group[row].astype(U) * U(0x94D049BB133111EB))
     order = np.argsort(key, kind="stable")
     key, row = key[order], row[order]
-    begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
+    new = (key[1:] != key[:-1]) | (group[row[1:]] != group[row[:-1]])
+    begins = np.flatnonzero(np.r_[True, new]) if len(key) else np.zeros(0, int)
     length = np.diff(np.r_[begins, len(key)])
     ends = np.repeat(begins + length, length)
     later = ends - np.arange(len(key)) - 1  # rows behind this one with the same n-gram
     n = len(size)
-    found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    # Every comparison has a square of counters, so memory depends on its sets alone, not on what they share.
+    members = np.bincount(group)
+    first, square = (np.r_[0, np.cumsum(m)] for m in (members, members**2))
+    counts = np.zeros(square[-1], np.int64)
+    corner = (square[:-1] - first[:-1])[group] + (np.arange(n) - first[group]) * members[group]
     steps = np.cumsum(later)
     at = 0
     while at < len(key):
-        to = max(at + 1, int(np.searchsorted(steps, (steps[at - 1] if at else 0) + 2_000_000)))
+        to = max(at + 1, int(np.searchsorted(steps, (steps[at - 1] if at else 0) + 1_000_000)))
         left = np.repeat(np.arange(at, to), later[at:to])
         right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(later[at:to]) - later[at:to], later[at:to])
-        cell, count = np.unique(row[left] * n + row[right], return_counts=True)
-        found.append(cell)
-        counts.append(count)
+        counts += np.bincount(corner[row[left]] + row[right], minlength=len(counts))
         at = to
+    found = np.flatnonzero(counts)
+    of = np.searchsorted(square, found, "right") - 1
+    place = found - square[of]
+    cells = (first[of] + place // members[of]) * n + first[of] + place % members[of]
     one = lambda a: pa.array([a.astype(np.int64)], pa.list_(pa.int64()))
     return pa.table({"bin": tables["bin"].slice(0, 1), "sets": one(owner), "sizes": one(size),
-                     "cells": one(np.concatenate(found)), "counts": one(np.concatenate(counts))})
+                     "cells": one(cells), "counts": one(counts[found])})
 
 
 def joined(links: np.ndarray, n: int) -> np.ndarray:
@@ -223,8 +272,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFra
     chosen = (sets.join(blocks, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id").where("doc_id is not null").distinct())
     unnamed = docs.where("doc_id is null").select("text")
-    # The ids are broadcast only while they are few; beyond that the texts are shuffled.
-    texts = docs.join(checked_broadcast(checkpoint(chosen), 500_000), "doc_id", "left_semi").select("text").union(unnamed)
+    texts = docs.join(checked_broadcast(checkpoint(chosen), BROADCAST_IDS), "doc_id", "left_semi").select("text").union(unnamed)
     fragments = texts.mapInArrow(cut, "set_id long, fragment int, grams array<long>").join(blocks, "set_id")
     fragments = checkpoint(fragments.dropDuplicates(["set_id", "fragment"]))
     members = checkpoint(blocks.groupBy("block").agg(F.count("*").alias("n")))
@@ -234,8 +282,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFra
     placed = sides.withColumn("bin", F.pmod(F.xxhash64("pair"), F.lit(bins)))
     found = []
     for turn in range(PASSES):
-        compared = placed.where(F.col("bin") % PASSES == turn).join(fragments, "block").select(
-            "bin", "pair", "fragment", "set_id", "grams")
+        sent = checked_broadcast(placed.where(F.col("bin") % PASSES == turn), BROADCAST_SIDES)
+        compared = fragments.join(sent, "block").select("bin", "pair", "fragment", "set_id", "grams")
         parts = compared.groupBy("bin", "fragment").applyInArrow(
             overlap_parts, "bin long, sets array<long>, sizes array<long>, cells array<long>, counts array<long>")
         found.append(checkpoint(parts.groupBy("bin").applyInArrow(sum_parts, "a long, b long")))
@@ -258,9 +306,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = checkpoint(sets_with_prefixes(docs, frequent_ngrams(docs.select("text"))))
+    frequent = frequent_ngrams(docs.select("text"))
+    described = checkpoint(sets_with_prefixes(docs, frequent))
     sets = checkpoint(described.drop("prefix"))
-    shared = shared_ngrams(described)
+    shared = shared_ngrams(described, frequent)
     discard(described)
     of_sets = components(similar_sets(docs, sets, shared))
     named = sets.join(of_sets, sets["set_id"] == of_sets["id"], "left").select(

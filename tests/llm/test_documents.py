@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm import line_templates, mixing, ngram_join, packing, quality, repeated_spans, sharding
@@ -227,3 +228,17 @@ def test_shards_of_an_empty_table(spark, scratch):
     quality.good_documents, lambda d: packing.packed_documents(d, packing.default_tokenizer())])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_copies_alone_share_no_ngrams(spark):
+    # Texts made up for the test.
+    alone = " ".join(f"alone{i}" for i in range(40))
+    first, second = (" ".join([*(f"both{i}" for i in range(40)), end]) for end in ("one", "two"))
+    docs = spark.createDataFrame([(1, alone), (2, alone), (3, first), (4, second), (5, None)], "doc_id long, text string")
+    frequent = ngram_join.frequent_ngrams(docs.select("text"))
+    described = ngram_join.sets_with_prefixes(docs, frequent)
+    ids = {r["doc_id"]: r["set_id"] for r in described.collect()}
+    for known in (frequent, np.sort(np.array(described.where("doc_id = 3").first()["prefix"], np.int64).view(np.uint64))):
+        shared = ngram_join.shared_ngrams(described, known)
+        assert {r["set_id"] for r in shared.collect()} == {ids[3], ids[4]}
+        assert shared.count() == shared.distinct().count()

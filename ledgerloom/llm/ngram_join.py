@@ -137,9 +137,11 @@ def block_pairs(sets: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFram
     least = sets.groupBy("set_id").agg((F.floor(F.first("n_shingles") / SPARE) + 1).alias("least"))
     # A similar partner shares at least ``least`` n-grams of the prefix. Sets without so many shared ones go,
     # and then those that shared them only with sets gone.
-    for _ in range(2):
-        met = shared.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-        again = shared.select("set_id", "gram").join(met, "gram")
+    for last in (False, True):
+        again = shared
+        if last:
+            met = shared.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+            again = shared.join(met, "gram")
         enough = (again.groupBy("set_id").agg(F.count("*").alias("found")).join(least, "set_id")
                   .where("found >= least").select("set_id"))
         fewer = checkpoint(again.join(enough, "set_id", "left_semi"))

@@ -9,7 +9,7 @@ pairwise status against the other programme feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import (
@@ -20,13 +20,15 @@ from ledgerloom.config import (
     TWO_WAY_UNMATCHED,
     FeedSpec,
 )
-from ledgerloom.functions import is_blank
+from ledgerloom.functions import blank_to_empty, is_blank
 from ledgerloom.operators.skew import split_hot_join
 
 REMARK = "3_WAY_REMARKS"
 ACTION = "ACTION"
 TWO_WAY = "2_WAY_REMARKS"
 _REF = "__ref"
+# Parts into which the rows of one reference can be dealt.
+SPREAD = 1_000
 
 
 def _pair(texts: tuple[str, str]) -> Column:
@@ -50,6 +52,11 @@ def three_way_label(spec: FeedSpec, reference: Column, status: Column, present:
     )
 
 
+def needs_presence(reference: Column, status: Column) -> Column:
+    """True when the label depends on the other feeds; never null."""
+    return F.coalesce((status == F.lit(STATUS_UNMATCHED)) & ~is_blank(reference), F.lit(False))
+
+
 def two_way_remark(spec: FeedSpec, level1: Column) -> Column:
     """Pairwise remark against the peer programme feed; '' for any other status."""
     return (
@@ -95,3 +102,37 @@ def classify(
         F.col("__label.remark").alias(REMARK),
         F.col("__label.action").alias(ACTION),
     )
+
+
+def classify_in_order(rows: DataFrame, spec: FeedSpec, presence: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """As :func:`classify` for normalised rows, dealt over tasks by statement date, MATCHING_STATUS and REFERENCE.
+
+    Rows are wide, so they are exchanged once: the presence of each reference travels along and reaches the rows
+    beside it. Null statuses and references read '', as in the reports. Only rows that wait for a presence must
+    share a task; all others, and those of ``hot`` keys, which get theirs before the exchange, spread freely.
+    """
+    first, second = spec.peers
+    peers = presence.filter(F.col(f"{spec.name}_rows") > 0).select(
+        "statement_date", "REFERENCE",
+        ((F.col(f"{first}_rows") > 0).cast("int") + 2 * (F.col(f"{second}_rows") > 0).cast("int")).cast("byte").alias("__peers"))
+    filled = rows.withColumns({c: blank_to_empty(c) for c in ("REFERENCE", "MATCHING_STATUS")})
+    waits = needs_presence(F.col("REFERENCE"), F.col("MATCHING_STATUS"))
+    if hot is not None:
+        keys = ["statement_date", "REFERENCE"]
+        heavy = peers.join(F.broadcast(hot), keys, "left_semi")
+        filled = filled.join(F.broadcast(heavy), keys, "left")
+        peers = peers.join(F.broadcast(hot), keys, "left_anti")
+        waits = waits & F.col("__peers").isNull()
+    spread = F.pmod(F.hash(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(SPREAD))
+    waiting = filled.withColumns({"__spread": F.when(~waits, spread).otherwise(F.lit(0)), "__row": F.lit(True)})
+    notes = peers.filter("__peers > 0").withColumns(
+        {"MATCHING_STATUS": F.lit(STATUS_UNMATCHED), "__spread": F.lit(0), "__row": F.lit(False)})
+    order = ["statement_date", "MATCHING_STATUS", "REFERENCE", "__spread"]
+    beside = Window.partitionBy(*order).orderBy("__row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dealt = waiting.unionByName(notes, allowMissingColumns=True).repartitionByRange(*order)
+    found = dealt.withColumn("__peers", F.coalesce(F.first("__peers", ignorenulls=True).over(beside), F.lit(0))).filter("__row")
+    present = {first: F.col("__peers").bitwiseAND(1) > 0, second: F.col("__peers").bitwiseAND(2) > 0}
+    label = three_way_label(spec, F.col("REFERENCE"), F.col("MATCHING_STATUS"), present)
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    return found.select(*columns, label.alias("__label")).select(
+        *columns, F.col("__label.remark").alias(REMARK), F.col("__label.action").alias(ACTION))

@@ -9,12 +9,14 @@ can keep many groups per reference and takes the hot-key split join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.config import ALP, CAPILLARY, SAP, SPECS, FeedSpec
 from ledgerloom.functions import EXACT, amount_value, blank_to_empty, date_text, first_non_blank
-from ledgerloom.operators.labels import ACTION, REMARK, classify, three_way_label
+from ledgerloom.operators.labels import ACTION, REMARK, classify, needs_presence, three_way_label
 from ledgerloom.operators.normalize import q, row_malformed
 from ledgerloom.operators.skew import split_hot_join
 
@@ -50,12 +52,12 @@ def feed_rollup(normalized: DataFrame, spec: FeedSpec, presence: DataFrame, hot:
     )
 
 
-def feed_groups(feeds: dict[str, DataFrame]) -> DataFrame:
+def feed_groups(feeds: dict[str, DataFrame], source_map: DataFrame) -> DataFrame:
     """The three feeds added up per distinct rollup key, before any date is judged: one scan of each feed.
 
     Everything the summaries need follows from this table: which dates hold malformed values (``MALFORMED`` rows),
-    where each reference occurs (``ROWS``), and the rollups (``AMOUNT`` and ``COUNT``). SOURCE is still the source id
-    and DOC_NO is '' outside the ledger. Totals are exact decimals; ``LARGE`` holds amounts too large for one.
+    where each reference occurs (``ROWS``), and the rollups (``AMOUNT`` and ``COUNT``). SOURCE is the source's name,
+    '' when unknown, and DOC_NO is '' outside the ledger. Totals are exact decimals; ``LARGE`` holds amounts too large for one.
     """
     parts = []
     for name in (SAP, ALP, CAPILLARY):
@@ -69,7 +71,9 @@ def feed_groups(feeds: dict[str, DataFrame]) -> DataFrame:
             *[blank_to_empty(q(c)).alias(c) for c in ("CARRY_FORWARD", "MATCHING_STATUS", "SOURCE")],
             F.when(value.isNotNull(), exact).alias("exact"), F.when(exact.isNull(), value).alias("large"),
             q("FEED_FILE_NAME").alias("file"), row_malformed(spec).alias("malformed")))
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    names = source_map.select(F.col("source_id").alias("SOURCE"), F.col("source_name").alias("__name"))
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).join(names, "SOURCE", "left").withColumn(
+        "SOURCE", blank_to_empty("__name"))
     return rows.groupBy("feed", "statement_date", "DOC_NO", *ROLLUP_KEYS).agg(
         F.sum("exact").alias("AMOUNT"), F.sum("large").alias("LARGE"), F.count("file").alias("COUNT"),
         F.count(F.lit(1)).alias("ROWS"), F.count_if("malformed").alias("MALFORMED"))
@@ -82,24 +86,23 @@ def group_presence(groups: DataFrame) -> DataFrame:
         *[F.sum(own(n)).alias(f"{n}_rows") for n in (SAP, ALP, CAPILLARY)])
 
 
-def feed_rollups(groups: DataFrame, source_map: DataFrame, presence: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """The rollups of all three feeds from their groups: source names looked up, labels added.
+def feed_rollups(groups: DataFrame, presence: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """The rollups of all three feeds from their groups, labels added; only labels that depend on presence look it up.
 
     Returns feed, statement_date, REFERENCE, DOC_NO ('' outside the ledger),
     DATE, 3_WAY_REMARKS, ACTION, CARRY_FORWARD, MATCHING_STATUS, SOURCE,
     AMOUNT and COUNT. Equivalent to :func:`feed_rollup` per feed.
     """
-    names = source_map.select(F.col("source_id").alias("SOURCE"), F.col("source_name").alias("__name"))
-    named = groups.join(names, "SOURCE", "left").withColumn("SOURCE", blank_to_empty("__name"))
-    total = F.coalesce(F.sum("AMOUNT").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("LARGE"), F.lit(0.0))
-    grouped = named.groupBy("feed", "statement_date", "DOC_NO", *ROLLUP_KEYS).agg(
-        total.alias("AMOUNT"), F.sum("COUNT").alias("COUNT"))
+    total = F.coalesce(F.col("AMOUNT").cast("double"), F.lit(0.0)) + F.coalesce("LARGE", F.lit(0.0))
+    grouped = groups.select("feed", "statement_date", "DOC_NO", *ROLLUP_KEYS, total.alias("AMOUNT"), "COUNT")
+    waits = needs_presence(F.col("REFERENCE"), F.col("MATCHING_STATUS"))
     p = presence.select("statement_date", F.col("REFERENCE").alias("__ref"),
                         *[F.col(f"{n}_rows").alias(f"__{n}") for n in (SAP, ALP, CAPILLARY)])
     if hot is not None:
         hot = hot.select("statement_date", F.col("REFERENCE").alias("__ref"))
-    joined = split_hot_join(grouped.withColumn("__ref", F.col("REFERENCE")), p, ["statement_date", "__ref"],
-                            "left", hot)
+    looked_up = split_hot_join(grouped.filter(waits).withColumn("__ref", F.col("REFERENCE")), p, ["statement_date", "__ref"],
+                               "left", hot)
+    joined = looked_up.unionByName(grouped.filter(~waits), allowMissingColumns=True)
     present = {n: F.coalesce(F.col(f"__{n}") > 0, F.lit(False)) for n in (SAP, ALP, CAPILLARY)}
     label = F.when(F.col("feed") == SAP, three_way_label(SPECS[SAP], F.col("REFERENCE"), F.col("MATCHING_STATUS"), present))
     for name in (ALP, CAPILLARY):
@@ -129,24 +132,19 @@ def keep_first_flags(rollup: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def kept_groups(rollup: DataFrame, feed: str) -> DataFrame:
-    """The first group of each (statement_date, REFERENCE, MATCHING_STATUS), by aggregation.
+def kept_groups(rollups: dict[str, DataFrame]) -> DataFrame:
+    """Each feed's first group of every (statement_date, REFERENCE, MATCHING_STATUS), side by side, by one aggregation.
 
     ``min`` over a struct led by the ordering columns picks the same group as
     :func:`keep_first_flags`, with partial aggregation before the shuffle.
     """
-    first = F.min(F.struct(
-        *KEEP_FIRST_ORDER, F.col(f"{feed}_AMOUNT").alias("amount"), F.col(f"{feed}_COUNT").alias("count"),
-        F.col(REMARK).alias("remark"), F.col(ACTION).alias("action"),
-    )).alias("g")
-    return rollup.groupBy(*SUMMARY_KEYS).agg(first).select(
-        *SUMMARY_KEYS,
-        F.col("g.amount").alias(f"{feed}_AMOUNT"),
-        F.col("g.count").alias(f"{feed}_COUNT"),
-        F.col("g.CARRY_FORWARD").alias(f"{feed}_CF"),
-        F.col("g.remark").alias(f"{feed}_REMARK"),
-        F.col("g.action").alias(f"{feed}_ACTION"),
-    )
+    groups = reduce(DataFrame.unionByName, [rollup.select(*SUMMARY_KEYS, F.lit(feed).alias("feed"), F.struct(
+        *KEEP_FIRST_ORDER, F.col(f"{feed}_AMOUNT").alias("AMOUNT"), F.col(f"{feed}_COUNT").alias("COUNT"),
+        F.col(REMARK).alias("REMARK"), F.col(ACTION).alias("ACTION"),
+    ).alias("g")) for feed, rollup in rollups.items()])
+    kept = groups.groupBy(*SUMMARY_KEYS).agg(*[F.min(F.when(F.col("feed") == feed, F.col("g"))).alias(feed) for feed in rollups])
+    return kept.select(*SUMMARY_KEYS, *[F.col(f"{feed}.{c}").alias(f"{feed}_{name}") for feed in rollups for c, name in (
+        ("AMOUNT", "AMOUNT"), ("COUNT", "COUNT"), ("CARRY_FORWARD", "CF"), ("REMARK", "REMARK"), ("ACTION", "ACTION"))])
 
 
 def _finish_summary(df: DataFrame, doc_date: bool) -> DataFrame:
@@ -178,27 +176,25 @@ def _finish_summary(df: DataFrame, doc_date: bool) -> DataFrame:
 def reconciliation_summary(sap: DataFrame, alp: DataFrame, cap: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Side-by-side summary keeping the first ALP and CAPILLARY group of each key.
 
-    Every ledger group pairs with its key's kept ALP and CAPILLARY groups. The
-    full outer join is written as a left join from the ledger groups plus the
-    ALP/CAPILLARY keys that no ledger group has, so the side that can be
-    heavy (ledger groups of one reference) never meets a full outer join,
-    which adaptive execution cannot split. ``hot`` lists the
-    (statement_date, REFERENCE, MATCHING_STATUS) keys with many ledger
-    groups; their rows join a broadcast copy of at most that many
+    Every ledger group pairs with its key's kept ALP and CAPILLARY groups, by
+    one full outer join. Adaptive execution cannot split such a join, so
+    ``hot`` lists the (statement_date, REFERENCE, MATCHING_STATUS) keys with
+    many ledger groups; their rows join a broadcast copy of at most that many
     ALP/CAPILLARY rows.
     """
-    a = kept_groups(alp, ALP)
-    c = kept_groups(cap, CAPILLARY)
-    ac = a.join(c, SUMMARY_KEYS, "full")
+    ac = kept_groups({ALP: alp, CAPILLARY: cap})
     s = sap.select(
         *SUMMARY_KEYS, "DOC_NO",
         F.col("CARRY_FORWARD").alias("SAP_CF"),
         "SAP_AMOUNT", "SAP_COUNT",
         F.col(REMARK).alias("SAP_REMARK"), F.col(ACTION).alias("SAP_ACTION"),
     )
-    with_ledger = split_hot_join(s, ac, SUMMARY_KEYS, "left", hot)
-    without_ledger = ac.join(s.select(*SUMMARY_KEYS).distinct(), SUMMARY_KEYS, "left_anti")
-    u = with_ledger.unionByName(without_ledger, allowMissingColumns=True)
+    if hot is None:
+        u = s.join(ac, SUMMARY_KEYS, "full")
+    else:
+        hot = F.broadcast(hot)
+        heavy = s.join(hot, SUMMARY_KEYS, "left_semi").join(F.broadcast(ac.join(hot, SUMMARY_KEYS, "left_semi")), SUMMARY_KEYS, "left")
+        u = s.join(hot, SUMMARY_KEYS, "left_anti").join(ac.join(hot, SUMMARY_KEYS, "left_anti"), SUMMARY_KEYS, "full").unionByName(heavy)
     merged = u.select(
         "*",
         first_non_blank("SAP_CF", "ALP_CF", "CAPILLARY_CF").alias("CARRY_FORWARD"),

@@ -27,15 +27,12 @@ from ledgerloom.sinks.reports import publish_reports, withdraw_reports
 REPORT_ORDER = (SUMMARY_REPORT, REPORT_NAMES[SAP], REPORT_NAMES[ALP], REPORT_NAMES[CAPILLARY])
 
 
-def report_frames(recon: Reconciliation) -> dict[str, DataFrame]:
-    """The four published reports of a reconciliation, each carrying STATEMENT_DATE."""
-    summary = recon.summary().select(*SUMMARY_COLUMNS, "STATEMENT_DATE")
-    return {
-        SUMMARY_REPORT: summary,
-        REPORT_NAMES[SAP]: recon.detail(SAP),
-        REPORT_NAMES[ALP]: recon.detail(ALP),
-        REPORT_NAMES[CAPILLARY]: recon.detail(CAPILLARY),
-    }
+def publish_reconciliation(spark: SparkSession, root: str, recon: Reconciliation, summary: DataFrame | None = None,
+                           written_to: dict | None = None) -> DataFrame:
+    """Publish the four reports of a reconciliation; ``summary`` is its summary if that is stored already."""
+    details = {REPORT_NAMES[name]: recon.detail_in_order(name) for name in (SAP, ALP, CAPILLARY)}
+    summary = (recon.summary() if summary is None else summary).select(*SUMMARY_COLUMNS, "STATEMENT_DATE")
+    return publish_reports(spark, root, {SUMMARY_REPORT: summary, **details}, written_to=written_to, in_order=details.keys())
 
 
 def quarantine(spark: SparkSession, rejects: DataFrame, root: str) -> DataFrame:
@@ -48,7 +45,7 @@ def quarantine(spark: SparkSession, rejects: DataFrame, root: str) -> DataFrame:
     return back
 
 
-def publish(spark: SparkSession, recon: Reconciliation, root: str) -> DataFrame:
+def publish(spark: SparkSession, recon: Reconciliation, root: str, summary: DataFrame | None = None) -> DataFrame:
     """Validate, quarantine rejects, and publish the four reports of every non-failed date.
 
     Raises before anything is written when a feed lacks a required column.
@@ -58,7 +55,7 @@ def publish(spark: SparkSession, recon: Reconciliation, root: str) -> DataFrame:
     quarantine(spark, all_rejects(recon.feeds), root)
     withdraw_reports(spark, root, recon.failed_list)
     folders: dict[str, list[str]] = {}
-    published = publish_reports(spark, root, report_frames(recon), written_to=folders)
+    published = publish_reconciliation(spark, root, recon, summary, written_to=folders)
     record_label_counts(spark, root, folders)
     return published
 
@@ -112,7 +109,7 @@ def reconcile_one_statement_date(spark: SparkSession, folder: str, statement_dat
         quarantine(spark, all_rejects(recon.feeds), root)
         withdraw_reports(spark, root, recon.failed_list)
         return order_summary(recon.summary()).limit(0)
-    publish_reports(spark, root, report_frames(recon))
+    publish_reconciliation(spark, root, recon)
     return order_summary(recon.summary())
 
 
@@ -146,6 +143,6 @@ def reconcile_incremental(spark: SparkSession, folder: str, root: str | None = N
     for i, block in enumerate(blocks):
         if max_commits is not None and i >= max_commits:
             break
-        publish_reports(spark, root, report_frames(full.restricted_to(block)))
+        publish_reconciliation(spark, root, full.restricted_to(block))
     units = current_units(spark, root).filter(F.col("report").isin(*REPORT_ORDER))
     return units.select("statement_date", "report", "n_rows")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.config import ALP, CAPILLARY, FEEDS, SAP, SPECS
-from ledgerloom.operators.labels import classify
+from ledgerloom.operators.labels import classify, classify_in_order
 from ledgerloom.operators.layout import detail_report
 from ledgerloom.operators.normalize import failed_dates_of, normalize
 from ledgerloom.operators.presence import reference_presence
@@ -86,7 +86,7 @@ class Reconciliation:
     @cached_property
     def groups(self) -> DataFrame:
         """The feeds added up by rollup key, stored once: failed dates, presence and rollups are all read from it."""
-        return self._stored(feed_groups(self.feeds))
+        return self._stored(feed_groups(self.feeds, self.source_map))
 
     @cached_property
     def failed_list(self) -> list:
@@ -146,7 +146,7 @@ class Reconciliation:
         optimiser pushes the per-feed filter below the shared aggregation.
         """
         valid = without_dates(self.groups, self.failed_list)
-        stored = self._stored(feed_rollups(valid, self.source_map, self.presence, hot=self.hot(SAP)))
+        stored = self._stored(feed_rollups(valid, self.presence, hot=self.hot(SAP)))
         out = {}
         for n in FEEDS:
             out[n] = stored.filter(F.col("feed") == n).select(
@@ -157,6 +157,11 @@ class Reconciliation:
     def detail(self, name: str) -> DataFrame:
         return detail_report(self.labelled(name), SPECS[name])
 
+    def detail_in_order(self, name: str) -> DataFrame:
+        """The detail report dealt over tasks in its published order, by a single exchange of the feed's rows."""
+        spec = SPECS[name]
+        return detail_report(classify_in_order(self.normalized(name), spec, self.presence, hot=self.hot(name)), spec)
+
     def keep_first(self) -> DataFrame:
         return keep_first_flags(self.rollup(ALP), ALP).unionByName(
             keep_first_flags(self.rollup(CAPILLARY), CAPILLARY))
@@ -170,9 +175,10 @@ class Reconciliation:
             raise ValueError("collapse must be 'first' or 'sum'")
         r = self.rollups
         keys = ["statement_date", "REFERENCE", "MATCHING_STATUS"]
-        weights = r[SAP].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        total = r[SAP].count()
-        heavy = hot_keys(weights, keys, "n", hot_key_rows(self.spark), total).collect() if total >= hot_key_rows(self.spark) else []
+        heavy = []
+        if self.hot(SAP) is not None:  # only a reference with many rows can have many groups
+            weights = r[SAP].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            heavy = hot_keys(weights, keys, "n", hot_key_rows(self.spark), r[SAP].count()).collect()
         hot = keys_frame(self.spark, keys, ["date", "string", "string"], [tuple(row) for row in heavy])
         return reconciliation_summary(r[SAP], r[ALP], r[CAPILLARY], hot=hot)
 
@@ -211,8 +217,8 @@ class Reconciliation:
 
     def restricted_to(self, dates: list) -> "Reconciliation":
         """The same reconciliation over the listed statement dates only."""
-        keep = {n: df.filter(F.col("statement_date").isin(list(dates))) for n, df in self.feeds.items()}
-        return Reconciliation(keep, self.source_map, materialize=self.materialize)
+        listed = F.col("statement_date").isin(list(dates))
+        return Reconciliation({n: df.filter(listed) for n, df in self.feeds.items()}, self.source_map, materialize=self.materialize)
 
 
 def without_dates(df: DataFrame, dates: list) -> DataFrame:

@@ -12,7 +12,7 @@ kept. Readers that need to know which dates are current ask the manifest.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,21 +43,24 @@ def _folder_name(day: dt.date) -> str:
     return day.strftime("%d%m%Y")
 
 
-def _write(df: DataFrame, path: str, fmt: str) -> DataFrame:
+def _write(df: DataFrame, path: str, fmt: str, in_order: bool) -> DataFrame:
     """Writes a report in parts per date and returns its dates and row counts, taken from the written files."""
+    report = df.withColumn(FOLDER, date_folder())
     # Range partitioning samples its input before the write; writing it out
     # first keeps the report from being computed twice.
-    staged = checkpoint(df.withColumn(FOLDER, date_folder()))
-    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False} if fmt == "csv" else {}
-    _sorted_by_date(staged).write.partitionBy(FOLDER).format(fmt).options(**options).mode("errorifexists").save(path)
-    discard(staged)
+    staged = None if in_order else checkpoint(report)
+    arranged = report.sortWithinPartitions(*spread_order(report, FOLDER)) if in_order else _sorted_by_date(staged)
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False} if fmt == "csv" else {"compression": "zstd"}
+    arranged.write.partitionBy(FOLDER).format(fmt).options(**options).mode("errorifexists").save(path)
+    if staged is not None:
+        discard(staged)
     # A report without rows has no files from which a schema could be read.
     back = df.sparkSession.read.format(fmt).schema(df.schema).options(**options).load(path)
     return back.groupBy(F.col("STATEMENT_DATE").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def publish_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame], fmt: str = "parquet",
-                    written_to: dict | None = None) -> DataFrame:
+                    written_to: dict | None = None, in_order: Collection[str] = ()) -> DataFrame:
     """Publish each report per statement date, replacing exactly the dates that this run has rows for.
 
     ``reports`` maps report names to DataFrames that carry STATEMENT_DATE.
@@ -65,12 +68,14 @@ def publish_reports(spark: SparkSession, root: str, reports: dict[str, DataFrame
     its folder and row count. A report without rows for a date is there as an
     empty file, so every date's folder holds all reports. Only dates and counts
     reach the driver, at most one per calendar day and report. When
-    ``written_to`` is given, it receives each report's folders.
+    ``written_to`` is given, it receives each report's folders. Reports named in
+    ``in_order`` come dealt over tasks by date, MATCHING_STATUS and REFERENCE.
     """
     run_id = new_run_id()
     root = root.rstrip("/")
     staging = f"{root}/_staging/{run_id}"
-    counts = {name: {r["day"]: r["n"] for r in _write(df, f"{staging}/{name}", fmt).collect()} for name, df in reports.items()}
+    counts = {name: {r["day"]: r["n"] for r in _write(df, f"{staging}/{name}", fmt, name in in_order).collect()}
+              for name, df in reports.items()}
     days = sorted(set().union(*counts.values()))
     parts = []
     for name, df in reports.items():

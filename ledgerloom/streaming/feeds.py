@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from ledgerloom.config import FEEDS, SPECS, SUMMARY_COLUMNS, SUMMARY_REPORT
 from ledgerloom.operators.normalize import all_rejects, check_required
 from ledgerloom.operators.rollup import order_summary
-from ledgerloom.plans.publish_jobs import quarantine, report_frames
+from ledgerloom.plans.publish_jobs import publish_reconciliation, quarantine
 from ledgerloom.plans.reconcile import Reconciliation
 from ledgerloom.session import new_run_path
 from ledgerloom.sinks.publish import append_manifest, current_units, new_run_id, read_manifest
-from ledgerloom.sinks.reports import publish_reports, withdraw_reports
+from ledgerloom.sinks.reports import withdraw_reports
 from ledgerloom.sources.tables import landed
 
 BATCH_UNIT = "bronze_batch"
@@ -104,7 +104,7 @@ def republish(spark: SparkSession, root: str, schemas: dict, source_map: DataFra
         withdraw_reports(spark, root, failed)
     good = [d for d in dates if d not in set(failed)]
     if good:
-        publish_reports(spark, root, report_frames(recon.restricted_to(good)))
+        publish_reconciliation(spark, root, recon.restricted_to(good))
 
 
 def final_summary(spark: SparkSession, root: str) -> DataFrame:

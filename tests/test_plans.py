@@ -6,8 +6,11 @@ import datetime as dt
 
 import pytest
 
-from ledgerloom.config import ALP, SAP
-from ledgerloom.plans import reconcile_jobs
+from ledgerloom.config import ALP, FEEDS, SAP
+from ledgerloom.plans import publish_jobs, reconcile_jobs
+from ledgerloom.plans.reconcile import Reconciliation
+
+from tests import golden
 
 
 def _plan(df) -> str:
@@ -38,3 +41,21 @@ def test_one_date_filter_reaches_every_feed_scan(spark, sf001):
     plan = r.labelled(ALP)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "_feed" in line]
     assert scans and all("EqualTo(statement_date,2024-02-01)" in s for s in scans)
+
+
+@pytest.mark.parametrize("hot_rows", ["200000", "1"])
+def test_detail_reports_exchange_their_rows_once(spark, hot_rows):
+    spark.conf.set("spark.ledgerloom.hotKeyRows", hot_rows)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        r = Reconciliation(golden.feeds(spark), golden.source_map(spark).hint("broadcast"))
+        for name in FEEDS:
+            report = r.detail_in_order(name)
+            assert sorted(map(repr, report.collect())) == sorted(map(repr, r.detail(name).collect()))
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            plan = _plan(r.detail_in_order(name))
+            assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    finally:
+        spark.conf.unset("spark.ledgerloom.hotKeyRows")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -216,9 +216,12 @@ class Reconciliation:
         )
 
     def restricted_to(self, dates: list) -> "Reconciliation":
-        """The same reconciliation over the listed statement dates only."""
+        """The same reconciliation over the listed statement dates only; groups already stored are used again."""
         listed = F.col("statement_date").isin(list(dates))
-        return Reconciliation({n: df.filter(listed) for n, df in self.feeds.items()}, self.source_map, materialize=self.materialize)
+        part = Reconciliation({n: df.filter(listed) for n, df in self.feeds.items()}, self.source_map, materialize=self.materialize)
+        if "groups" in self.__dict__:
+            part.groups = self.groups.filter(listed)
+        return part
 
 
 def without_dates(df: DataFrame, dates: list) -> DataFrame:

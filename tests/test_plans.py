@@ -59,3 +59,12 @@ def test_detail_reports_exchange_their_rows_once(spark, hot_rows):
     finally:
         spark.conf.unset("spark.ledgerloom.hotKeyRows")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_part_of_a_reconciliation_reads_the_groups_already_stored(spark):
+    full = Reconciliation(golden.feeds(spark), golden.source_map(spark))
+    day = full.active_dates().first()[0]
+    part = full.restricted_to([day])
+    assert set(part.groups.inputFiles()) <= set(full.groups.inputFiles())
+    alone = Reconciliation(golden.feeds(spark), golden.source_map(spark)).restricted_to([day])
+    assert sorted(map(repr, part.summary().collect())) == sorted(map(repr, alone.summary().collect()))

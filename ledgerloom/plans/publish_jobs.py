@@ -19,7 +19,7 @@ from ledgerloom.operators.normalize import all_rejects, check_required
 from ledgerloom.operators.rollup import order_summary
 from ledgerloom.plans.reconcile import Reconciliation
 from ledgerloom.plans.reconcile_jobs import reconciliation_for
-from ledgerloom.session import new_run_path, work_path
+from ledgerloom.session import checkpoint, new_run_path, work_path
 from ledgerloom.sinks.folders import existing
 from ledgerloom.sinks.publish import append_manifest, current_units, new_run_id
 from ledgerloom.sinks.reports import publish_reports, withdraw_reports
@@ -90,8 +90,10 @@ def reconcile_statement_dates(spark: SparkSession, folder: str, root: str | None
     """Whole reconciliation over every date: validate, publish per date, return the summary."""
     root = root or new_run_path(spark, "reconcile_statement_dates")
     recon = reconciliation_for(spark, folder, materialize=True)
-    publish(spark, recon, root)
-    return order_summary(recon.summary())
+    check_required(recon.feeds)
+    summary = checkpoint(recon.summary())
+    publish(spark, recon, root, summary)
+    return order_summary(summary)
 
 
 def reconcile_one_statement_date(spark: SparkSession, folder: str, statement_date: str = "2024-02-01",

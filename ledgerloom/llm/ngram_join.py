@@ -6,15 +6,16 @@ an n-gram among the first few of each in this order, so only documents that do
 are compared. To compare, the order is cut into fragments; each fragment
 counts its part of every overlap on its own, and the parts are summed per pair.
 
-Documents are compared in small blocks of likely relatives, and a comparison
-returns only as many links as join the documents of its blocks together. So a
+Documents are compared in small blocks of likely relatives. Short sketches of
+the documents go first and show for most that nothing in the other block can be
+similar, so that few n-grams have to follow. A comparison returns only as many
+links as join the documents of its blocks together. So a
 group of thousands of near copies neither meets in one task nor is written out
 as pairs. Equal n-gram sets count as one throughout.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 import numpy as np
@@ -42,7 +43,7 @@ BLOCK = 256
 PASSES = 6
 #: Ids of documents to compare are broadcast up to this number (8 bytes each); beyond it, all texts are shuffled.
 BROADCAST_IDS = 4_000_000
-#: Blocks sent to the comparisons of one pass are broadcast up to this number; beyond it, all fragments are shuffled in each pass.
+#: What is sent to which comparison is broadcast up to this number of blocks, or of sets in one pass; beyond it, all sketches or fragments are shuffled.
 BROADCAST_SIDES = 1_000_000
 
 
@@ -142,10 +143,10 @@ def block_pairs(sets: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFram
         if last:
             met = shared.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
             again = shared.join(met, "gram")
-        enough = (again.groupBy("set_id").agg(F.count("*").alias("found")).join(least, "set_id")
-                  .where("found >= least").select("set_id"))
-        fewer = checkpoint(again.join(enough, "set_id", "left_semi"))
-        discard(shared)
+        enough = checkpoint(again.groupBy("set_id").agg(F.count("*").alias("found")).join(least, "set_id")
+                            .where("found >= least").select("set_id"))
+        fewer = checkpoint(again.join(checked_broadcast(enough, BROADCAST_IDS), "set_id", "left_semi"))
+        discard(shared, enough)
         shared = fewer
     # The most widely shared n-gram of its prefix tells a set's family.
     family = checkpoint(shared.groupBy("set_id").agg(F.max(F.struct("n", "gram")).alias("top"))
@@ -167,22 +168,76 @@ def block_pairs(sets: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def comparisons(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """(pair, block): the blocks that each comparison brings together.
+    """(pair, block, within): the blocks that each comparison brings together.
 
     Blocks that hang together and hold few sets are compared all at once, so
     that their sets are sent only once; others are compared pair by pair.
+    ``within`` tells whether sets of the same block are compared too.
     """
     together = components(pairs.where("a <> b"))
     cluster = F.coalesce("component", "block").alias("cluster")
     placed = members.join(together, members["block"] == together["id"], "left").select("block", "n", cluster)
     small = placed.groupBy("cluster").agg(F.sum("n").alias("sets")).withColumn("small", F.col("sets") <= BLOCK)
     placed = checkpoint(placed.join(small, "cluster").where("sets > 1"))
-    at_once = placed.where("small").select(F.col("cluster").alias("pair"), "block")
+    at_once = placed.where("small").select(F.col("cluster").alias("pair"), "block", F.lit(True).alias("within"))
     large = placed.where("not small").select(F.col("block").alias("a"))
-    by_pair = pairs.join(large, "a").select(F.xxhash64("a", "b").alias("pair"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    by_pair = pairs.join(large, "a").select(
+        F.xxhash64("a", "b").alias("pair"), F.explode(F.array_distinct(F.array("a", "b"))).alias("block"), F.expr("a = b").alias("within"))
     return checkpoint(at_once.union(by_pair))
 
 
+def sketches(grams: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of each n-gram set, in 64-bit words, and where each one begins.
+
+    A bit is set when an odd number of n-grams fall on it. So two sets differ in
+    at least as many n-grams as their bitmaps differ in bits. A bitmap has four
+    to eight bits per n-gram, a power of two.
+    """
+    size = np.diff(at)
+    words = 1 << np.ceil(np.log2(np.maximum(size / 16, 1))).astype(np.int64)
+    begins = np.r_[0, np.cumsum(words)]
+    bit = (grams & np.repeat((words * 64 - 1).astype(U), size)).astype(np.int64) + np.repeat(begins[:-1] * 64, size)
+    odd = (np.bincount(bit, minlength=begins[-1] * 64) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(U), begins
+
+
+def may_be_similar(size: np.ndarray, block: np.ndarray, bitmaps: list[np.ndarray], within: bool) -> np.ndarray:
+    """Which sets of a comparison may have a similar one in it, by their sketches. None that has one is left out."""
+    found = np.zeros(len(size), bool)
+    words = np.array([len(b) for b in bitmaps])
+    for n in np.unique(words):
+        # Similar sets differ in size by a third at most, so their bitmaps are as long or twice as long.
+        short, other = np.flatnonzero(words == n), np.flatnonzero((words == n) | (words == 2 * n))
+        left = np.stack([bitmaps[i] for i in short])
+        right = np.stack([bitmaps[i] if words[i] == n else bitmaps[i][:n] ^ bitmaps[i][n:] for i in other])
+        step = max(1, 500_000 // right.size)
+        for first in range(0, len(short), step):
+            some = short[first : first + step]
+            differ = np.bitwise_count(left[first : first + step, None] ^ right).sum(2, dtype=np.int64)
+            differ = np.maximum(differ, np.abs(size[some, None] - size[other]))
+            near = (100 + SIMILAR) * differ <= (100 - SIMILAR) * (size[some, None] + size[other])
+            near &= some[:, None] != other if within else block[some, None] != block[other]
+            found[some[near.any(1)]] = True
+            found[other[near.any(0)]] = True
+    return found
+
+
+def likely(tables: pa.Table) -> pa.Table:
+    """(pair, set_id) for the sets that may have a similar one in a comparison."""
+    tables = tables.sort_by("pair").combine_chunks()
+    pair, size, block = (tables[name].to_numpy() for name in ("pair", "size", "block"))
+    sketch = tables["sketch"].combine_chunks()
+    words, at = sketch.values.to_numpy().view(U), sketch.offsets.to_numpy()
+    ends = np.r_[np.flatnonzero(pair[1:] != pair[:-1]) + 1, len(pair)]
+    found = np.zeros(len(pair), bool)
+    first = 0
+    for last in ends:
+        bitmaps = [words[at[i] : at[i + 1]] for i in range(first, last)]
+        found[first:last] = may_be_similar(size[first:last], block[first:last], bitmaps, tables["within"][first].as_py())
+        first = last
+    return tables.select(["pair", "set_id"]).filter(pa.array(found))
+
+
 def overlap_parts(tables: pa.Table) -> pa.Table:
     """Counts common n-grams of one fragment for all pairs of sets that a comparison (``pair``) brings together."""
     pair, owner = tables["pair"].to_numpy(), tables["set_id"].to_numpy()
@@ -266,32 +321,39 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shared: DataFrame) -> DataFra
                 ids = mix(sums[at[1:]] - sums[at[:-1]] + size.astype(U)).view(np.int64)
                 owner = np.repeat(np.arange(len(size)), size)
                 fragment = (grams >> U(62)).astype(np.int64)
+                sketch = lists(*sketches(grams, at))
                 for part in range(FRAGMENTS):
                     own = fragment == part
-                    yield pa.record_batch([pa.array(ids), pa.array(np.full(len(ids), part, np.int32)), lists(
-                        grams[own], np.r_[0, np.cumsum(np.bincount(owner[own], minlength=len(size)))])], ["set_id", "fragment", "grams"])
+                    yield pa.record_batch(
+                        [pa.array(ids), pa.array(np.full(len(ids), part, np.int32)),
+                         lists(grams[own], np.r_[0, np.cumsum(np.bincount(owner[own], minlength=len(size)))]),
+                         pa.array(size.astype(np.int64)), sketch if part == 0 else pa.nulls(len(ids), sketch.type)],
+                        ["set_id", "fragment", "grams", "size", "sketch"])
 
     chosen = (sets.join(blocks, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id").where("doc_id is not null").distinct())
     unnamed = docs.where("doc_id is null").select("text")
     texts = docs.join(checked_broadcast(checkpoint(chosen), BROADCAST_IDS), "doc_id", "left_semi").select("text").union(unnamed)
-    fragments = texts.mapInArrow(cut, "set_id long, fragment int, grams array<long>").join(blocks, "set_id")
+    fragments = texts.mapInArrow(cut, "set_id long, fragment int, grams array<long>, size long, sketch array<long>").join(blocks, "set_id")
     fragments = checkpoint(fragments.dropDuplicates(["set_id", "fragment"]))
     members = checkpoint(blocks.groupBy("block").agg(F.count("*").alias("n")))
     sides = comparisons(pairs, members)
     rows = sides.join(members, "block").agg(F.sum("n")).first()[0] or 0
-    bins = math.ceil(rows / (2 * BLOCK)) + 1
-    placed = sides.withColumn("bin", F.pmod(F.xxhash64("pair"), F.lit(bins)))
+    sent = checked_broadcast(sides.withColumn("bin", F.pmod(F.xxhash64("pair"), F.lit(rows // (8 * BLOCK) + 1))), BROADCAST_SIDES)
+    sketched = fragments.where("fragment = 0").select("set_id", "block", "size", "sketch").join(sent, "block")
+    likeliest = checkpoint(sketched.groupBy("bin").applyInArrow(likely, "pair long, set_id long"))
+    bins = likeliest.count() // (2 * BLOCK) + 1
+    placed = likeliest.withColumn("bin", F.pmod(F.xxhash64("pair"), F.lit(bins)))
     found = []
     for turn in range(PASSES):
         sent = checked_broadcast(placed.where(F.col("bin") % PASSES == turn), BROADCAST_SIDES)
-        compared = fragments.join(sent, "block").select("bin", "pair", "fragment", "set_id", "grams")
+        compared = fragments.join(sent, "set_id").select("bin", "pair", "fragment", "set_id", "grams")
         parts = compared.groupBy("bin", "fragment").applyInArrow(
             overlap_parts, "bin long, sets array<long>, sizes array<long>, cells array<long>, counts array<long>")
         found.append(checkpoint(parts.groupBy("bin").applyInArrow(sum_parts, "a long, b long")))
     links = checkpoint(reduce(DataFrame.union, found))
     discard(*found)
-    discard(blocks, pairs, fragments, members, sides)
+    discard(blocks, pairs, fragments, members, sides, likeliest)
     return links
 
 

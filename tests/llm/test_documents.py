@@ -60,6 +60,42 @@ def test_sets_with_too_little_in_common_are_never_compared(spark):
     assert pairs.where("a <> b").isEmpty()
 
 
+def test_ngrams_of_texts_that_only_resemble_each_other_are_not_sent(spark, monkeypatch):
+    """Pairs of invented texts with half of their words in common, which is too little to link them."""
+    def compare(tables):
+        raise AssertionError("n-grams were compared")
+
+    monkeypatch.setattr(ngram_join, "overlap_parts", compare)
+    rng = random.Random(5)
+    rows = []
+    for i in range(0, 6, 2):
+        common = sentence(rng, 60)
+        rows += [(i, f"{common} {sentence(rng, 60)}"), (i + 1, f"{common} {sentence(rng, 60)}")]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(i, i) for i in range(6)]
+
+
+@pytest.mark.parametrize("within", [True, False])
+def test_sketches_miss_no_similar_set(within):
+    """Variants of random sets, of sizes for which bitmaps are equally long or one is twice as long."""
+    rng = np.random.default_rng(4)
+    for size in (1, 3, 15, 17, 60, 130, 510, 1030):
+        base = rng.integers(0, 2**64, size, dtype=np.uint64)
+        sets = [np.unique(np.r_[base[int(cut * size):], rng.integers(0, 2**64, int(more * size), dtype=np.uint64)])
+                for cut in (0, 0.05, 0.12, 0.24, 0.5) for more in (0, 0.1, 0.3, 1)]
+        at = np.r_[0, np.cumsum([len(s) for s in sets])]
+        words, begins = ngram_join.sketches(np.concatenate(sets), at)
+        bitmaps = [words[a:b] for a, b in zip(begins[:-1], begins[1:])]
+        block = np.arange(len(sets)) % 2
+        found = ngram_join.may_be_similar(np.diff(at), block, bitmaps, within)
+        for i, a in enumerate(sets):
+            others = [b for j, b in enumerate(sets) if (i != j if within else block[i] != block[j])]
+            if any(100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)) for b in others):
+                assert found[i]
+        if size > 500:
+            assert not found[-1]
+
+
 def test_near_duplicates(docs, rows):
     got = {r["doc_id"]: r for r in ngram_join.near_duplicates(docs).collect()}
     sets = {i: shingles(t) for i, t, *_ in rows if i is not None}
